@@ -1,0 +1,22 @@
+"""Join helpers: a broadcast that is taken only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows of a static table, so it stays cheap. Beyond the bound the
+    table is returned unmarked and the planner falls back to a shuffled join, where adaptive execution still
+    splits skewed keys.
+    """
+    if df.isStreaming:
+        return df
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
