@@ -12,7 +12,7 @@ from tidewater.sinks.tables import output_path, write_table
 from tidewater.sources import jdbc, tables
 
 
-def normalize_changes(changes: DataFrame) -> DataFrame:
+def normalize_changes(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """Turn change events into upsert ('u') and delete ('d') rows keyed by address, ready to apply by lsn.
 
     Redelivered changes (one lsn delivered twice) count once. Snapshot reads, inserts and updates upsert the
@@ -20,7 +20,7 @@ def normalize_changes(changes: DataFrame) -> DataFrame:
     carries only the address. Rows whose address would be null are dropped. Each change is handled on its
     own, so this is a map over the change log after one narrow de-duplication on lsn.
     """
-    once = changes.dropDuplicates(["lsn"])
+    once = changes.dropDuplicates(["lsn"]) if dedupe else changes
     upsert = F.when(
         F.col("op").isin("r", "c", "u") & F.col("after").isNotNull(),
         F.struct(
@@ -44,6 +44,12 @@ def normalize_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def normalize_changes_stream(changes: DataFrame) -> DataFrame:
+    """The per-change mapping on a change stream, without the de-duplication: keyed state that keeps the
+    highest lsn per address absorbs redelivered changes by itself."""
+    return normalize_changes(changes, dedupe=False)
+
+
 def current_table(normalized: DataFrame) -> DataFrame:
     """The current IP table: per address the row with the highest lsn, absent when that row is a delete.
 

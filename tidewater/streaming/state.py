@@ -1,0 +1,177 @@
+"""Keyed state functions for ``applyInPandasWithState``: the change-aware join and the last-seen join.
+
+Both run per IP address over a tagged union of logs and host changes. Spark hands each address's rows of one
+micro-batch to the function in Arrow chunks; the functions fold the chunks one at a time, so even a hot
+address never needs its whole micro-batch in memory at once. State per address is one log and one host row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+# The tagged union both functions read. ``kind`` is 'log' or 'host'; times are epoch microseconds.
+UNION_SCHEMA = T.StructType(
+    [
+        T.StructField("ip_address", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("t", T.LongType()),
+        T.StructField("src_partition", T.IntegerType()),
+        T.StructField("src_offset", T.LongType()),
+        T.StructField("message_timestamp", T.StringType()),
+        T.StructField("hostname", T.StringType()),
+        T.StructField("app", T.StringType()),
+        T.StructField("lsn", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("host_ip", T.StringType()),
+        T.StructField("host_hostname", T.StringType()),
+    ]
+)
+
+# ---- change-aware join -------------------------------------------------------------------------------
+CDC_STATE = T.StructType(
+    [
+        T.StructField("has_log", T.BooleanType()),
+        T.StructField("log_t", T.LongType()),
+        T.StructField("log_partition", T.IntegerType()),
+        T.StructField("log_offset", T.LongType()),
+        T.StructField("message_timestamp", T.StringType()),
+        T.StructField("hostname", T.StringType()),
+        T.StructField("app", T.StringType()),
+        T.StructField("has_host", T.BooleanType()),
+        T.StructField("host_lsn", T.LongType()),
+        T.StructField("host_op", T.StringType()),
+        T.StructField("host_ip", T.StringType()),
+        T.StructField("host_hostname", T.StringType()),
+        T.StructField("published", T.StringType()),
+    ]
+)
+CDC_OUTPUT = T.StructType(
+    [
+        T.StructField("message_timestamp", T.StringType()),
+        T.StructField("hostname", T.StringType()),
+        T.StructField("app", T.StringType()),
+        T.StructField("ip_address_k", T.StringType()),
+        T.StructField("ip_address_m", T.StringType()),
+        T.StructField("hostname_m", T.StringType()),
+        T.StructField("deleted", T.BooleanType()),
+    ]
+)
+_TOMBSTONE = "\u0000deleted"
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and np.isnan(v)) else v
+
+
+def cdc_step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold one address's new logs and host changes into its state and publish what changed.
+
+    The latest log wins by (time, partition, offset); the host row with the highest lsn wins, so a stale or
+    redelivered change never takes effect. The address publishes an upsert when its (log, host) pairing
+    differs from what it last published, and a tombstone when its host row is deleted after being published.
+    """
+    (ip,) = key
+    s = dict(zip(CDC_STATE.fieldNames(), state.get)) if state.exists else {
+        "has_log": False, "log_t": None, "log_partition": None, "log_offset": None, "message_timestamp": None,
+        "hostname": None, "app": None, "has_host": False, "host_lsn": None, "host_op": None, "host_ip": None,
+        "host_hostname": None, "published": None,
+    }
+    for pdf in chunks:
+        logs = pdf[pdf["kind"] == "log"]
+        if len(logs):
+            best = logs.sort_values(["t", "src_partition", "src_offset"]).iloc[-1]
+            cand = (int(best["t"]), int(best["src_partition"]), int(best["src_offset"]))
+            if not s["has_log"] or cand > (s["log_t"], s["log_partition"], s["log_offset"]):
+                s.update(has_log=True, log_t=cand[0], log_partition=cand[1], log_offset=cand[2],
+                         message_timestamp=_none(best["message_timestamp"]), hostname=_none(best["hostname"]),
+                         app=_none(best["app"]))
+        hosts = pdf[pdf["kind"] == "host"]
+        if len(hosts):
+            best = hosts.sort_values("lsn").iloc[-1]
+            if not s["has_host"] or int(best["lsn"]) > s["host_lsn"]:
+                s.update(has_host=True, host_lsn=int(best["lsn"]), host_op=best["op"],
+                         host_ip=_none(best["host_ip"]), host_hostname=_none(best["host_hostname"]))
+    out = []
+    if s["has_log"] and s["has_host"] and s["host_op"] == "u":
+        row = (s["message_timestamp"], s["hostname"], s["app"], ip, s["host_ip"], s["host_hostname"])
+        signature = repr(row)
+        if signature != s["published"]:
+            out.append((*row, False))
+            s["published"] = signature
+    elif s["has_host"] and s["host_op"] == "d" and s["published"] not in (None, _TOMBSTONE):
+        out.append((None, None, None, ip, None, None, True))
+        s["published"] = _TOMBSTONE
+    state.update(tuple(s[c] for c in CDC_STATE.fieldNames()))
+    yield pd.DataFrame(out, columns=CDC_OUTPUT.fieldNames())
+
+
+# ---- last-seen join ----------------------------------------------------------------------------------
+LAST_SEEN_STATE = T.StructType(
+    [
+        T.StructField("host_ip", T.StringType()),
+        T.StructField("host_hostname", T.StringType()),
+    ]
+)
+LAST_SEEN_OUTPUT = T.StructType(
+    [
+        T.StructField("src_partition", T.IntegerType()),
+        T.StructField("src_offset", T.LongType()),
+        T.StructField("message_timestamp", T.StringType()),
+        T.StructField("hostname", T.StringType()),
+        T.StructField("app", T.StringType()),
+        T.StructField("ip_address", T.StringType()),
+        T.StructField("ip_address0", T.StringType()),
+        T.StructField("hostname0", T.StringType()),
+    ]
+)
+
+
+def last_seen_step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Enrich an address's logs with the last host row seen before each of them.
+
+    Rows are taken in arrival order, chunk by chunk; inside a chunk they are ordered by time, host rows
+    first on equal times and by lsn among host rows. A log with no host row seen yet is dropped for good; a
+    host row overwrites the stored one and emits nothing. Only one chunk is in memory at a time.
+    """
+    (ip,) = key
+    current = tuple(state.get) if state.exists else None
+    for pdf in chunks:
+        pdf = pdf.assign(_rank=(pdf["kind"] == "log").astype(int)).sort_values(
+            ["t", "_rank", "lsn"], na_position="last", kind="stable"
+        )
+        is_host = (pdf["kind"] == "host").to_numpy()
+        is_log = ~is_host
+        # Position of the last host row at or before each row (-1 when none yet in this chunk).
+        last_pos = np.maximum.accumulate(np.where(is_host, np.arange(len(pdf)), -1))
+        before = last_pos < 0
+        ips = pdf["host_ip"].to_numpy(dtype=object)
+        names = pdf["host_hostname"].to_numpy(dtype=object)
+        at = np.clip(last_pos, 0, None)
+        prior_ip, prior_name = current if current is not None else (None, None)
+        seen_ip = np.where(before, prior_ip, ips[at]) if len(pdf) else ips
+        seen_name = np.where(before, prior_name, names[at]) if len(pdf) else names
+        matched = is_log if current is not None else is_log & ~before
+        if is_host.any():
+            last = pdf.iloc[int(np.flatnonzero(is_host)[-1])]
+            current = (_none(last["host_ip"]), _none(last["host_hostname"]))
+        logs = pdf[matched]
+        if len(logs):
+            yield pd.DataFrame(
+                {
+                    "src_partition": logs["src_partition"].to_numpy(),
+                    "src_offset": logs["src_offset"].to_numpy(),
+                    "message_timestamp": logs["message_timestamp"].to_numpy(dtype=object),
+                    "hostname": logs["hostname"].to_numpy(dtype=object),
+                    "app": logs["app"].to_numpy(dtype=object),
+                    "ip_address": ip,
+                    "ip_address0": seen_ip[matched],
+                    "hostname0": seen_name[matched],
+                },
+                columns=LAST_SEEN_OUTPUT.fieldNames(),
+            )
+    if current is not None:
+        state.update(current)
