@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import schemas
@@ -21,10 +21,18 @@ def dedupe_messages(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per delivered message.
 
     A message is named by its (partition, offset); a replayed export repeats such rows exactly, so keeping any
-    one of them is exact. A producer retry carries a new offset and stays a separate message. The grouping
-    keys are near-unique, so this shuffle has no hot key however skewed the payload keys are.
+    one of them is exact. A producer retry carries a new offset and stays a separate message. The keys are
+    near-unique, so this shuffle has no hot key however skewed the payload keys are.
+
+    Batch plans rank rows within each message id (one shuffle and one sort, values passed through untouched);
+    an aggregate-based de-duplication would carry every column through first() buffers and sort twice, and a
+    whole-row distinct would normalize -0.0 and NaN. Streams use keyed de-duplication state.
     """
-    return df.dropDuplicates(keys or schemas.MESSAGE_ID)
+    keys = keys or schemas.MESSAGE_ID
+    if df.isStreaming:
+        return df.dropDuplicates(keys)
+    first = Window.partitionBy(*keys).orderBy(*keys)
+    return df.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def require_not_null(df: DataFrame, columns: list[str], what: str) -> DataFrame:

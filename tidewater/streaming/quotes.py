@@ -45,30 +45,36 @@ def run_enrichment(spark: SparkSession, topic_dir: str, tables_dir: str, out: st
     return f"{out}/enriched"
 
 
-def summary_stream(spark: SparkSession, enriched_dir: str) -> DataFrame:
+def _table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    """A table another job appends to, read as a stream (all new files per micro-batch unless limited)."""
+    reader = spark.readStream.schema(spark.read.parquet(folder).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+def summary_stream(spark: SparkSession, enriched_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The top-of-book summary of the enriched quote table, read as a stream."""
-    enriched_schema = spark.read.parquet(enriched_dir).schema
-    enriched = spark.readStream.schema(enriched_schema).option("maxFilesPerTrigger", "1").parquet(enriched_dir)
-    return quotes.summarize(enriched)
+    return quotes.summarize(_table_stream(spark, enriched_dir, max_files_per_trigger))
 
 
-def run_summary(spark: SparkSession, enriched_dir: str, out: str, restarts: int = 1) -> str:
+def run_summary(spark: SparkSession, enriched_dir: str, out: str, restarts: int = 1,
+                max_files_per_trigger: int | None = None) -> str:
     """Append summary rows to ``out/summary``; returns that folder."""
-    stream = summary_stream(spark, enriched_dir)
+    stream = summary_stream(spark, enriched_dir, max_files_per_trigger)
     runner.run_with_restart(runner.append_files(stream, f"{out}/summary", f"{out}/_checkpoints/summary"), restarts)
     return f"{out}/summary"
 
 
-def _summary_source(spark: SparkSession, summary_dir: str) -> DataFrame:
-    schema = spark.read.parquet(summary_dir).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(summary_dir)
+def _summary_source(spark: SparkSession, summary_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return _table_stream(spark, summary_dir, max_files_per_trigger)
 
 
 def run_statistics(spark: SparkSession, summary_dir: str, out: str, spec: windows.WindowSpec = windows.GAPPED_5S_EVERY_10S,
-                   restarts: int = 1) -> str:
+                   restarts: int = 1, max_files_per_trigger: int | None = None) -> str:
     """Maintain running statistics per instrument and publish each micro-batch's changed instruments as
     upserts keyed by recordId to ``out/statistics_topic``; returns the topic folder."""
-    summary = _summary_source(spark, summary_dir)
+    summary = _summary_source(spark, summary_dir, max_files_per_trigger)
     weighted = summary.withColumn("_w", spec.weight("msg_ts")).where(F.col("_w") > 0)
     stats = weighted.groupBy("recordId").agg(*aggregates.statistics_measures(F.col("_w")))
     topic = f"{out}/statistics_topic"
@@ -82,10 +88,11 @@ def run_statistics(spark: SparkSession, summary_dir: str, out: str, spec: window
 
 
 def run_window_statistics(spark: SparkSession, summary_dir: str, out: str,
-                          spec: windows.WindowSpec = windows.HOP_10S_EVERY_5S, restarts: int = 1) -> str:
+                          spec: windows.WindowSpec = windows.HOP_10S_EVERY_5S, restarts: int = 1,
+                          max_files_per_trigger: int | None = None) -> str:
     """Keep per-window statistics up to date with no watermark (no row is ever late) and publish changed
     (recordId, window) groups as upserts to ``out/window_topic``; returns the topic folder."""
-    summary = _summary_source(spark, summary_dir)
+    summary = _summary_source(spark, summary_dir, max_files_per_trigger)
     stats = aggregates.window_statistics(summary, spec, "msg_ts")
     topic = f"{out}/window_topic"
 
