@@ -89,65 +89,64 @@ def _micros(column: str):
 
 
 def join_last_seen(logs: DataFrame, host_rows: DataFrame, bucket_seconds: int = 60,
-                   names: tuple[str, str, str] = TYPED_NAMES) -> DataFrame:
+                   names: tuple[str, str, str] = TYPED_NAMES,
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """As-of join in arrival order: each log takes the last host row of its address seen before it.
 
     Logs are ordered by ``msg_ts``, host rows by ``change_ts`` then ``lsn``; on equal times host rows come
     first. A log with no earlier host row, or with a null address, is dropped.
 
     Plan: each host row is valid from its own time until the next host row of its address (a window over the
-    host rows, which are far fewer than logs). Validity intervals are cut into time buckets of
-    ``bucket_seconds``, and logs join them on (address, bucket) with a range condition. The bucket in the key
-    splits a hot address across many tasks, so no task ever holds all logs of one address, and every log
-    matches at most one interval.
+    host rows, which are far fewer than logs), so every log falls in at most one validity interval.
+
+    * Closed intervals are cut into time buckets of ``bucket_seconds`` and joined to logs on (address,
+      bucket) plus the range condition. The bucket in the key spreads a hot address over many tasks.
+    * The open last interval of each address (one row per address) is joined on the address alone; that side
+      is broadcast behind a size check, or else adaptive execution splits a hot address on the log side.
+
+    Both joins read the same log plan, so its shuffle is computed once and reused.
     """
     bucket_us = bucket_seconds * 1_000_000
-
     order = Window.partitionBy("ip_address").orderBy("change_ts", "lsn")
     intervals = (
         host_rows.where(F.col("ip_address").isNotNull())
-        .select("ip_address", "hostname", "change_ts", "lsn")
-        .withColumn("_from", _micros("change_ts"))
-        .withColumn("_to", F.lead(_micros("change_ts")).over(order))
+        .select(
+            F.col("ip_address").alias("_h_ip"),
+            F.col("hostname").alias("_h_hostname"),
+            _micros("change_ts").alias("_from"),
+            F.lead(_micros("change_ts")).over(order).alias("_to"),
+        )
+    )
+    closed = (
+        intervals.where(F.col("_to").isNotNull() & (F.col("_to") > F.col("_from")))
+        .withColumn(
+            "_hb",
+            F.explode(
+                F.sequence(
+                    F.floor(F.col("_from") / F.lit(bucket_us)).cast("bigint"),
+                    F.floor((F.col("_to") - F.lit(1)) / F.lit(bucket_us)).cast("bigint"),
+                )
+            ),
+        )
     )
+    open_ended = sized_broadcast(intervals.where(F.col("_to").isNull()).drop("_to"), max_broadcast_rows)
 
     log_side = (
         logs.where(F.col("ip_address").isNotNull())
         .withColumn("_t", _micros("msg_ts"))
         .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)).cast("bigint"))
     )
-    # The buckets the logs of an address span bound how far its intervals are cut, the open-ended last one too.
-    reach = log_side.groupBy(F.col("ip_address").alias("_r_ip")).agg(
-        F.min("_b").alias("_min_b"), F.max("_b").alias("_max_b")
-    )
-    cut = (
-        intervals.join(reach, intervals["ip_address"] == reach["_r_ip"], "inner")
-        .withColumn(
-            "_first_b", F.greatest(F.floor(F.col("_from") / F.lit(bucket_us)).cast("bigint"), F.col("_min_b"))
-        )
-        .withColumn(
-            "_last_b",
-            F.least(
-                F.coalesce(F.floor((F.col("_to") - F.lit(1)) / F.lit(bucket_us)).cast("bigint"), F.col("_max_b")),
-                F.col("_max_b"),
-            ),
-        )
-        .where(F.col("_first_b") <= F.col("_last_b"))
-        .withColumn("_b", F.explode(F.sequence("_first_b", "_last_b")))
-        .select(
-            F.col("ip_address").alias("_h_ip"),
-            F.col("hostname").alias("_h_hostname"),
-            "_b",
-            "_from",
-            "_to",
-        )
+    in_closed = log_side.join(
+        closed,
+        (log_side["ip_address"] == closed["_h_ip"])
+        & (log_side["_b"] == closed["_hb"])
+        & (log_side["_t"] >= closed["_from"])
+        & (log_side["_t"] < closed["_to"]),
+        "inner",
     )
-    joined = log_side.join(
-        cut,
-        (log_side["ip_address"] == cut["_h_ip"])
-        & (log_side["_b"] == cut["_b"])
-        & (log_side["_t"] >= cut["_from"])
-        & (cut["_to"].isNull() | (log_side["_t"] < cut["_to"])),
+    in_open = log_side.join(
+        open_ended,
+        (log_side["ip_address"] == open_ended["_h_ip"]) & (log_side["_t"] >= open_ended["_from"]),
         "inner",
     )
-    return project_enriched(joined, names)
+    return project_enriched(in_closed, names).unionByName(project_enriched(in_open, names))

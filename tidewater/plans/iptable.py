@@ -20,7 +20,7 @@ def normalize_changes(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     carries only the address. Rows whose address would be null are dropped. Each change is handled on its
     own, so this is a map over the change log after one narrow de-duplication on lsn.
     """
-    once = changes.dropDuplicates(["lsn"]) if dedupe else changes
+    once = tables.dedupe_messages(changes, ["lsn"]) if dedupe else changes
     upsert = F.when(
         F.col("op").isin("r", "c", "u") & F.col("after").isNotNull(),
         F.struct(
