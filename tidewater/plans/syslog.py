@@ -44,9 +44,18 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.dedupe_messages(tables.read_syslog_raw(spark, tables_dir))
 
 
-def decoded_logs(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """The decoded log records, leniently (both id spellings) or strictly (typed record only)."""
-    return decoded(classify(messages(spark, tables_dir), strict))
+def decoded_logs(spark: SparkSession, tables_dir: str, strict: bool = False,
+                 columns: list[str] | None = None) -> DataFrame:
+    """The decoded log records, leniently (both id spellings) or strictly (typed record only).
+
+    With ``columns``, payloads are decoded before the de-duplication and only those columns are shuffled:
+    copies of a message decode identically, and the description (the bulk of a payload) stays out of the
+    shuffle of jobs that do not keep it.
+    """
+    if columns is None:
+        return decoded(classify(messages(spark, tables_dir), strict))
+    raw = tables.read_syslog_raw(spark, tables_dir)
+    return tables.dedupe_messages(decoded(classify(raw, strict)).select(*columns))
 
 
 def syslog_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -74,13 +83,16 @@ def syslog_ingest_typed(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 # ---- snapshot enrichment -----------------------------------------------------------------------------
+LOG_FIELDS = ["src_partition", "src_offset", "msg_ts", "message_timestamp", "hostname", "app", "ip_address"]
+
+
 def _log_fields(logs: DataFrame) -> DataFrame:
-    return logs.select("src_partition", "src_offset", "msg_ts", "message_timestamp", "hostname", "app", "ip_address")
+    return logs.select(*LOG_FIELDS)
 
 
 def enriched_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded logs joined to every host row of their address, in the SQL jobs' spelling."""
-    logs = _log_fields(decoded_logs(spark, tables_dir))
+    logs = decoded_logs(spark, tables_dir, columns=LOG_FIELDS)
     return enrich.join_snapshot(logs, tables.read_ip_hosts(spark, tables_dir), enrich.SQL_NAMES)
 
 
@@ -101,7 +113,7 @@ def syslog_enrich_sql(spark: SparkSession, tables_dir: str, out: str | None = No
 def syslog_enrich_typed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Enrich strictly decoded log records from the IP table snapshot, in the typed record's spelling, and
     write them as JSON under their field names."""
-    logs = _log_fields(decoded_logs(spark, tables_dir, strict=True))
+    logs = decoded_logs(spark, tables_dir, strict=True, columns=LOG_FIELDS)
     enriched = enrich.join_snapshot(logs, tables.read_ip_hosts(spark, tables_dir), enrich.TYPED_NAMES)
     return _publish_enriched(enriched, "syslog_enrich_typed", out, schemas.ENRICHED_LOG_TYPED)
 
@@ -115,14 +127,14 @@ def preloaded_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def syslog_enrich_preloaded(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Enrich logs from host rows loaded by one query. Storing the rows by address passes every row on,
     so the join sees exactly the rows of the snapshot join."""
-    logs = _log_fields(decoded_logs(spark, tables_dir))
+    logs = decoded_logs(spark, tables_dir, columns=LOG_FIELDS)
     enriched = enrich.join_snapshot(logs, preloaded_hosts(spark, tables_dir), enrich.SQL_NAMES)
     return _publish_enriched(enriched, "syslog_enrich_preloaded", out, schemas.ENRICHED_LOG_SQL)
 
 
 def syslog_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded logs no host row enriches, because their address is null or unknown."""
-    logs = decoded_logs(spark, tables_dir).select("src_partition", "src_offset", "ip_address")
+    logs = decoded_logs(spark, tables_dir, columns=["src_partition", "src_offset", "ip_address"])
     return enrich.unmatched_logs(logs, tables.read_ip_hosts(spark, tables_dir))
 
 
@@ -140,7 +152,7 @@ def current_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def syslog_enrich_cdc_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded log paired with the current host row of its address (the retracting join's result)."""
-    logs = _log_fields(decoded_logs(spark, tables_dir))
+    logs = decoded_logs(spark, tables_dir, columns=LOG_FIELDS)
     return enrich.join_current(logs, current_hosts(spark, tables_dir), enrich.SQL_NAMES)
 
 
@@ -149,7 +161,7 @@ def syslog_enrich_cdc(spark: SparkSession, tables_dir: str, out: str | None = No
     published as upserts keyed by ip_address_k; addresses whose host row is gone publish a tombstone."""
     from tidewater.sinks import upserts
 
-    logs = enrich.latest_log_per_address(_log_fields(decoded_logs(spark, tables_dir)))
+    logs = enrich.latest_log_per_address(decoded_logs(spark, tables_dir, columns=LOG_FIELDS))
     current = current_hosts(spark, tables_dir)
     paired = enrich.join_current(logs, current, enrich.SQL_NAMES, keep=())
     # Addresses with a log whose last change is a delete are published as tombstones.
@@ -176,7 +188,7 @@ def syslog_enrich_cdc(spark: SparkSession, tables_dir: str, out: str | None = No
 def syslog_enrich_stateful(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Each strictly decoded log enriched with the last host row seen for its address before it, in
     arrival order; logs that come before any host row of their address are dropped. Deletes are ignored."""
-    logs = _log_fields(decoded_logs(spark, tables_dir, strict=True))
+    logs = decoded_logs(spark, tables_dir, strict=True, columns=LOG_FIELDS)
     host_rows = iptable.ip_changes_normalize(spark, tables_dir).where(F.col("op") == "u")
     enriched = enrich.join_last_seen(logs, host_rows, names=enrich.TYPED_NAMES)
     return _publish_enriched(enriched, "syslog_enrich_stateful", out, schemas.ENRICHED_LOG_TYPED)
