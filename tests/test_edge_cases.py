@@ -282,3 +282,21 @@ def test_symbols_load_quarantines_long_rows_and_checks_keys(spark, scratch_dir):
     dup = spark.createDataFrame([(1, "A", "a"), (1, "B", "b")], "key int, symbol string, name string")
     with pytest.raises(ValueError):
         load_symbols(dup, out=f"{scratch_dir}/d")
+
+
+def test_last_seen_across_many_buckets_matches_a_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    host_rows = [(lsn, rng.uniform(0, 600), "u", f"h{lsn}") for lsn in range(1, 60)]
+    log_times = [rng.uniform(-10, 700) for _ in range(300)]
+    logs = _logs(spark, log_times)
+    got = {r["src_offset"]: r["hostname0"] for r in
+           enrich.join_last_seen(logs, _hosts(spark, host_rows), bucket_seconds=7).select("src_offset", "hostname0").collect()}
+    hosts = sorted(((_at(t), lsn, name) for lsn, t, _, name in host_rows))
+    want = {}
+    for i, t in enumerate(log_times, start=1):
+        before = [h for h in hosts if h[0] <= _at(t)]
+        if before:
+            want[i] = before[-1][2]
+    assert got == want

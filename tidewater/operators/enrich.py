@@ -88,6 +88,31 @@ def _micros(column: str):
     return F.unix_micros(F.col(column))
 
 
+def validity_intervals(host_rows: DataFrame, bucket_us: int) -> DataFrame:
+    """Each host row with the time it stops being current: the time of the next host row of its address
+    (ordered by change time, then lsn), or null for the last one.
+
+    The successor is found inside (address, time bucket) groups, and a row that ends its bucket takes the
+    first row of the address's next non-empty bucket, found over one summary row per (address, bucket). No
+    step groups all rows of an address, so an address that changes very often is still spread over tasks.
+    """
+    rows = host_rows.where(F.col("ip_address").isNotNull()).select(
+        F.col("ip_address").alias("_h_ip"),
+        F.col("hostname").alias("_h_hostname"),
+        _micros("change_ts").alias("_from"),
+        F.col("lsn").alias("_lsn"),
+    ).withColumn("_fb", F.floor(F.col("_from") / F.lit(bucket_us)).cast("bigint"))
+    in_bucket = Window.partitionBy("_h_ip", "_fb").orderBy("_from", "_lsn")
+    rows = rows.withColumn("_next", F.lead("_from").over(in_bucket))
+    firsts = rows.groupBy("_h_ip", "_fb").agg(F.min("_from").alias("_first"))
+    by_bucket = Window.partitionBy("_h_ip").orderBy("_fb")
+    following = firsts.select("_h_ip", "_fb", F.lead("_first").over(by_bucket).alias("_next_bucket_first"))
+    linked = rows.join(following, ["_h_ip", "_fb"], "left")
+    return linked.select(
+        "_h_ip", "_h_hostname", "_from", F.coalesce("_next", "_next_bucket_first").alias("_to")
+    )
+
+
 def join_last_seen(logs: DataFrame, host_rows: DataFrame, bucket_seconds: int = 60,
                    names: tuple[str, str, str] = TYPED_NAMES,
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -96,8 +121,8 @@ def join_last_seen(logs: DataFrame, host_rows: DataFrame, bucket_seconds: int =
     Logs are ordered by ``msg_ts``, host rows by ``change_ts`` then ``lsn``; on equal times host rows come
     first. A log with no earlier host row, or with a null address, is dropped.
 
-    Plan: each host row is valid from its own time until the next host row of its address (a window over the
-    host rows, which are far fewer than logs), so every log falls in at most one validity interval.
+    Plan: each host row is valid from its own time until the next host row of its address, so every log
+    falls in at most one validity interval (see ``validity_intervals``).
 
     * Closed intervals are cut into time buckets of ``bucket_seconds`` and joined to logs on (address,
       bucket) plus the range condition. The bucket in the key spreads a hot address over many tasks.
@@ -107,16 +132,7 @@ def join_last_seen(logs: DataFrame, host_rows: DataFrame, bucket_seconds: int =
     Both joins read the same log plan, so its shuffle is computed once and reused.
     """
     bucket_us = bucket_seconds * 1_000_000
-    order = Window.partitionBy("ip_address").orderBy("change_ts", "lsn")
-    intervals = (
-        host_rows.where(F.col("ip_address").isNotNull())
-        .select(
-            F.col("ip_address").alias("_h_ip"),
-            F.col("hostname").alias("_h_hostname"),
-            _micros("change_ts").alias("_from"),
-            F.lead(_micros("change_ts")).over(order).alias("_to"),
-        )
-    )
+    intervals = validity_intervals(host_rows, bucket_us)
     closed = (
         intervals.where(F.col("_to").isNotNull() & (F.col("_to") > F.col("_from")))
         .withColumn(
