@@ -84,3 +84,40 @@ def test_publish_keyed_partitions_by_key(spark, sf0001):
     per_key = published.groupBy("key_hex").agg(F.countDistinct("partition").alias("p"))
     assert per_key.where("p > 1").count() == 0
     assert published.count() == quotes.landed_quotes(spark, sf0001).count()
+
+
+def test_streamed_avro_envelopes_enrich_like_the_landed_table(spark, sf0001, scratch_dir):
+    from tidewater.operators.joins import sized_broadcast
+    from tidewater.sources import tables
+    from tidewater.streaming import quotes as quote_streams
+
+    envelopes = quote_topics.encode_quotes(quotes.landed_quotes(spark, sf0001), ["src_partition", "src_offset", "msg_ts"])
+    topic = f"{scratch_dir}/avro_topic"
+    envelopes.write.parquet(topic)
+    stream = spark.readStream.schema(spark.read.parquet(topic).schema).parquet(topic)
+    symbols = sized_broadcast(tables.read_symbols(spark, sf0001))
+    enriched = quote_streams.enrich_stream(quote_topics.landed_from_envelopes(stream), symbols)
+    query = (enriched.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/ck")
+             .trigger(availableNow=True).start(f"{scratch_dir}/out"))
+    query.awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/out")
+    want = quotes.enriched_quotes(spark, sf0001)
+    assert got.count() == want.count()
+    assert got.select("src_partition", "src_offset", "recordSymbol", "bid0Price").exceptAll(
+        want.select("src_partition", "src_offset", "recordSymbol", "bid0Price")).count() == 0
+
+
+def test_statistics_upserts_as_avro_round_trip(spark, sf0001):
+    stats = quotes.quote_statistics_hop(spark, sf0001).withColumn("gone", F.col("recordId") % 7 == 0)
+    env = quote_topics.statistics_envelopes(stats, tombstone="gone")
+    key_schema = avro.record_schema("StatisticsKey", T.StructType([schemas.STATISTICS["recordId"]]), required=("recordId",))
+    value_schema = avro.record_schema("Statistics", T.StructType([schemas.STATISTICS[c] for c in schemas.STATISTICS_MEASURES]))
+    keys = avro.decode_column(env, "key", {3: key_schema}, keep=["value"])
+    back = avro.decode_column(keys, "value", {4: value_schema}, keep=["recordId"])
+    live = {r["recordId"]: r for r in back.where("avgTobBid IS NOT NULL OR maxSumBidAmount IS NOT NULL").collect()}
+    want = {r["recordId"]: r for r in stats.where("NOT gone").collect()}
+    assert set(live) <= set(want)
+    for rid, r in live.items():
+        for c in schemas.STATISTICS_MEASURES:
+            assert _bits(r[c]) == _bits(want[rid][c]) or (isinstance(r[c], float) and math.isnan(r[c]))
+    assert back.where("recordId % 7 = 0 AND avgTobBid IS NOT NULL").count() == 0

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater import schemas
 from tidewater.functions import avro
@@ -42,6 +43,31 @@ def decode_quotes(envelopes: DataFrame, keep: list[str]) -> DataFrame:
     return keys.withColumnRenamed("key_value", "key_text").select(*keep, "key_text", *schemas.QUOTE_COLUMNS)
 
 
+def landed_from_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Landed quote rows from topic envelopes (``src_partition, src_offset, msg_ts, key, value``, key and value
+    as framed Avro), in the landed schema; works on batch and streaming DataFrames alike."""
+    coords = ["src_partition", "src_offset", "msg_ts"]
+    decoded = decode_quotes(envelopes, coords)
+    return decoded.withColumnRenamed("key_text", "msg_key").select(*schemas.QUOTE_RAW.fieldNames())
+
+
+def statistics_envelopes(stats: DataFrame, key_schema_id: int = 3, value_schema_id: int = 4,
+                         tombstone: str | None = None) -> DataFrame:
+    """Statistics upserts as framed Avro messages: key = record of recordId, value = record of the eight
+    measures, or a null value (a tombstone) where ``tombstone`` is true."""
+    key_schema = avro.record_schema("StatisticsKey", T.StructType([schemas.STATISTICS["recordId"]]), required=("recordId",))
+    value_schema = avro.record_schema("Statistics", T.StructType([schemas.STATISTICS[c] for c in schemas.STATISTICS_MEASURES]))
+    keep = [tombstone] if tombstone else []
+    keyed = avro.encode_column(stats, ["recordId"], key_schema, key_schema_id, "key",
+                               keep=keep + schemas.STATISTICS.fieldNames())
+    valued = avro.encode_column(keyed, schemas.STATISTICS_MEASURES, value_schema, value_schema_id, "value",
+                                keep=keep + ["key"])
+    value = F.col("value")
+    if tombstone:
+        value = F.when(F.col(tombstone), F.lit(None).cast("binary")).otherwise(value)
+    return valued.select("key", value.alias("value"))
+
+
 def quote_avro_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every landed quote message as framed Avro key and value, then decode both back."""
     coords = ["src_partition", "src_offset"]

@@ -19,16 +19,13 @@ from tidewater.sources import tables
 from tidewater.streaming import runner
 
 
-def enrichment_stream(spark: SparkSession, topic_dir: str, tables_dir: str, max_files_per_trigger: int | None = 1,
-                      dedupe_delay: str | None = None) -> DataFrame:
-    """Enriched quotes from the raw quote topic as a stream.
+def enrich_stream(raw: DataFrame, symbols: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
+    """Enriched quotes from a stream of landed quote rows and a pinned symbol snapshot.
 
-    The symbol table is read once at start. A message delivered again (same partition and offset) is
-    dropped by keyed de-duplication state; with ``dedupe_delay`` that state is bounded by a watermark on
-    msg_ts, otherwise it keeps every message id (exact for any lateness).
+    A message delivered again (same partition and offset) is dropped by keyed de-duplication state; with
+    ``dedupe_delay`` that state is bounded by a watermark on msg_ts, otherwise it keeps every message id
+    (exact for any lateness).
     """
-    raw = runner.file_topic(spark, topic_dir, "quotes_raw", schemas.QUOTE_RAW, max_files_per_trigger)
-    symbols = runner.static_snapshot(tables.read_symbols(spark, tables_dir))
     kept = quotes.join_symbols(quotes.clean_quotes(raw), symbols)
     if dedupe_delay:
         kept = kept.withWatermark("msg_ts", dedupe_delay).dropDuplicatesWithinWatermark(schemas.MESSAGE_ID)
@@ -37,6 +34,24 @@ def enrichment_stream(spark: SparkSession, topic_dir: str, tables_dir: str, max_
     return quotes.project_enriched(kept)
 
 
+def enrichment_stream(spark: SparkSession, topic_dir: str, tables_dir: str, max_files_per_trigger: int | None = 1,
+                      dedupe_delay: str | None = None) -> DataFrame:
+    """Enriched quotes from a landed quote topic folder; the symbol table is read once at start."""
+    raw = runner.file_topic(spark, topic_dir, "quotes_raw", schemas.QUOTE_RAW, max_files_per_trigger)
+    symbols = runner.static_snapshot(tables.read_symbols(spark, tables_dir))
+    return enrich_stream(raw, symbols, dedupe_delay)
+
+
+def kafka_enrichment_stream(spark: SparkSession, bootstrap_servers: str, topic: str, tables_dir: str,
+                            dedupe_delay: str | None = None) -> DataFrame:
+    """Enriched quotes from a Kafka topic of framed Avro keys and values (needs the Kafka connector)."""
+    from tidewater.plans.quote_topics import landed_from_envelopes
+
+    envelopes = runner.kafka_topic(spark, bootstrap_servers, topic, raw_key=True)
+    symbols = runner.static_snapshot(tables.read_symbols(spark, tables_dir))
+    return enrich_stream(landed_from_envelopes(envelopes), symbols, dedupe_delay)
+
+
 def run_enrichment(spark: SparkSession, topic_dir: str, tables_dir: str, out: str,
                    max_files_per_trigger: int | None = 1, restarts: int = 1) -> str:
     """Append enriched quotes to ``out/enriched``; returns that folder."""

@@ -25,9 +25,9 @@ def file_topic(spark: SparkSession, folder: str, name: str, schema, max_files_pe
 
 
 def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, group_prefix: str | None = None,
-                starting_offsets: str = "earliest") -> DataFrame:
-    """A Kafka topic read as a stream, shaped like a landed topic: message coordinates, timestamp, key text
-    and the raw value bytes. Needs the Spark Kafka connector on the class path."""
+                starting_offsets: str = "earliest", raw_key: bool = False) -> DataFrame:
+    """A Kafka topic read as a stream, shaped like a landed topic: message coordinates, timestamp, the key
+    (as text, or as bytes with ``raw_key``) and the raw value bytes. Needs the Spark Kafka connector."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -40,7 +40,7 @@ def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, group_p
         "CAST(partition AS INT) AS src_partition",
         "offset AS src_offset",
         "timestamp AS msg_ts",
-        "CAST(key AS STRING) AS msg_key",
+        "key" if raw_key else "CAST(key AS STRING) AS msg_key",
         "value",
     )
 
