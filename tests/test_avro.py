@@ -121,3 +121,48 @@ def test_statistics_upserts_as_avro_round_trip(spark, sf0001):
         for c in schemas.STATISTICS_MEASURES:
             assert _bits(r[c]) == _bits(want[rid][c]) or (isinstance(r[c], float) and math.isnan(r[c]))
     assert back.where("recordId % 7 = 0 AND avgTobBid IS NOT NULL").count() == 0
+
+
+def test_summary_and_enriched_topics_round_trip(spark, sf0001, scratch_dir):
+    summary = quotes.summary_rows(spark, sf0001)
+    schema = quote_topics.publish_summary_avro(summary, f"{scratch_dir}/summary_topic")
+    values = spark.read.parquet(f"{scratch_dir}/summary_topic")
+    back = avro.decode_column(values, "value", {quote_topics.SUMMARY_SCHEMA_ID: schema}, keep=["src_partition", "src_offset"])
+    cols = ["src_partition", "src_offset", *quote_topics.SUMMARY_RECORD_COLUMNS]
+    got = {(r[0], r[1]): tuple(r) for r in back.select(*cols).collect()}
+    want = {(r[0], r[1]): tuple(r) for r in summary.select(*cols).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert [_bits(v) if not isinstance(v, float) or not math.isnan(v) else "nan" for v in got[k]] == \
+               [_bits(v) if not isinstance(v, float) or not math.isnan(v) else "nan" for v in want[k]]
+
+    enriched = quotes.enriched_quotes(spark, sf0001)
+    eschema = quote_topics.publish_enriched_avro(enriched, f"{scratch_dir}/enriched_topic")
+    evalues = spark.read.parquet(f"{scratch_dir}/enriched_topic")
+    eback = avro.decode_column(evalues, "value", {quote_topics.ENRICHED_SCHEMA_ID: eschema}, keep=["src_partition", "src_offset"])
+    assert eback.count() == enriched.count()
+    assert eback.select("src_partition", "src_offset", "recordName", "ask4Size").exceptAll(
+        enriched.select("src_partition", "src_offset", "recordName", "ask4Size")).count() == 0
+
+
+def test_array_codec_round_trip_with_nulls():
+    import random
+
+    schema = {"type": "record", "name": "r", "fields": [
+        {"name": "a", "type": ["null", {"type": "array", "items": ["null", "int"]}]},
+        {"name": "s", "type": "string"},
+        {"name": "b", "type": {"type": "array", "items": "long"}},
+    ]}
+    fields = avro.parse_schema(schema)
+    rng = random.Random(1)
+    a = [None if rng.random() < 0.1 else [None if rng.random() < 0.2 else rng.randint(-2**31, 2**31 - 1)
+                                          for _ in range(rng.randint(0, 7))] for _ in range(300)]
+    s = [str(rng.random()) for _ in range(300)]
+    b = [[rng.randint(-2**63, 2**63 - 1) for _ in range(rng.randint(0, 3))] for _ in range(300)]
+    cols = [pa.array(a, pa.list_(pa.int32())), pa.array(s), pa.array(b, pa.list_(pa.int64()))]
+    back = avro.decode_bodies(avro.encode_bodies(cols, fields), fields)
+    assert [x.to_pylist() for x in back] == [x.to_pylist() for x in cols]
+    # One block of five items, each a union branch and a zig-zag value, then the zero end marker.
+    one = avro.encode_bodies([pa.array([[3, 3, None, 1, 3]], pa.list_(pa.int32()))],
+                             avro.parse_schema({"type": "record", "name": "x", "fields": [schema["fields"][0]]}))
+    assert one[0].as_py().hex() == "020a02060206000202020600"

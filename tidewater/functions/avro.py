@@ -28,8 +28,10 @@ _ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "
 @dataclass(frozen=True)
 class Field:
     name: str
-    type: str
+    type: str  # int, long, double, string, or array (of int or long items)
     null_branch: int | None  # position of "null" in the union, or None for a required field
+    item_type: str | None = None
+    item_null_branch: int | None = None
 
 
 def parse_schema(schema: str | dict) -> list[Field]:
@@ -43,33 +45,52 @@ def parse_schema(schema: str | dict) -> list[Field]:
     return [_field(f["name"], f["type"]) for f in schema["fields"]]
 
 
-def _field(name: str, avro_type) -> Field:
+def _union(avro_type) -> tuple[object, int | None]:
+    """The non-null branch of an optional type and the position of "null", or the type itself."""
     if isinstance(avro_type, list):
-        branches = [b if isinstance(b, str) else b.get("type") for b in avro_type]
-        if len(branches) != 2 or "null" not in branches:
-            raise ValueError(f"field {name}: only unions of null and one type are supported")
-        value_type = branches[1 - branches.index("null")]
-        null_branch = branches.index("null")
-    else:
-        value_type = avro_type if isinstance(avro_type, str) else avro_type.get("type")
-        null_branch = None
+        names = [b if isinstance(b, str) else b.get("type") for b in avro_type]
+        if len(avro_type) != 2 or "null" not in names:
+            raise ValueError("only unions of null and one type are supported")
+        return avro_type[1 - names.index("null")], names.index("null")
+    return avro_type, None
+
+
+def _field(name: str, avro_type) -> Field:
+    value, null_branch = _union(avro_type)
+    if isinstance(value, dict) and value.get("type") == "array":
+        item, item_null = _union(value["items"])
+        item = item if isinstance(item, str) else item.get("type")
+        if item not in ("int", "long"):
+            raise ValueError(f"field {name}: arrays of {item!r} are not supported")
+        return Field(name, "array", null_branch, item, item_null)
+    value_type = value if isinstance(value, str) else value.get("type")
     if value_type not in _SPARK_TYPES:
         raise ValueError(f"field {name}: unsupported Avro type {value_type!r}")
     return Field(name, value_type, null_branch)
 
 
 def record_schema(name: str, struct: T.StructType, required: tuple[str, ...] = ()) -> dict:
-    """An Avro record schema for a flat Spark struct: nullable fields become unions with null (null first)."""
+    """An Avro record schema for a flat Spark struct (arrays of int or long allowed): nullable fields and
+    array items become unions with null (null first)."""
     avro_of = {T.IntegerType(): "int", T.LongType(): "long", T.DoubleType(): "double", T.StringType(): "string"}
     fields = []
     for f in struct.fields:
-        t = avro_of[f.dataType]
+        if isinstance(f.dataType, T.ArrayType):
+            t = {"type": "array", "items": ["null", avro_of[f.dataType.elementType]]}
+        else:
+            t = avro_of[f.dataType]
         fields.append({"name": f.name, "type": t} if f.name in required else {"name": f.name, "type": ["null", t], "default": None})
     return {"type": "record", "name": name, "fields": fields}
 
 
+def _spark_type(f: Field) -> T.DataType:
+    if f.type == "array":
+        return T.ArrayType(_SPARK_TYPES[f.item_type], containsNull=f.item_null_branch is not None)
+    return _SPARK_TYPES[f.type]
+
+
 def spark_schema(fields: list[Field]) -> T.StructType:
-    return T.StructType([T.StructField(f.name, _SPARK_TYPES[f.type]) for f in fields])
+    return T.StructType([T.StructField(f.name, _spark_type(f)) for f in fields])
 
 
 # ---- framing (Spark expressions) ---------------------------------------------------------------------
@@ -152,6 +173,57 @@ def _ragged_copy(dst: np.ndarray, dst_starts: np.ndarray, src: np.ndarray, src_s
     dst[np.repeat(dst_starts, lens) + rel] = src[np.repeat(src_starts, lens) + rel]
 
 
+def _prepare_array(arr: pa.Array, f: Field, valid: np.ndarray) -> dict:
+    """Sizes and values of an array column: one block holding all items, then the zero end marker."""
+    arr = arr.cast(pa.large_list(_ARROW_TYPES[f.item_type]))
+    rows = len(arr)
+    offsets = np.asarray(arr.offsets.to_numpy(zero_copy_only=False), dtype=np.int64)
+    counts = np.where(valid, np.diff(offsets), 0)
+    items = arr.values.slice(int(offsets[0]), int(offsets[-1] - offsets[0]))
+    item_valid = np.asarray(items.is_valid()) if items.null_count else np.ones(len(items), dtype=bool)
+    if f.item_null_branch is None and not item_valid.all():
+        raise ValueError(f"Avro encode: array {f.name} holds a null item")
+    z = _zigzag(np.asarray(items.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64))
+    item_size = np.where(item_valid, _varint_len(z), 0) + (1 if f.item_null_branch is not None else 0)
+    # Items of rows that are null themselves are skipped.
+    item_row = np.repeat(np.arange(rows), np.diff(offsets))
+    item_size = np.where(valid[item_row], item_size, 0) if len(item_row) else item_size
+    per_row = np.zeros(rows, dtype=np.int64)
+    np.add.at(per_row, item_row, item_size)
+    zc = _zigzag(counts)
+    count_size = np.where(counts > 0, _varint_len(zc), 0)
+    return {"row_size": count_size + per_row + 1, "counts": counts, "zc": zc, "offsets": offsets - offsets[0],
+            "z": z, "item_valid": item_valid, "item_size": item_size, "item_row": item_row}
+
+
+def _write_array(out: np.ndarray, pos: np.ndarray, idx: np.ndarray, plan: dict, f: Field) -> None:
+    """Write the arrays of rows ``idx``: the item count, the items, then the zero end marker."""
+    counts = plan["counts"]
+    has_items = idx[counts[idx] > 0]
+    p = pos[has_items]
+    _put_varint(out, p, plan["zc"][has_items])
+    pos[has_items] = p
+    item_row = plan["item_row"]
+    if len(item_row):
+        sizes = plan["item_size"]
+        row_total = np.bincount(item_row, weights=sizes, minlength=len(pos)).astype(np.int64)
+        row_before = np.cumsum(row_total) - row_total
+        # Byte offset of each item inside its row's item run (items are stored row after row).
+        within = np.cumsum(sizes) - sizes - row_before[item_row]
+        start = pos[item_row] + within
+        live = np.flatnonzero(sizes > 0)
+        if f.item_null_branch is not None:
+            branch = np.where(plan["item_valid"], 1 - f.item_null_branch, f.item_null_branch)
+            out[start[live]] = (branch[live] * 2).astype(np.uint8)
+            start = start + 1
+        with_value = live[plan["item_valid"][live]]
+        q = start[with_value]
+        _put_varint(out, q, plan["z"][with_value])
+        pos += row_total
+    out[pos[idx]] = 0
+    pos[idx] += 1
+
+
 def encode_bodies(columns: list[pa.Array], fields: list[Field]) -> pa.Array:
     """Avro binary bodies, one per row, for the given columns in schema order."""
     rows = len(columns[0]) if columns else 0
@@ -171,6 +243,10 @@ def encode_bodies(columns: list[pa.Array], fields: list[Field]) -> pa.Array:
             bits = np.asarray(arr.fill_null(0.0).to_numpy(zero_copy_only=False), dtype="<f8").view(np.uint8).reshape(-1, 8)
             size += np.where(valid, 8, 0)
             prepared.append((f, valid, bits))
+        elif f.type == "array":
+            plan = _prepare_array(arr, f, valid)
+            size += np.where(valid, plan["row_size"], 0)
+            prepared.append((f, valid, plan))
         else:
             offsets, data = _string_parts(arr)
             lens = np.diff(offsets)
@@ -195,6 +271,8 @@ def encode_bodies(columns: list[pa.Array], fields: list[Field]) -> pa.Array:
             for k in range(8):
                 out[pos[idx] + k] = payload[idx, k]
             pos[idx] += 8
+        elif f.type == "array":
+            _write_array(out, pos, idx, payload, f)
         else:
             offsets, data, lens, zl = payload
             p = pos[idx]
@@ -221,6 +299,54 @@ def _read_varint(data: np.ndarray, pos: np.ndarray) -> np.ndarray:
     return result
 
 
+def _read_array(data: np.ndarray, pos: np.ndarray, idx: np.ndarray, live: np.ndarray, rows: int,
+                mask: np.ndarray, f: Field) -> pa.Array:
+    """Decode an array field for the rows ``idx`` (positions into ``pos``), block by block and one item per
+    active row per round, all rows of the batch at once."""
+    item_rows, item_values, item_valid = [], [], []
+    active = idx
+    while len(active):
+        p = pos[active]
+        count = _unzigzag(_read_varint(data, p))
+        pos[active] = p
+        negative = count < 0
+        if negative.any():
+            q = pos[active[negative]]
+            _read_varint(data, q)  # the block's byte size, not needed to decode it
+            pos[active[negative]] = q
+            count = np.abs(count)
+        block, remaining = active[count > 0], count[count > 0]
+        while len(block):
+            valid = np.ones(len(block), dtype=bool)
+            if f.item_null_branch is not None:
+                q = pos[block]
+                valid = _unzigzag(_read_varint(data, q)) != f.item_null_branch
+                pos[block] = q
+            values = np.zeros(len(block), dtype=np.int64)
+            has = block[valid]
+            q = pos[has]
+            values[valid] = _unzigzag(_read_varint(data, q))
+            pos[has] = q
+            item_rows.append(block)
+            item_values.append(values)
+            item_valid.append(valid)
+            remaining = remaining - 1
+            block, remaining = block[remaining > 0], remaining[remaining > 0]
+        active = active[count > 0]
+    # Items were read in rounds; a stable sort by row restores each row's item order.
+    rows_of = np.concatenate(item_rows) if item_rows else np.zeros(0, dtype=np.int64)
+    order = np.argsort(rows_of, kind="stable")
+    values = np.concatenate(item_values)[order] if item_rows else np.zeros(0, dtype=np.int64)
+    valid = np.concatenate(item_valid)[order] if item_rows else np.zeros(0, dtype=bool)
+    lengths = np.zeros(rows, dtype=np.int64)
+    np.add.at(lengths, live[rows_of], 1)
+    offsets = np.zeros(rows + 1, dtype=np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    items = pa.array(values, type=_ARROW_TYPES[f.item_type], mask=~valid)
+    arrays = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), items, mask=pa.array(~mask))
+    return arrays.cast(pa.list_(_ARROW_TYPES[f.item_type]))
+
+
 def decode_bodies(bodies: pa.Array, fields: list[Field]) -> list[pa.Array]:
     """Decode Avro bodies into one Arrow array per field; a null body gives a row of nulls."""
     bodies = bodies.cast(pa.large_binary())
@@ -260,6 +386,8 @@ def decode_bodies(bodies: pa.Array, fields: list[Field]) -> list[pa.Array]:
             full = np.zeros(rows, dtype="<f8")
             full[live[idx]] = gathered
             out.append(pa.array(full, type=pa.float64(), mask=~mask))
+        elif f.type == "array":
+            out.append(_read_array(data, pos, idx, live, rows, mask, f))
         else:
             p = pos[idx]
             lens = _unzigzag(_read_varint(data, p))
@@ -320,7 +448,7 @@ def decode_column(df: DataFrame, column: str, registry: dict[int, dict | str], k
     body = F.when(sid.isNotNull(), frame_body(F.col(column)))
     framed = df.select(*keep, body.alias("_body"))
     out_schema = T.StructType(
-        [framed.schema[c] for c in keep] + [T.StructField(prefix + f.name, _SPARK_TYPES[f.type]) for f in fields]
+        [framed.schema[c] for c in keep] + [T.StructField(prefix + f.name, _spark_type(f)) for f in fields]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,11 +17,3 @@ def latest_by_key(df: DataFrame, keys: list[str], order: str | list[str]) -> Dat
     order_expr = F.struct(*order_cols) if len(order_cols) > 1 else F.col(order_cols[0])
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), order_expr).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest]).select(*df.columns)
-
-
-def tag_sides(left: DataFrame, right: DataFrame, left_key: str, right_key: str, key: str = "key") -> DataFrame:
-    """Bring two differently shaped inputs together on one key column, tagged by side, for a keyed
-    operator that sees both."""
-    a = left.withColumn(key, F.col(left_key)).withColumn("_side", F.lit("left"))
-    b = right.withColumn(key, F.col(right_key)).withColumn("_side", F.lit("right"))
-    return a.unionByName(b, allowMissingColumns=True)

@@ -43,6 +43,41 @@ def decode_quotes(envelopes: DataFrame, keep: list[str]) -> DataFrame:
     return keys.withColumnRenamed("key_value", "key_text").select(*keep, "key_text", *schemas.QUOTE_COLUMNS)
 
 
+# Value schemas of the enriched and summary topics (keyless), by registry id.
+ENRICHED_SCHEMA_ID = 5
+SUMMARY_SCHEMA_ID = 6
+SUMMARY_RECORD_COLUMNS = ["recordId", "tobBid", "tobAsk", "uniqueBidProviders", "uniqueAskProviders",
+                          "sumAllBidSizes", "sumAllAskSizes"]
+
+
+def _record_of(df: DataFrame, name: str, columns: list[str], required: tuple[str, ...] = ()) -> dict:
+    return avro.record_schema(name, T.StructType([df.schema[c] for c in columns]), required=required)
+
+
+def avro_values(df: DataFrame, name: str, columns: list[str], schema_id: int, keep: list[str],
+                required: tuple[str, ...] = ()) -> tuple[DataFrame, dict]:
+    """Keyless framed Avro values of ``columns`` (plus the ``keep`` columns) and the writer schema used."""
+    schema = _record_of(df, name, columns, required)
+    return avro.encode_column(df, columns, schema, schema_id, "value", keep=keep), schema
+
+
+def publish_enriched_avro(enriched: DataFrame, topic: str) -> dict:
+    """Append enriched quotes to a topic folder as keyless framed Avro values; returns the writer schema."""
+    columns = [c for c in schemas.ENRICHED_COLUMNS if c not in ("src_partition", "src_offset", "msg_ts")]
+    values, schema = avro_values(enriched, "QuoteDataEnriched", columns, ENRICHED_SCHEMA_ID,
+                                 keep=["src_partition", "src_offset"], required=tuple(schemas.QUOTE_REQUIRED))
+    values.write.mode("append").parquet(topic)
+    return schema
+
+
+def publish_summary_avro(summary: DataFrame, topic: str) -> dict:
+    """Append summary rows to a topic folder as keyless framed Avro values; returns the writer schema."""
+    values, schema = avro_values(summary, "QuoteDataSummary", SUMMARY_RECORD_COLUMNS, SUMMARY_SCHEMA_ID,
+                                 keep=["src_partition", "src_offset"])
+    values.write.mode("append").parquet(topic)
+    return schema
+
+
 def landed_from_envelopes(envelopes: DataFrame) -> DataFrame:
     """Landed quote rows from topic envelopes (``src_partition, src_offset, msg_ts, key, value``, key and value
     as framed Avro), in the landed schema; works on batch and streaming DataFrames alike."""
