@@ -46,16 +46,19 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decoded_logs(spark: SparkSession, tables_dir: str, strict: bool = False,
                  columns: list[str] | None = None) -> DataFrame:
-    """The decoded log records, leniently (both id spellings) or strictly (typed record only).
+    """The decoded log records, leniently (both id spellings) or strictly (typed record only), optionally
+    narrowed to ``columns``.
 
-    With ``columns``, payloads are decoded before the de-duplication and only those columns are shuffled:
-    copies of a message decode identically, and the description (the bulk of a payload) stays out of the
-    shuffle of jobs that do not keep it.
+    Large inputs are de-duplicated before decoding, so each payload is parsed once and only messages whose id
+    repeats are shuffled with their payload (see ``tables.dedupe_messages``). Smaller inputs with ``columns``
+    decode first and shuffle only those columns, so descriptions stay out of the shuffle.
     """
-    if columns is None:
-        return decoded(classify(messages(spark, tables_dir), strict))
     raw = tables.read_syslog_raw(spark, tables_dir)
-    return tables.dedupe_messages(decoded(classify(raw, strict)).select(*columns))
+    size = tables.estimated_bytes(raw)
+    if columns and size is not None and size < tables.SPLIT_MIN_BYTES:
+        return tables.dedupe_messages(decoded(classify(raw, strict)).select(*columns))
+    logs = decoded(classify(tables.dedupe_messages(raw), strict))
+    return logs.select(*columns) if columns else logs
 
 
 def syslog_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
