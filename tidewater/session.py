@@ -8,12 +8,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: adaptive execution re-plans joins and splits skewed partitions at
-# run time, and times are read and written in UTC.
+# Settings the jobs are written for: adaptive execution re-plans joins, sizes shuffle partitions from what
+# the map side actually wrote and splits skewed partitions at run time; scans cut files into 256 MiB splits;
+# keyed streaming state lives in RocksDB so it can outgrow memory; times are read and written in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (

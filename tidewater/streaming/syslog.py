@@ -22,9 +22,16 @@ from tidewater.sources import tables
 from tidewater.streaming import runner, state
 
 
-def log_messages(spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The raw log topic as a stream; a message delivered again is dropped by keyed de-duplication state."""
+def log_messages(spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = 1,
+                 dedupe_delay: str | None = None) -> DataFrame:
+    """The raw log topic as a stream; a message delivered again is dropped by keyed de-duplication state.
+
+    Without ``dedupe_delay`` the state keeps every message id (exact for any lateness); with it, a watermark
+    on msg_ts bounds the state to that delay.
+    """
     raw = runner.file_topic(spark, topic_dir, "syslog_raw", schemas.SYSLOG_RAW, max_files_per_trigger)
+    if dedupe_delay:
+        return raw.withWatermark("msg_ts", dedupe_delay).dropDuplicatesWithinWatermark(schemas.MESSAGE_ID)
     return raw.dropDuplicates(schemas.MESSAGE_ID)
 
 
