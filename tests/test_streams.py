@@ -116,3 +116,52 @@ def test_distinct_providers_match_first_appearance_order(spark, sf0001):
         assert r["uniqueBidProviders"] == first_appearance(base["uniqueBidProviders"])
         assert r["uniqueAskProviders"] == first_appearance(base["uniqueAskProviders"])
         assert r["sumAllBidSizes"] == base["sumAllBidSizes"]
+
+
+def _stage(src_dir: str, scratch_dir: str, name: str, parts: int) -> tuple[str, list[str]]:
+    topic = os.path.join(scratch_dir, "topic")
+    staging = os.path.join(scratch_dir, "staging")
+    os.makedirs(topic, exist_ok=True)
+    os.makedirs(staging, exist_ok=True)
+    return topic, split_topic(src_dir, name, staging, parts)
+
+
+def test_preloaded_stream_matches_logs_that_came_before_their_host_rows(spark, sf001, scratch_dir):
+    topic, logs = _stage(sf001, scratch_dir, "syslog_raw", 3)
+    _, hosts = _stage(sf001, scratch_dir, "ip_hosts", 2)
+    out = os.path.join(scratch_dir, "out")
+    for f in logs:
+        shutil.copy(f, topic)
+    first = log_streams.syslog_enrich_preloaded_stream(spark, topic, out)
+    assert first.count() == 0  # no host row has arrived yet
+    for f in hosts:
+        shutil.copy(f, topic)
+    shutil.copy(logs[1], os.path.join(topic, "syslog_raw-redelivered.parquet"))
+    final = log_streams.syslog_enrich_preloaded_stream(spark, topic, out)
+    assert_same_rows(spark_rows(final), spark_rows(log_plans.syslog_enrich_sql(spark, sf001)))
+
+
+def test_snapshot_and_relay_streams_resume_without_loss_or_repeats(spark, sf001, scratch_dir):
+    topic, logs = _stage(sf001, scratch_dir, "syslog_raw", 3)
+    shutil.copy(os.path.join(sf001, "ip_hosts.parquet"), topic)
+    out_sql, out_relay = os.path.join(scratch_dir, "sql"), os.path.join(scratch_dir, "relay")
+    shutil.copy(logs[0], topic)
+    log_streams.syslog_enrich_sql_stream(spark, topic, out_sql)
+    log_streams.topic_relay_stream(spark, topic, out_relay)
+    for f in logs[1:]:
+        shutil.copy(f, topic)
+    shutil.copy(logs[0], os.path.join(topic, "syslog_raw-redelivered.parquet"))
+    enriched = log_streams.syslog_enrich_sql_stream(spark, topic, out_sql)
+    assert_same_rows(spark_rows(enriched), spark_rows(log_plans.syslog_enrich_sql(spark, sf001)))
+    relayed = log_streams.topic_relay_stream(spark, topic, out_relay)
+    assert_same_rows(spark_rows(relayed), spark_rows(log_plans.topic_relay(spark, sf001)))
+
+
+def test_watermarked_windows_are_closed_once_and_equal_the_batch_windows(spark, sf0001, scratch_dir):
+    closed = quote_streams.quote_window_stats_watermarked(spark, sf0001, os.path.join(scratch_dir, "wm"))
+    rows = spark_rows(closed)
+    assert sum(rows.values()) > 0
+    keys = [(r[0], r[1], r[2]) for r in rows]
+    assert len(keys) == len(set(keys))
+    batch = spark_rows(quote_plans.quote_window_stats_hop(spark, sf0001))
+    assert not (rows - batch)
