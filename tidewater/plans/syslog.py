@@ -162,8 +162,6 @@ def syslog_enrich_cdc_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def syslog_enrich_cdc(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The change-aware enrichment's final table: per address its latest log with its current host row,
     published as upserts keyed by ip_address_k; addresses whose host row is gone publish a tombstone."""
-    from tidewater.sinks import upserts
-
     logs = enrich.latest_log_per_address(decoded_logs(spark, tables_dir, columns=LOG_FIELDS))
     current = current_hosts(spark, tables_dir)
     paired = enrich.join_current(logs, current, enrich.SQL_NAMES, keep=())

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater import schemas
-from tidewater.functions import json_codec
-from tidewater.operators import enrich
+from tidewater.operators import enrich, records
 from tidewater.plans import iptable
 from tidewater.plans import syslog as batch
 from tidewater.session import run_dir
-from tidewater.sinks import topics, upserts
+from tidewater.sinks import topics
 from tidewater.sources import tables
 from tidewater.streaming import runner, state
 
@@ -192,6 +191,4 @@ def syslog_enrich_stateful_stream(spark: SparkSession, tables_dir: str, out: str
 def syslog_for_each_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run user code once for every decoded log and quote message on the executors; see
     ``tidewater.operators.records``."""
-    from tidewater.operators import records
-
     return records.describe_messages(spark, tables_dir)
