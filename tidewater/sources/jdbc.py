@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.session import shared_dir
+
 
 def _quote(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
@@ -29,13 +31,13 @@ def chunk_predicates(key: str, bounds: list[str]) -> list[str]:
 
 
 def read_jdbc_snapshot(spark: SparkSession, url: str, table: str, key: str, bounds: list[str],
-                       properties: dict[str, str] | None = None, materialize: bool = True) -> DataFrame:
-    """Read a database table once, one partition per key range, and materialize it.
+                       properties: dict[str, str] | None = None, pin: bool = True) -> DataFrame:
+    """Read a database table once, one partition per key range, and (with ``pin``) materialize it.
 
     Credentials and the driver class travel in ``properties``; nothing is read from the environment.
     """
     df = spark.read.jdbc(url, table, predicates=chunk_predicates(key, bounds), properties=properties or {})
-    return df.checkpoint(eager=True) if materialize else df
+    return materialize(df) if pin else df
 
 
 def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict[str, str] | None = None) -> DataFrame:
@@ -54,4 +56,5 @@ def chunk_by_key(df: DataFrame, key: str, chunks: int) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Pin a snapshot: write it to the shared checkpoint folder once and read it from there afterwards."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.session import shared_dir
+
 
 
 def file_topic(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -46,7 +48,9 @@ def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, group_p
 
 
 def static_snapshot(df: DataFrame) -> DataFrame:
-    """Read a dimension once at start and pin it, so micro-batches never re-read the source."""
+    """Read a dimension once at start and pin it (a reliable checkpoint in the shared folder), so
+    micro-batches never re-read the source."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
