@@ -39,8 +39,7 @@ def _norm(value):
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime()
     if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
+        # Spark returns naive datetimes in the local time zone; astimezone reads a naive value as local.
         return value.astimezone(dt.timezone.utc).isoformat()
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(_norm(v) for v in value)

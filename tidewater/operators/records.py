@@ -7,9 +7,11 @@ function renders each message as one ``key: value`` line, the way a console cons
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from tidewater import schemas
 from tidewater.plans import quotes as quote_plans
 from tidewater.plans import syslog as log_plans
 
+# Ship this module's code inside the tasks that run it, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MESSAGE_SCHEMA = "source string, src_partition int, src_offset bigint, key string, value string"
 RESULT_SCHEMA = "source string, src_partition int, src_offset bigint, line string"
 

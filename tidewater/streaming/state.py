@@ -7,12 +7,17 @@ address never needs its whole micro-batch in memory at once. State per address i
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 
+# Ship this module's code inside the tasks that run it, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The tagged union both functions read. ``kind`` is 'log' or 'host'; times are epoch microseconds.
 UNION_SCHEMA = T.StructType(
     [
