@@ -165,3 +165,25 @@ def test_watermarked_windows_are_closed_once_and_equal_the_batch_windows(spark,
     assert len(keys) == len(set(keys))
     batch = spark_rows(quote_plans.quote_window_stats_hop(spark, sf0001))
     assert not (rows - batch)
+
+
+def test_fused_statistics_streams_survive_a_mid_way_stop(spark, sf0001, scratch_dir):
+    topic = os.path.join(scratch_dir, "topic")
+    staging = os.path.join(scratch_dir, "staging")
+    os.makedirs(topic)
+    os.makedirs(staging)
+    files = split_topic(sf0001, "quotes_raw", staging, 3)
+    out = os.path.join(scratch_dir, "out")
+    shutil.copy(files[0], topic)
+    quote_streams.run_statistics_from_topic(spark, topic, sf0001, out, restarts=0)
+    quote_streams.run_window_statistics_from_topic(spark, topic, sf0001, out, restarts=0)
+    for f in files[1:]:
+        shutil.copy(f, topic)
+    shutil.copy(files[0], os.path.join(topic, "quotes_raw-redelivered.parquet"))
+    stats = quote_streams.run_statistics_from_topic(spark, topic, sf0001, out)
+    final = upserts.read_upsert_table(spark, stats, ["recordId"], quote_plans.schemas.STATISTICS_MEASURES)
+    assert_same_rows(spark_rows(final), spark_rows(quote_plans.quote_statistics(spark, sf0001)))
+    per_window = quote_streams.run_window_statistics_from_topic(spark, topic, sf0001, out)
+    table = upserts.read_upsert_table(spark, per_window, ["recordId", "window_start", "window_end"],
+                                      quote_plans.schemas.STATISTICS_MEASURES)
+    assert_same_rows(spark_rows(table), spark_rows(quote_plans.quote_window_stats_hop(spark, sf0001)))

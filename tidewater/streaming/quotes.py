@@ -3,7 +3,10 @@
 The same operators as the batch jobs run on streams. Each job checkpoints its progress under its output
 folder; the registered forms run over everything available, then restart once from the checkpoint.
 
-Chain: raw quote topic -> enriched table (appended) -> summary table (appended) -> statistics upsert topic.
+Staged, as separate jobs connected by tables: raw quote topic -> enriched table (appended) -> summary table
+(appended) -> statistics upsert topic. Fused, as one query: raw quote topic -> statistics upsert topic, with the
+summary computed inline on ten columns and one de-duplication state; the registered statistics streams use
+the fused form.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.operators import aggregates, quotes, windows
+from tidewater.operators.joins import sized_broadcast
 from tidewater.session import run_dir
 from tidewater.sinks import upserts
 from tidewater.sources import tables
@@ -85,13 +89,29 @@ def _summary_source(spark: SparkSession, summary_dir: str, max_files_per_trigger
     return _table_stream(spark, summary_dir, max_files_per_trigger)
 
 
-def run_statistics(spark: SparkSession, summary_dir: str, out: str, spec: windows.WindowSpec = windows.GAPPED_5S_EVERY_10S,
-                   restarts: int = 1, max_files_per_trigger: int | None = None) -> str:
-    """Maintain running statistics per instrument and publish each micro-batch's changed instruments as
-    upserts keyed by recordId to ``out/statistics_topic``; returns the topic folder."""
-    summary = _summary_source(spark, summary_dir, max_files_per_trigger)
+def summary_from_topic(spark: SparkSession, topic_dir: str, tables_dir: str, max_files_per_trigger: int | None = 1,
+                       dedupe_delay: str | None = None) -> DataFrame:
+    """Summary rows computed straight from the raw quote topic as one stream: the scan reads only the summary
+    columns, cleaning and the symbol check come first, and de-duplication state runs on the ten summary
+    columns. This fuses the enrichment and summary jobs for consumers that only need the summary."""
+    raw = runner.file_topic(spark, topic_dir, "quotes_raw", schemas.QUOTE_RAW, max_files_per_trigger)
+    keys = runner.static_snapshot(tables.read_symbols(spark, tables_dir).select(F.col("key").alias("_k")))
+    known = quotes.clean_quotes(raw.select(*quotes.summary_columns_needed())).join(
+        sized_broadcast(keys), F.col("recordId") == F.col("_k"), "left_semi"
+    )
+    summary = quotes.summarize(known)
+    if dedupe_delay:
+        return summary.withWatermark("msg_ts", dedupe_delay).dropDuplicatesWithinWatermark(schemas.MESSAGE_ID)
+    return summary.dropDuplicates(schemas.MESSAGE_ID)
+
+
+def running_statistics_stream(summary: DataFrame, spec: windows.WindowSpec) -> DataFrame:
+    """Running statistics per instrument over a summary stream (update mode: changed instruments only)."""
     weighted = summary.withColumn("_w", spec.weight("msg_ts")).where(F.col("_w") > 0)
-    stats = weighted.groupBy("recordId").agg(*aggregates.statistics_measures(F.col("_w")))
+    return weighted.groupBy("recordId").agg(*aggregates.statistics_measures(F.col("_w")))
+
+
+def _publish_statistics(stats: DataFrame, out: str, restarts: int) -> str:
     topic = f"{out}/statistics_topic"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -102,13 +122,43 @@ def run_statistics(spark: SparkSession, summary_dir: str, out: str, spec: window
     return topic
 
 
+def run_statistics_from_topic(spark: SparkSession, topic_dir: str, tables_dir: str, out: str,
+                              spec: windows.WindowSpec = windows.GAPPED_5S_EVERY_10S, restarts: int = 1,
+                              max_files_per_trigger: int | None = 1) -> str:
+    """The statistics job fused with enrichment and summary: raw quote topic in, upserts keyed by recordId
+    out to ``out/statistics_topic``; returns the topic folder."""
+    summary = summary_from_topic(spark, topic_dir, tables_dir, max_files_per_trigger)
+    return _publish_statistics(running_statistics_stream(summary, spec), out, restarts)
+
+
+def run_statistics(spark: SparkSession, summary_dir: str, out: str, spec: windows.WindowSpec = windows.GAPPED_5S_EVERY_10S,
+                   restarts: int = 1, max_files_per_trigger: int | None = None) -> str:
+    """Maintain running statistics per instrument from a summary table another job appends to, and publish
+    each micro-batch's changed instruments as upserts keyed by recordId to ``out/statistics_topic``; returns
+    the topic folder."""
+    summary = _summary_source(spark, summary_dir, max_files_per_trigger)
+    return _publish_statistics(running_statistics_stream(summary, spec), out, restarts)
+
+
+def run_window_statistics_from_topic(spark: SparkSession, topic_dir: str, tables_dir: str, out: str,
+                                     spec: windows.WindowSpec = windows.HOP_10S_EVERY_5S, restarts: int = 1,
+                                     max_files_per_trigger: int | None = 1) -> str:
+    """Per-window statistics fused with enrichment and summary: raw quote topic in, upserts keyed by
+    (recordId, window) out to ``out/window_topic``; returns the topic folder."""
+    summary = summary_from_topic(spark, topic_dir, tables_dir, max_files_per_trigger)
+    return _publish_window_statistics(aggregates.window_statistics(summary, spec, "msg_ts"), out, restarts)
+
+
 def run_window_statistics(spark: SparkSession, summary_dir: str, out: str,
                           spec: windows.WindowSpec = windows.HOP_10S_EVERY_5S, restarts: int = 1,
                           max_files_per_trigger: int | None = None) -> str:
     """Keep per-window statistics up to date with no watermark (no row is ever late) and publish changed
     (recordId, window) groups as upserts to ``out/window_topic``; returns the topic folder."""
     summary = _summary_source(spark, summary_dir, max_files_per_trigger)
-    stats = aggregates.window_statistics(summary, spec, "msg_ts")
+    return _publish_window_statistics(aggregates.window_statistics(summary, spec, "msg_ts"), out, restarts)
+
+
+def _publish_window_statistics(stats: DataFrame, out: str, restarts: int) -> str:
     topic = f"{out}/window_topic"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -159,7 +209,7 @@ def quote_statistics_stream(spark: SparkSession, tables_dir: str, out: str | Non
     """Gapped-hop running statistics maintained continuously as an upsert topic keyed by recordId; the
     topic's final table."""
     out = out or run_dir(spark, "quote_statistics_stream")
-    topic = run_statistics(spark, _summary_for(spark, tables_dir, out), out)
+    topic = run_statistics_from_topic(spark, tables_dir, tables_dir, out)
     return upserts.read_upsert_table(spark, topic, ["recordId"], schemas.STATISTICS_MEASURES)
 
 
@@ -168,14 +218,14 @@ def statistics_upsert_read(spark: SparkSession, tables_dir: str, topic: str | No
     deleting keys). Without a ``topic``, the continuous statistics job first produces one."""
     if topic is None:
         out = run_dir(spark, "statistics_upsert_topic")
-        topic = run_statistics(spark, _summary_for(spark, tables_dir, out), out)
+        topic = run_statistics_from_topic(spark, tables_dir, tables_dir, out)
     return upserts.read_upsert_table(spark, topic, ["recordId"], schemas.STATISTICS_MEASURES)
 
 
 def quote_window_stats_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-window hop statistics kept up to date continuously; the upsert topic's final table."""
     out = out or run_dir(spark, "quote_window_stats_stream")
-    topic = run_window_statistics(spark, _summary_for(spark, tables_dir, out), out)
+    topic = run_window_statistics_from_topic(spark, tables_dir, tables_dir, out)
     return upserts.read_upsert_table(spark, topic, ["recordId", "window_start", "window_end"], schemas.STATISTICS_MEASURES)
 
 
