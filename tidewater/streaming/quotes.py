@@ -170,18 +170,34 @@ def _publish_window_statistics(stats: DataFrame, out: str, restarts: int) -> str
     return topic
 
 
-def run_window_statistics_watermarked(spark: SparkSession, summary_dir: str, out: str, delay: str = "30 seconds",
-                                      restarts: int = 1) -> str:
-    """Per-window hop statistics in append mode: a watermark on msg_ts closes windows, each closed window is
-    written once, and rows behind the watermark are dropped. Window state stays bounded by the delay."""
-    summary = _summary_source(spark, summary_dir).withWatermark("msg_ts", delay)
+def closed_window_statistics(summary: DataFrame) -> DataFrame:
+    """Hop-window statistics (size 10 s, slide 5 s) of a watermarked summary stream, one row per closed
+    window in append mode."""
     grouped = summary.groupBy(F.window("msg_ts", "10 seconds", "5 seconds").alias("w"), "recordId").agg(
         *aggregates.statistics_measures()
     )
-    stats = grouped.select(
+    return grouped.select(
         "recordId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         *schemas.STATISTICS_MEASURES,
     )
+
+
+def run_window_statistics_watermarked(spark: SparkSession, summary_dir: str, out: str, delay: str = "30 seconds",
+                                      restarts: int = 1) -> str:
+    """Per-window hop statistics in append mode from a summary table: a watermark on msg_ts closes windows,
+    each closed window is written once, and rows behind the watermark are dropped. Window state stays bounded
+    by the delay."""
+    stats = closed_window_statistics(_summary_source(spark, summary_dir).withWatermark("msg_ts", delay))
+    sink = f"{out}/window_stats_closed"
+    runner.run_with_restart(runner.append_files(stats, sink, f"{out}/_checkpoints/window_closed"), restarts)
+    return sink
+
+
+def run_window_statistics_watermarked_from_topic(spark: SparkSession, topic_dir: str, tables_dir: str, out: str,
+                                                 delay: str = "30 seconds", restarts: int = 1) -> str:
+    """The watermarked per-window job fused with enrichment and summary: the same watermark bounds both the
+    de-duplication state and the window state."""
+    stats = closed_window_statistics(summary_from_topic(spark, topic_dir, tables_dir, 1, dedupe_delay=delay))
     sink = f"{out}/window_stats_closed"
     runner.run_with_restart(runner.append_files(stats, sink, f"{out}/_checkpoints/window_closed"), restarts)
     return sink
@@ -232,5 +248,5 @@ def quote_window_stats_stream(spark: SparkSession, tables_dir: str, out: str | N
 def quote_window_stats_watermarked(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-window hop statistics of the windows the watermark has closed, in append mode."""
     out = out or run_dir(spark, "quote_window_stats_watermarked")
-    sink = run_window_statistics_watermarked(spark, _summary_for(spark, tables_dir, out), out)
+    sink = run_window_statistics_watermarked_from_topic(spark, tables_dir, tables_dir, out)
     return spark.read.parquet(sink)
