@@ -415,52 +415,80 @@ def decode_bodies(bodies: pa.Array, fields: list[Field]) -> list[pa.Array]:
 
 
 # ---- Spark stages ------------------------------------------------------------------------------------
-def encode_column(df: DataFrame, columns: list[str], schema: dict | str, schema_id: int, out: str,
-                  keep: list[str]) -> DataFrame:
-    """Add column ``out``: the framed Avro encoding of ``columns`` (a record, or one column for a bare
-    primitive schema). Only ``keep`` and ``out`` are returned."""
-    fields = parse_schema(schema)
-    if len(fields) != len(columns):
-        raise ValueError("columns and schema fields differ in number")
-    source = df.select(*keep, *[F.col(c).alias(f"_enc_{i}") for i, c in enumerate(columns)])
-    out_schema = T.StructType([source.schema[c] for c in keep] + [T.StructField("_body", T.BinaryType())])
+def encode_columns(df: DataFrame, outputs: list[tuple[str, list[str], dict | str, int]], keep: list[str]) -> DataFrame:
+    """Add framed Avro columns in one pass over the data. Each output is (name, source columns, writer schema,
+    schema id); a record schema takes its columns in field order, a bare primitive schema takes one column.
+    Only ``keep`` and the outputs are returned."""
+    plans = []
+    sources = []
+    for n, (out, columns, schema, _) in enumerate(outputs):
+        fields = parse_schema(schema)
+        if len(fields) != len(columns):
+            raise ValueError(f"{out}: columns and schema fields differ in number")
+        names = [f"_enc_{n}_{i}" for i in range(len(columns))]
+        sources += [F.col(c).alias(a) for c, a in zip(columns, names)]
+        plans.append((f"_body_{n}", names, fields))
+    source = df.select(*keep, *sources)
+    out_schema = T.StructType(
+        [source.schema[c] for c in keep] + [T.StructField(body, T.BinaryType()) for body, _, _ in plans]
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            body = encode_bodies([batch.column(f"_enc_{i}") for i in range(len(fields))], fields)
+            bodies = [encode_bodies([batch.column(c) for c in names], fields).cast(pa.binary())
+                      for _, names, fields in plans]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in keep] + [body.cast(pa.binary())], names=[*keep, "_body"]
+                [batch.column(c) for c in keep] + bodies, names=[*keep, *[body for body, _, _ in plans]]
             )
 
     encoded = source.mapInArrow(run, out_schema)
-    return encoded.select(*keep, add_frame(F.col("_body"), schema_id).alias(out))
+    framed = [add_frame(F.col(body), sid).alias(out) for (body, _, _), (out, _, _, sid) in zip(plans, outputs)]
+    return encoded.select(*keep, *framed)
 
 
-def decode_column(df: DataFrame, column: str, registry: dict[int, dict | str], keep: list[str],
-                  prefix: str = "") -> DataFrame:
-    """Decode the framed Avro column ``column`` under the writer schema its frame names.
+def encode_column(df: DataFrame, columns: list[str], schema: dict | str, schema_id: int, out: str,
+                  keep: list[str]) -> DataFrame:
+    """Add column ``out``: the framed Avro encoding of ``columns`` (a record, or one column for a bare
+    primitive schema). Only ``keep`` and ``out`` are returned."""
+    return encode_columns(df, [(out, columns, schema, schema_id)], keep)
+
+
+def decode_columns(df: DataFrame, inputs: list[tuple[str, dict[int, dict | str], str]], keep: list[str]) -> DataFrame:
+    """Decode framed Avro columns in one pass over the data. Each input is (column, registry of writer
+    schemas by id, prefix for the decoded fields).
 
     Frames are checked first (zero byte, at least 5 bytes, a known schema id) and a bad frame fails the job.
-    Fields are matched by name across the registry's schemas; all schemas here share one field list.
+    Fields are matched by name; the schemas of one registry must share one field list.
     """
-    schemas = {int(k): parse_schema(v) for k, v in registry.items()}
-    field_lists = {tuple(schemas[k]) for k in schemas}
-    if len(field_lists) != 1:
-        raise ValueError("decode_column expects writer schemas with the same fields")
-    fields = list(next(iter(field_lists)))
-    sid = check_known_id(frame_schema_id(F.col(column)), sorted(schemas))
-    # The body is taken only through the checked id, so every frame is checked before it is decoded.
-    body = F.when(sid.isNotNull(), frame_body(F.col(column)))
-    framed = df.select(*keep, body.alias("_body"))
-    out_schema = T.StructType(
-        [framed.schema[c] for c in keep] + [T.StructField(prefix + f.name, _spark_type(f)) for f in fields]
-    )
+    plans = []
+    bodies = []
+    for n, (column, registry, prefix) in enumerate(inputs):
+        schemas = {int(k): parse_schema(v) for k, v in registry.items()}
+        field_lists = {tuple(schemas[k]) for k in schemas}
+        if len(field_lists) != 1:
+            raise ValueError(f"{column}: writer schemas with different fields")
+        fields = list(next(iter(field_lists)))
+        sid = check_known_id(frame_schema_id(F.col(column)), sorted(schemas))
+        # The body is taken only through the checked id, so every frame is checked before it is decoded.
+        bodies.append(F.when(sid.isNotNull(), frame_body(F.col(column))).alias(f"_body_{n}"))
+        plans.append((f"_body_{n}", prefix, fields))
+    framed = df.select(*keep, *bodies)
+    decoded_fields = [T.StructField(prefix + f.name, _spark_type(f)) for _, prefix, fields in plans for f in fields]
+    out_schema = T.StructType([framed.schema[c] for c in keep] + decoded_fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = decode_bodies(batch.column("_body"), fields)
+            cols = []
+            for body, _, fields in plans:
+                cols += decode_bodies(batch.column(body), fields)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in keep] + cols, names=[*keep, *[prefix + f.name for f in fields]]
+                [batch.column(c) for c in keep] + cols, names=[*keep, *[f.name for f in decoded_fields]]
             )
 
     return framed.mapInArrow(run, out_schema)
+
+
+def decode_column(df: DataFrame, column: str, registry: dict[int, dict | str], keep: list[str],
+                  prefix: str = "") -> DataFrame:
+    """Decode the framed Avro column ``column`` under the writer schema its frame names."""
+    return decode_columns(df, [(column, registry, prefix)], keep)

@@ -25,22 +25,26 @@ QUOTE_REGISTRY = {QUOTE_KEY_SCHEMA_ID: QUOTE_KEY_SCHEMA, QUOTE_VALUE_SCHEMA_ID:
 
 
 def encode_quotes(quotes: DataFrame, keep: list[str]) -> DataFrame:
-    """Envelopes of quote messages: ``key`` = framed Avro string of recordId, ``value`` = framed Avro record."""
-    keyed = avro.encode_column(
+    """Envelopes of quote messages: ``key`` = framed Avro string of recordId, ``value`` = framed Avro record,
+    both encoded in one pass."""
+    return avro.encode_columns(
         quotes.withColumn("_key_text", F.col("recordId").cast("string")),
-        ["_key_text"], QUOTE_KEY_SCHEMA, QUOTE_KEY_SCHEMA_ID, "key",
-        keep=keep + schemas.QUOTE_COLUMNS,
+        [
+            ("key", ["_key_text"], QUOTE_KEY_SCHEMA, QUOTE_KEY_SCHEMA_ID),
+            ("value", schemas.QUOTE_COLUMNS, QUOTE_VALUE_SCHEMA, QUOTE_VALUE_SCHEMA_ID),
+        ],
+        keep=keep,
     )
-    return avro.encode_column(keyed, schemas.QUOTE_COLUMNS, QUOTE_VALUE_SCHEMA, QUOTE_VALUE_SCHEMA_ID, "value",
-                              keep=keep + ["key"])
 
 
 def decode_quotes(envelopes: DataFrame, keep: list[str]) -> DataFrame:
-    """Quote records back from their envelopes, plus ``key_text``, the decoded key."""
-    values = avro.decode_column(envelopes, "value", {QUOTE_VALUE_SCHEMA_ID: QUOTE_VALUE_SCHEMA}, keep=keep + ["key"])
-    keys = avro.decode_column(values, "key", {QUOTE_KEY_SCHEMA_ID: QUOTE_KEY_SCHEMA},
-                              keep=keep + schemas.QUOTE_COLUMNS, prefix="key_")
-    return keys.withColumnRenamed("key_value", "key_text").select(*keep, "key_text", *schemas.QUOTE_COLUMNS)
+    """Quote records back from their envelopes, plus ``key_text``, the decoded key (one pass)."""
+    decoded = avro.decode_columns(
+        envelopes,
+        [("key", {QUOTE_KEY_SCHEMA_ID: QUOTE_KEY_SCHEMA}, "key_"), ("value", {QUOTE_VALUE_SCHEMA_ID: QUOTE_VALUE_SCHEMA}, "")],
+        keep=keep,
+    )
+    return decoded.withColumnRenamed("key_value", "key_text").select(*keep, "key_text", *schemas.QUOTE_COLUMNS)
 
 
 # Value schemas of the enriched and summary topics (keyless), by registry id.
@@ -93,10 +97,12 @@ def statistics_envelopes(stats: DataFrame, key_schema_id: int = 3, value_schema_
     key_schema = avro.record_schema("StatisticsKey", T.StructType([schemas.STATISTICS["recordId"]]), required=("recordId",))
     value_schema = avro.record_schema("Statistics", T.StructType([schemas.STATISTICS[c] for c in schemas.STATISTICS_MEASURES]))
     keep = [tombstone] if tombstone else []
-    keyed = avro.encode_column(stats, ["recordId"], key_schema, key_schema_id, "key",
-                               keep=keep + schemas.STATISTICS.fieldNames())
-    valued = avro.encode_column(keyed, schemas.STATISTICS_MEASURES, value_schema, value_schema_id, "value",
-                                keep=keep + ["key"])
+    valued = avro.encode_columns(
+        stats,
+        [("key", ["recordId"], key_schema, key_schema_id),
+         ("value", schemas.STATISTICS_MEASURES, value_schema, value_schema_id)],
+        keep=keep,
+    )
     value = F.col("value")
     if tombstone:
         value = F.when(F.col(tombstone), F.lit(None).cast("binary")).otherwise(value)
