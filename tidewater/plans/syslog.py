@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tidewater import schemas
 from tidewater.functions import json_codec
 from tidewater.operators import enrich
+from tidewater.operators.joins import sized_broadcast
+from tidewater.operators.state import latest_by_key
 from tidewater.plans import iptable
 from tidewater.sinks import topics
 from tidewater.sinks.tables import output_path, write_table
@@ -161,24 +163,25 @@ def syslog_enrich_cdc_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def syslog_enrich_cdc(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The change-aware enrichment's final table: per address its latest log with its current host row,
-    published as upserts keyed by ip_address_k; addresses whose host row is gone publish a tombstone."""
+    published as upserts keyed by ip_address_k; addresses whose host row is gone publish a tombstone.
+
+    Both sides are reduced to one row per address first (latest log; latest change, delete or upsert), so
+    the join is one-to-one and a hot address costs one partial row per task before its shuffle.
+    """
     logs = enrich.latest_log_per_address(decoded_logs(spark, tables_dir, columns=LOG_FIELDS))
-    current = current_hosts(spark, tables_dir)
-    paired = enrich.join_current(logs, current, enrich.SQL_NAMES, keep=())
-    # Addresses with a log whose last change is a delete are published as tombstones.
-    deleted = iptable.ip_changes_normalize(spark, tables_dir).groupBy("ip_address").agg(
-        F.max_by("op", "lsn").alias("_last_op")
-    ).where(F.col("_last_op") == "d")
-    tombstones = logs.join(deleted, "ip_address", "left_semi").select(
-        F.lit(None).cast("string").alias("message_timestamp"),
-        F.lit(None).cast("string").alias("hostname"),
-        F.lit(None).cast("string").alias("app"),
+    latest_change = latest_by_key(iptable.ip_changes_normalize(spark, tables_dir), ["ip_address"], "lsn")
+    hosts = sized_broadcast(latest_change.select(
+        F.col("ip_address").alias("_h_ip"), F.col("hostname").alias("_h_hostname"), F.col("op").alias("_h_op")
+    ))
+    joined = logs.join(hosts, logs["ip_address"] == hosts["_h_ip"], "inner")
+    deleted = F.col("_h_op") == "d"
+    updates = joined.select(
+        *[F.when(~deleted, F.col(c)).alias(c) for c in ("message_timestamp", "hostname", "app")],
         F.col("ip_address").alias("ip_address_k"),
-        F.lit(None).cast("string").alias("ip_address_m"),
-        F.lit(None).cast("string").alias("hostname_m"),
-        F.lit(True).alias("_deleted"),
+        F.when(~deleted, F.col("_h_ip")).alias("ip_address_m"),
+        F.when(~deleted, F.col("_h_hostname")).alias("hostname_m"),
+        deleted.alias("_deleted"),
     )
-    updates = paired.withColumn("_deleted", F.lit(False)).unionByName(tombstones)
     topic = output_path(updates, "syslog_enriched_topic", out)
     topics.publish_json_upserts(updates, topic, key_columns=["ip_address_k"], value_columns=schemas.ENRICHED_LOG_SQL,
                                 tombstone="_deleted", batch_id=0)
