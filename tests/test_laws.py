@@ -80,3 +80,34 @@ def test_every_de_duplication_strategy_keeps_one_row_per_message(spark, odd, spl
     got = sorted(tuple(r) for r in once.select("src_partition", "src_offset", "recordId", "bid0Price").collect())
     assert len(got) == len(set((g[0], g[1]) for g in got))
     assert raw.count() > once.count()
+
+
+def test_user_code_runs_once_per_decoded_message(spark, sf0001):
+    from tidewater.operators import records
+
+    lines = records.describe_messages(spark, sf0001)
+    per_source = {r["source"]: r["n"] for r in lines.groupBy("source").agg(F.count("*").alias("n")).collect()}
+    assert per_source["syslog"] == syslog.decoded_logs(spark, sf0001).count()
+    assert per_source["quotes"] == quotes.landed_quotes(spark, sf0001).count()
+    assert lines.select("source", "src_partition", "src_offset").distinct().count() == lines.count()
+    sample = lines.where("source = 'quotes'").first()
+    assert sample["line"].split(": ", 1)[1].startswith('{"recordId":')
+
+
+def test_processing_time_statistics_count_all_rows_or_none(spark, sf0001):
+    got = spark_rows_of(quotes.quote_statistics_proctime(spark, sf0001))
+    assert not got or got == spark_rows_of(quotes.quote_statistics_tumble(spark, sf0001))
+
+
+def test_live_keyed_state_join_equals_the_batch_as_of_join_in_one_micro_batch(spark, sf001):
+    from tidewater.streaming import syslog as log_streams
+
+    live = log_streams.syslog_enrich_stateful_stream(spark, sf001)
+    batch = syslog.syslog_enrich_stateful(spark, sf001)
+    assert live.exceptAll(batch).count() == 0 and batch.exceptAll(live).count() == 0
+
+
+def spark_rows_of(df):
+    from tests.compare import spark_rows
+
+    return spark_rows(df)
