@@ -17,13 +17,27 @@ from tidewater.session import shared_dir
 
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, asked of the file system that holds it (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def file_topic(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A landed topic read as a stream: the Parquet files named ``<name>*.parquet`` in ``folder``, in the
-    order they appear, at most ``max_files_per_trigger`` files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A landed topic read as a stream, at most ``max_files_per_trigger`` files per micro-batch.
+
+    The topic is the table folder ``<folder>/<name>.parquet`` when that is a directory (files appended into
+    it arrive as new micro-batches); otherwise it is the segment files named ``<name>*.parquet`` in
+    ``folder``."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    table_dir = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, table_dir):
+        return reader.parquet(table_dir)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, group_prefix: str | None = None,
