@@ -19,17 +19,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
 
 # Largest number of repeated message ids that is broadcast to split off the rows that need de-duplication.
 MAX_REPEATED_IDS = 1_000_000
-# Inputs estimated below this size are de-duplicated with one rank shuffle; larger ones split off the rows
-# whose id repeats first, so the bulk of a wide table is never shuffled.
-SPLIT_MIN_BYTES = 8 * 1024**3
+# Inputs estimated below this size (compressed, as stored) are de-duplicated with one rank shuffle; larger
+# ones split off the rows whose id repeats first, so the bulk of a wide table is never shuffled.
+SPLIT_MIN_BYTES = 1024**3
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a plan, or None when it cannot tell."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return None
+    return int(size) if isinstance(size, int) else int(str(size.toString()))
 
 
 def _rank_first(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -45,7 +46,7 @@ def dedupe_messages(df: DataFrame, keys: list[str] | None = None, max_repeated_i
     one of them is exact. A producer retry carries a new offset and stays a separate message. The keys are
     near-unique, so no step here has a hot key however skewed the payload keys are.
 
-    Large batch inputs (estimated at ``split_min_bytes`` or more) first find the ids that occur more than once,
+    Large batch inputs (estimated by the optimizer at ``split_min_bytes`` or more) first find the ids that occur more than once,
     reading and shuffling only the key columns. When that set is within ``max_repeated_ids`` it is broadcast:
     rows with a unique id pass through without any shuffle, and only rows with a repeated id are shuffled and
     ranked. Smaller inputs, and large ones with too many repeated ids, rank every row within its id (one
