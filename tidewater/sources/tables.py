@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import schemas
-from tidewater.session import table_path
+from tidewater.session import shared_dir, table_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) -> DataFrame:
@@ -61,6 +61,9 @@ def dedupe_messages(df: DataFrame, keys: list[str] | None = None, max_repeated_i
     if size is None or size < split_min_bytes:
         return _rank_first(df, keys)
     repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
+    # Pin the repeated ids once (keys only) so the size check and the broadcast do not recompute them.
+    shared_dir(df.sparkSession)
+    repeated = repeated.checkpoint(eager=True)
     if repeated.limit(max_repeated_ids + 1).count() > max_repeated_ids:
         return _rank_first(df, keys)
     ids = F.broadcast(repeated)
