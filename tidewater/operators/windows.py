@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 
 def _floor_div(a: Column, b: int) -> Column:
-    """Integer floor division by a positive constant, exact for negative values too."""
-    return (a - F.pmod(a, F.lit(b))).cast("bigint") / F.lit(b)
+    """Integer floor division by a positive constant, exact for negative values too (the dividend is first
+    made a multiple of ``b``, so the quotient is exact)."""
+    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -87,10 +88,10 @@ class WindowSpec:
             return F.lit(1).cast("bigint")
         if self.kind == "hop":
             # Windows [k*slide, k*slide + size) with t inside: k*slide in (t - size, t].
-            return (_floor_div(t, self.slide_ms) - _floor_div(t - F.lit(self.size_ms), self.slide_ms)).cast("bigint")
+            return _floor_div(t, self.slide_ms) - _floor_div(t - F.lit(self.size_ms), self.slide_ms)
         # Cumulate: one window per remaining step boundary in the enclosing window.
         offset = F.pmod(t, F.lit(self.size_ms))
-        return (F.lit(self.size_ms // self.step_ms) - _floor_div(offset, self.step_ms)).cast("bigint")
+        return F.lit(self.size_ms // self.step_ms).cast("bigint") - _floor_div(offset, self.step_ms)
 
 
 def tumble(size_ms: int) -> WindowSpec:
