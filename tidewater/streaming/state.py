@@ -86,20 +86,25 @@ def cdc_step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.D
         "host_hostname": None, "published": None,
     }
     for pdf in chunks:
-        logs = pdf[pdf["kind"] == "log"]
-        if len(logs):
-            best = logs.sort_values(["t", "src_partition", "src_offset"]).iloc[-1]
-            cand = (int(best["t"]), int(best["src_partition"]), int(best["src_offset"]))
+        is_log = (pdf["kind"] == "log").to_numpy()
+        if is_log.any():
+            rows = np.flatnonzero(is_log)
+            t = pdf["t"].to_numpy()[rows]
+            part = pdf["src_partition"].to_numpy()[rows]
+            off = pdf["src_offset"].to_numpy()[rows]
+            i = int(rows[np.lexsort((off, part, t))[-1]])
+            cand = (int(pdf["t"].iat[i]), int(pdf["src_partition"].iat[i]), int(pdf["src_offset"].iat[i]))
             if not s["has_log"] or cand > (s["log_t"], s["log_partition"], s["log_offset"]):
                 s.update(has_log=True, log_t=cand[0], log_partition=cand[1], log_offset=cand[2],
-                         message_timestamp=_none(best["message_timestamp"]), hostname=_none(best["hostname"]),
-                         app=_none(best["app"]))
-        hosts = pdf[pdf["kind"] == "host"]
-        if len(hosts):
-            best = hosts.sort_values("lsn").iloc[-1]
-            if not s["has_host"] or int(best["lsn"]) > s["host_lsn"]:
-                s.update(has_host=True, host_lsn=int(best["lsn"]), host_op=best["op"],
-                         host_ip=_none(best["host_ip"]), host_hostname=_none(best["host_hostname"]))
+                         message_timestamp=_none(pdf["message_timestamp"].iat[i]),
+                         hostname=_none(pdf["hostname"].iat[i]), app=_none(pdf["app"].iat[i]))
+        if not is_log.all():
+            rows = np.flatnonzero(~is_log)
+            i = int(rows[np.argmax(pdf["lsn"].to_numpy()[rows])])
+            lsn = int(pdf["lsn"].iat[i])
+            if not s["has_host"] or lsn > s["host_lsn"]:
+                s.update(has_host=True, host_lsn=lsn, host_op=pdf["op"].iat[i],
+                         host_ip=_none(pdf["host_ip"].iat[i]), host_hostname=_none(pdf["host_hostname"].iat[i]))
     out = []
     if s["has_log"] and s["has_host"] and s["host_op"] == "u":
         row = (s["message_timestamp"], s["hostname"], s["app"], ip, s["host_ip"], s["host_hostname"])
