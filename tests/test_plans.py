@@ -35,3 +35,24 @@ def test_running_statistics_aggregate_partially_before_the_shuffle(spark, sf0001
 def test_log_decoding_uses_no_python(spark, sf0001):
     plan = physical_plan(syslog.enriched_sql(spark, sf0001))
     assert "from_json" in plan and "Python" not in plan
+
+
+def test_copies_of_one_message_collapse_before_the_shuffle(spark, sf0001):
+    from tidewater.sources import tables
+
+    plan = physical_plan(tables.dedupe_messages(tables.read_quotes_raw(spark, sf0001)))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(src_partition" in line)
+    # A partial group limit below the exchange keeps one row per message id in each task, so even a message
+    # repeated across a third of the input reaches the shuffle at most once per task.
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])
+
+
+def test_a_hot_group_of_copies_is_reduced_to_one_row(spark):
+    from tidewater.sources import tables
+
+    rows = [(0, 7, 1.0)] * 5000 + [(0, i, float(i)) for i in range(100)]  # one message replayed 5,000 times
+    df = spark.createDataFrame(rows, "src_partition int, src_offset long, v double").repartition(8)
+    once = tables.dedupe_messages(df)
+    assert once.count() == 100
+    assert once.where("src_offset = 7").count() == 1
