@@ -187,3 +187,13 @@ def test_fused_statistics_streams_survive_a_mid_way_stop(spark, sf0001, scratch_
     table = upserts.read_upsert_table(spark, per_window, ["recordId", "window_start", "window_end"],
                                       quote_plans.schemas.STATISTICS_MEASURES)
     assert_same_rows(spark_rows(table), spark_rows(quote_plans.quote_window_stats_hop(spark, sf0001)))
+
+
+def test_streams_over_an_empty_topic_give_empty_tables(spark, sf0001, scratch_dir):
+    topic = os.path.join(scratch_dir, "empty_topic")
+    os.makedirs(topic)
+    out = os.path.join(scratch_dir, "out")
+    stats = quote_streams.run_statistics_from_topic(spark, topic, sf0001, out)
+    assert upserts.read_upsert_table(spark, stats, ["recordId"], quote_plans.schemas.STATISTICS_MEASURES).count() == 0
+    cdc = log_streams.run_cdc_enrichment(spark, topic, out)
+    assert topics.read_json_upsert_table(spark, cdc, log_plans.schemas.ENRICHED_LOG_SQL).count() == 0

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import json_codec
+from tidewater.session import is_directory
 from tidewater.sinks import upserts
 
 
@@ -45,6 +46,13 @@ def publish_json_upserts(df: DataFrame, topic: str, key_columns: list[str], valu
     upserts.publish_batch(envelopes, topic, batch_id)
 
 
+def ensure_json_topic(spark: SparkSession, topic: str) -> None:
+    """Create an empty JSON-keyed topic folder when a job published nothing."""
+    if not is_directory(spark, topic):
+        empty = spark.createDataFrame([], "key string, value string")
+        upserts.publish_batch(empty, topic, -1)
+
+
 def read_json_upsert_table(spark: SparkSession, topic: str, value_columns: list[str]) -> DataFrame:
     """The current table of a JSON upsert topic: latest message per key, tombstones deleting keys, with the
     value's fields as text columns."""

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidewater.session import is_directory
 
 # Partitions of a keyed topic; a key always maps to the same partition.
 DEFAULT_TOPIC_PARTITIONS = 8
@@ -43,6 +46,15 @@ def publish_upserts(df: DataFrame, topic: str, key_columns: list[str], batch_id:
     publish_batch(to_envelope(df, key_columns, value_columns, tombstone), topic, batch_id)
 
 
+def ensure_topic(spark: SparkSession, topic: str, rows: T.StructType, key_columns: list[str],
+                 value_columns: list[str] | None = None, tombstone: str | None = None) -> None:
+    """Create an empty topic folder (no messages) when a job published nothing, so that reading it back
+    gives an empty table rather than a missing path."""
+    if not is_directory(spark, topic):
+        empty = spark.createDataFrame([], rows)
+        publish_upserts(empty, topic, key_columns, -1, value_columns, tombstone)
+
+
 def read_messages(spark: SparkSession, topic: str) -> DataFrame:
     """All messages of a topic folder: partition, offset, key, value."""
     return spark.read.parquet(topic).select("partition", "offset", "key", "value")

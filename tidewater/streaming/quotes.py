@@ -119,6 +119,7 @@ def _publish_statistics(stats: DataFrame, out: str, restarts: int) -> str:
 
     start = runner.for_each_batch(stats, publish, f"{out}/_checkpoints/statistics", output_mode="update")
     runner.run_with_restart(start, restarts)
+    upserts.ensure_topic(stats.sparkSession, topic, stats.schema, ["recordId"], schemas.STATISTICS_MEASURES)
     return topic
 
 
@@ -167,6 +168,8 @@ def _publish_window_statistics(stats: DataFrame, out: str, restarts: int) -> str
 
     start = runner.for_each_batch(stats, publish, f"{out}/_checkpoints/window_stats", output_mode="update")
     runner.run_with_restart(start, restarts)
+    upserts.ensure_topic(stats.sparkSession, topic, stats.schema, ["recordId", "window_start", "window_end"],
+                         schemas.STATISTICS_MEASURES)
     return topic
 
 

@@ -13,18 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.session import shared_dir
+from tidewater.session import is_directory, shared_dir
 
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a directory, asked of the file system that holds it (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
-
-
 def file_topic(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
     """A landed topic read as a stream, at most ``max_files_per_trigger`` files per micro-batch.
 

@@ -155,6 +155,7 @@ def run_cdc_enrichment(spark: SparkSession, tables_dir: str, out: str, restarts:
         topics.publish_json_upserts(batch_df, topic, ["ip_address_k"], schemas.ENRICHED_LOG_SQL, "deleted", batch_id)
 
     runner.run_with_restart(runner.for_each_batch(updates, publish, f"{out}/_checkpoints/cdc", "update"), restarts)
+    topics.ensure_json_topic(spark, topic)
     return topic
 
 
