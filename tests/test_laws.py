@@ -83,7 +83,7 @@ def test_every_de_duplication_strategy_keeps_one_row_per_message(spark, odd, spl
 
 
 def test_user_code_runs_once_per_decoded_message(spark, sf0001):
-    from tidewater.operators import records
+    from tidewater.plans import records
 
     lines = records.describe_messages(spark, sf0001)
     per_source = {r["source"]: r["n"] for r in lines.groupBy("source").agg(F.count("*").alias("n")).collect()}

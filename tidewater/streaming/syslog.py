@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater import schemas
-from tidewater.operators import enrich, records
+from tidewater.operators import enrich
+from tidewater.plans import records
 from tidewater.plans import iptable
 from tidewater.plans import syslog as batch
 from tidewater.session import run_dir
@@ -191,5 +192,5 @@ def syslog_enrich_stateful_stream(spark: SparkSession, tables_dir: str, out: str
 
 def syslog_for_each_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run user code once for every decoded log and quote message on the executors; see
-    ``tidewater.operators.records``."""
+    ``tidewater.plans.records``."""
     return records.describe_messages(spark, tables_dir)
