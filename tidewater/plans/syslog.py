@@ -152,6 +152,7 @@ def syslog_encode_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- change-aware enrichment -------------------------------------------------------------------------
 def current_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current IP table, built from the snapshot and change log."""
     return iptable.current_table(iptable.ip_changes_normalize(spark, tables_dir))
 
 
