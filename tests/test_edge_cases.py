@@ -171,6 +171,10 @@ def test_change_aware_join_revises_and_deletes(spark):
     assert [(r["hostname"], r["hostname_m"]) for r in enrich.join_current(latest, updated, keep=()).collect()] == [("L3", "B")]
     deleted = iptable.current_table(_hosts(spark, [(1, 2, "u", "A"), (2, 4, "u", "B"), (3, 6, "d", None)]))
     assert deleted.count() == 0
+    # A host row inserted after the delete pairs with the latest log, though no new log arrived.
+    reinserted = iptable.current_table(
+        _hosts(spark, [(1, 2, "u", "A"), (2, 4, "u", "B"), (3, 6, "d", None), (4, 7, "u", "C")]))
+    assert [(r["hostname"], r["hostname_m"]) for r in enrich.join_current(latest, reinserted, keep=()).collect()] == [("L3", "C")]
     # A late, lower-lsn change never overrides a higher one.
     stale = iptable.current_table(_hosts(spark, [(5, 2, "u", "new"), (4, 9, "u", "stale")]))
     assert [r["hostname"] for r in stale.collect()] == ["new"]

@@ -197,3 +197,56 @@ def test_streams_over_an_empty_topic_give_empty_tables(spark, sf0001, scratch_di
     assert upserts.read_upsert_table(spark, stats, ["recordId"], quote_plans.schemas.STATISTICS_MEASURES).count() == 0
     cdc = log_streams.run_cdc_enrichment(spark, topic, out)
     assert topics.read_json_upsert_table(spark, cdc, log_plans.schemas.ENRICHED_LOG_SQL).count() == 0
+
+
+def test_change_aware_stream_revises_deletes_and_reinserts(spark, scratch_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from tidewater import schemas
+
+    def at(seconds):
+        return dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=seconds)
+
+    topic = os.path.join(scratch_dir, "topic")
+    os.makedirs(topic)
+    # Made-up log messages and host changes for one address, in the order L1, A, L2, B, L3.
+    logs = pa.table({
+        "src_partition": pa.array([0, 0, 0], pa.int32()),
+        "src_offset": pa.array([1, 2, 3], pa.int64()),
+        "msg_ts": pa.array([at(1), at(3), at(5)], pa.timestamp("us", tz="UTC")),
+        "msg_key": pa.array([None, None, None], pa.string()),
+        "payload": pa.array([f'{{"hostname": "L{i}", "app": "a", "ip_address": "10.0.0.1"}}' for i in (1, 2, 3)]),
+    })
+    pq.write_table(logs, os.path.join(topic, "syslog_raw-0.parquet"))
+    row = pa.struct([(c, pa.string()) for c in schemas.IP_FIELDS])
+
+    def host(name):
+        return {"ip_address": "10.0.0.1", "hostname": name, "spi": None, "network": None, "region": None}
+
+    def changes(name, rows):
+        pq.write_table(pa.table({
+            "lsn": pa.array([r[0] for r in rows], pa.int64()),
+            "op": pa.array([r[1] for r in rows]),
+            "change_ts": pa.array([at(r[2]) for r in rows], pa.timestamp("us", tz="UTC")),
+            "before": pa.array([r[3] for r in rows], row),
+            "after": pa.array([r[4] for r in rows], row),
+        }), os.path.join(topic, name))
+
+    out = os.path.join(scratch_dir, "out")
+
+    def final():
+        t = log_streams.run_cdc_enrichment(spark, topic, out, restarts=0)
+        return [(r["hostname"], r["hostname_m"]) for r in
+                topics.read_json_upsert_table(spark, t, schemas.ENRICHED_LOG_SQL).collect()]
+
+    changes("ip_changes-0.parquet", [(1, "c", 2, None, host("A")), (2, "u", 4, host("A"), host("B"))])
+    assert final() == [("L3", "B")]
+    changes("ip_changes-1.parquet", [(3, "d", 6, host("B"), None)])
+    assert final() == []
+    changes("ip_changes-2.parquet", [(4, "c", 7, None, host("C"))])
+    assert final() == [("L3", "C")]
+    # A stale redelivery of the delete changes nothing.
+    changes("ip_changes-3.parquet", [(3, "d", 6, host("B"), None)])
+    assert final() == [("L3", "C")]
