@@ -185,3 +185,23 @@ def last_seen_step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterato
             )
     if current is not None:
         state.update(current)
+
+
+# ---- keyed pass-through ------------------------------------------------------------------------------
+def keep_latest_step(fields: list[str]):
+    """A state function that passes every row of a key on unchanged and stores the key's last row seen.
+
+    This is keyed state used as a lookup table being filled: nothing is removed or merged, so downstream
+    operators see exactly the rows that arrived, while the state holds the latest row per key.
+    """
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        last = None
+        for pdf in chunks:
+            if len(pdf):
+                last = pdf.iloc[-1]
+            yield pdf[fields]
+        if last is not None:
+            state.update(tuple(_none(last[c]) for c in fields))
+
+    return step

@@ -68,15 +68,25 @@ def syslog_enrich_typed_stream(spark: SparkSession, tables_dir: str, out: str |
     return _run_snapshot_enrichment(spark, tables_dir, out or run_dir(spark, "syslog_enrich_typed_stream"), strict=True)
 
 
+def keyed_host_rows(hosts: DataFrame) -> DataFrame:
+    """Host rows stored in keyed state by address as they stream in; every row passes on unchanged (rows
+    without an address can never match a log and are not stored)."""
+    return hosts.where(F.col("ip_address").isNotNull()).groupBy("ip_address").applyInPandasWithState(
+        state.keep_latest_step(schemas.IP_FIELDS), schemas.IP_ROW, schemas.IP_ROW, "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
 def syslog_enrich_preloaded_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Logs joined to host rows that arrive as a finite stream of their own, so a log may come before its
-    host row and still match it later. A stream-stream inner join keeps both sides in state; the host
-    stream is finite and logs are kept for host rows still to come."""
+    host row and still match it later. Host rows first pass through keyed state by address (stored, never
+    removed), then a stream-stream inner join keeps both sides in state; the host stream is finite and logs
+    are kept for host rows still to come."""
     out = out or run_dir(spark, "syslog_enrich_preloaded_stream")
     logs = batch.decoded(batch.classify(log_messages(spark, tables_dir))).select(
         "src_partition", "src_offset", "message_timestamp", "hostname", "app", "ip_address"
     )
-    hosts = runner.file_topic(spark, tables_dir, "ip_hosts", schemas.IP_ROW, 1)
+    hosts = keyed_host_rows(runner.file_topic(spark, tables_dir, "ip_hosts", schemas.IP_ROW, 1))
     joined = logs.join(enrich.host_side(hosts), F.col("ip_address") == F.col("_h_ip"), "inner")
     enriched = enrich.project_enriched(joined, enrich.SQL_NAMES)
     start = runner.for_each_batch(enriched, _publish_rows_and_json(out, schemas.ENRICHED_LOG_SQL),
