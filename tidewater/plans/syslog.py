@@ -73,8 +73,12 @@ def syslog_ingest(spark: SparkSession, tables_dir: str, out: str | None = None)
 
 
 def syslog_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """The dead-letter table: log messages whose payload is not one JSON object, with the reason."""
-    df = quarantined(classify(messages(spark, tables_dir)))
+    """The dead-letter table: log messages whose payload is not one JSON object, with the reason.
+
+    Copies of a message classify alike, so payloads are classified before the de-duplication and only the
+    failing messages are shuffled.
+    """
+    df = tables.dedupe_messages(quarantined(classify(tables.read_syslog_raw(spark, tables_dir))))
     return write_table(df, output_path(df, "syslog_dead_letter", out))
 
 
