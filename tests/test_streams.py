@@ -250,3 +250,15 @@ def test_change_aware_stream_revises_deletes_and_reinserts(spark, scratch_dir):
     # A stale redelivery of the delete changes nothing.
     changes("ip_changes-3.parquet", [(3, "d", 6, host("B"), None)])
     assert final() == [("L3", "C")]
+
+
+def test_typed_stream_resumes_without_loss_or_repeats(spark, sf001, scratch_dir):
+    topic, logs = _stage(sf001, scratch_dir, "syslog_raw", 2)
+    shutil.copy(os.path.join(sf001, "ip_hosts.parquet"), topic)
+    out = os.path.join(scratch_dir, "typed")
+    shutil.copy(logs[0], topic)
+    log_streams.syslog_enrich_typed_stream(spark, topic, out)
+    shutil.copy(logs[1], topic)
+    shutil.copy(logs[0], os.path.join(topic, "syslog_raw-redelivered.parquet"))
+    typed = log_streams.syslog_enrich_typed_stream(spark, topic, out)
+    assert_same_rows(spark_rows(typed), spark_rows(log_plans.syslog_enrich_typed(spark, sf001)))
