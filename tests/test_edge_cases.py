@@ -288,7 +288,8 @@ def test_symbols_load_quarantines_long_rows_and_checks_keys(spark, scratch_dir):
         load_symbols(dup, out=f"{scratch_dir}/d")
 
 
-def test_last_seen_across_many_buckets_matches_a_brute_force(spark):
+@pytest.mark.parametrize("max_group_rows", [1_000_000, 2])
+def test_last_seen_across_many_buckets_matches_a_brute_force(spark, max_group_rows):
     import random
 
     rng = random.Random(7)
@@ -296,7 +297,8 @@ def test_last_seen_across_many_buckets_matches_a_brute_force(spark):
     log_times = [rng.uniform(-10, 700) for _ in range(300)]
     logs = _logs(spark, log_times)
     got = {r["src_offset"]: r["hostname0"] for r in
-           enrich.join_last_seen(logs, _hosts(spark, host_rows), bucket_seconds=7).select("src_offset", "hostname0").collect()}
+           enrich.join_last_seen(logs, _hosts(spark, host_rows), bucket_seconds=7, max_group_rows=max_group_rows)
+           .select("src_offset", "hostname0").collect()}
     hosts = sorted(((_at(t), lsn, name) for lsn, t, _, name in host_rows))
     want = {}
     for i, t in enumerate(log_times, start=1):

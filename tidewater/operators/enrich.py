@@ -88,13 +88,16 @@ def _micros(column: str):
     return F.unix_micros(F.col(column))
 
 
-def validity_intervals(host_rows: DataFrame, bucket_us: int) -> DataFrame:
+def validity_intervals(host_rows: DataFrame, bucket_us: int, max_group_rows: int = 1_000_000,
+                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each host row with the time it stops being current: the time of the next host row of its address
     (ordered by change time, then lsn), or null for the last one.
 
-    The successor is found inside (address, time bucket) groups, and a row that ends its bucket takes the
-    first row of the address's next non-empty bucket, found over one summary row per (address, bucket). No
-    step groups all rows of an address, so an address that changes very often is still spread over tasks.
+    Rows are grouped by address and time bucket; a bucket holding more than ``max_group_rows`` rows is cut
+    into that many equal time slices more (its row count comes from a partial aggregate). The successor is
+    found inside each group, and a row that ends its group takes the first row of the address's next
+    non-empty group, found over one summary row per group. No step gathers all rows of an address, or of one
+    busy bucket, in one task.
     """
     rows = host_rows.where(F.col("ip_address").isNotNull()).select(
         F.col("ip_address").alias("_h_ip"),
@@ -102,20 +105,29 @@ def validity_intervals(host_rows: DataFrame, bucket_us: int) -> DataFrame:
         _micros("change_ts").alias("_from"),
         F.col("lsn").alias("_lsn"),
     ).withColumn("_fb", F.floor(F.col("_from") / F.lit(bucket_us)).cast("bigint"))
-    in_bucket = Window.partitionBy("_h_ip", "_fb").orderBy("_from", "_lsn")
-    rows = rows.withColumn("_next", F.lead("_from").over(in_bucket))
-    firsts = rows.groupBy("_h_ip", "_fb").agg(F.min("_from").alias("_first"))
-    by_bucket = Window.partitionBy("_h_ip").orderBy("_fb")
-    following = firsts.select("_h_ip", "_fb", F.lead("_first").over(by_bucket).alias("_next_bucket_first"))
-    linked = rows.join(following, ["_h_ip", "_fb"], "left")
+    sizes = rows.groupBy("_h_ip", "_fb").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_h_ip", "_fb", F.ceil(F.col("_n") / F.lit(max_group_rows)).cast("bigint").alias("_k")
+    )
+    rows = rows.join(sized_broadcast(sizes, max_broadcast_rows), ["_h_ip", "_fb"], "inner").withColumn(
+        "_sb",
+        F.floor((F.col("_from") - F.col("_fb") * F.lit(bucket_us)) * F.col("_k") / F.lit(bucket_us)).cast("bigint"),
+    )
+    in_group = Window.partitionBy("_h_ip", "_fb", "_sb").orderBy("_from", "_lsn")
+    rows = rows.withColumn("_next", F.lead("_from").over(in_group))
+    firsts = rows.groupBy("_h_ip", "_fb", "_sb").agg(F.min("_from").alias("_first"))
+    by_group = Window.partitionBy("_h_ip").orderBy("_fb", "_sb")
+    following = firsts.select(
+        "_h_ip", "_fb", "_sb", F.lead("_first").over(by_group).alias("_next_group_first")
+    )
+    linked = rows.join(following, ["_h_ip", "_fb", "_sb"], "left")
     return linked.select(
-        "_h_ip", "_h_hostname", "_from", F.coalesce("_next", "_next_bucket_first").alias("_to")
+        "_h_ip", "_h_hostname", "_from", F.coalesce("_next", "_next_group_first").alias("_to")
     )
 
 
 def join_last_seen(logs: DataFrame, host_rows: DataFrame, bucket_seconds: int = 60,
                    names: tuple[str, str, str] = TYPED_NAMES,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, max_group_rows: int = 1_000_000) -> DataFrame:
     """As-of join in arrival order: each log takes the last host row of its address seen before it.
 
     Logs are ordered by ``msg_ts``, host rows by ``change_ts`` then ``lsn``; on equal times host rows come
@@ -132,7 +144,7 @@ def join_last_seen(logs: DataFrame, host_rows: DataFrame, bucket_seconds: int =
     Both joins read the same log plan, so its shuffle is computed once and reused.
     """
     bucket_us = bucket_seconds * 1_000_000
-    intervals = validity_intervals(host_rows, bucket_us)
+    intervals = validity_intervals(host_rows, bucket_us, max_group_rows, max_broadcast_rows)
     closed = (
         intervals.where(F.col("_to").isNotNull() & (F.col("_to") > F.col("_from")))
         .withColumn(
