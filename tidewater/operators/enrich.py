@@ -88,8 +88,7 @@ def _micros(column: str):
     return F.unix_micros(F.col(column))
 
 
-def validity_intervals(host_rows: DataFrame, bucket_us: int, max_group_rows: int = 1_000_000,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def validity_intervals(host_rows: DataFrame, bucket_us: int, max_group_rows: int = 1_000_000) -> DataFrame:
     """Each host row with the time it stops being current: the time of the next host row of its address
     (ordered by change time, then lsn), or null for the last one.
 
@@ -108,7 +107,9 @@ def validity_intervals(host_rows: DataFrame, bucket_us: int, max_group_rows: int
     sizes = rows.groupBy("_h_ip", "_fb").agg(F.count(F.lit(1)).alias("_n")).select(
         "_h_ip", "_fb", F.ceil(F.col("_n") / F.lit(max_group_rows)).cast("bigint").alias("_k")
     )
-    rows = rows.join(sized_broadcast(sizes, max_broadcast_rows), ["_h_ip", "_fb"], "inner").withColumn(
+    # One size row per group: adaptive execution broadcasts it once its shuffle shows it small, else the
+    # join shuffles and splits a busy group's partition on the rows side.
+    rows = rows.join(sizes, ["_h_ip", "_fb"], "inner").withColumn(
         "_sb",
         F.floor((F.col("_from") - F.col("_fb") * F.lit(bucket_us)) * F.col("_k") / F.lit(bucket_us)).cast("bigint"),
     )
@@ -144,7 +145,7 @@ def join_last_seen(logs: DataFrame, host_rows: DataFrame, bucket_seconds: int =
     Both joins read the same log plan, so its shuffle is computed once and reused.
     """
     bucket_us = bucket_seconds * 1_000_000
-    intervals = validity_intervals(host_rows, bucket_us, max_group_rows, max_broadcast_rows)
+    intervals = validity_intervals(host_rows, bucket_us, max_group_rows)
     closed = (
         intervals.where(F.col("_to").isNotNull() & (F.col("_to") > F.col("_from")))
         .withColumn(
