@@ -63,22 +63,24 @@ def decoded_logs(spark: SparkSession, tables_dir: str, strict: bool = False,
     return logs.select(*columns) if columns else logs
 
 
+def failing_messages(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """The messages whose payload is rejected, once each, with the reason. Copies of a message classify
+    alike, so payloads are classified before the de-duplication and only failing messages are shuffled."""
+    return tables.dedupe_messages(quarantined(classify(tables.read_syslog_raw(spark, tables_dir), strict)))
+
+
 def syslog_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Decode the JSON log topic into the declared log columns; store the decoded table and a quarantine
     of undecodable payloads with their reason."""
     classified = classify(messages(spark, tables_dir))
     base = output_path(classified, "syslog_ingest", out)
-    write_table(quarantined(classified), f"{base}/quarantine")
+    write_table(failing_messages(spark, tables_dir), f"{base}/quarantine")
     return write_table(decoded(classified), f"{base}/decoded")
 
 
 def syslog_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """The dead-letter table: log messages whose payload is not one JSON object, with the reason.
-
-    Copies of a message classify alike, so payloads are classified before the de-duplication and only the
-    failing messages are shuffled.
-    """
-    df = tables.dedupe_messages(quarantined(classify(tables.read_syslog_raw(spark, tables_dir))))
+    """The dead-letter table: log messages whose payload is not one JSON object, with the reason."""
+    df = failing_messages(spark, tables_dir)
     return write_table(df, output_path(df, "syslog_dead_letter", out))
 
 
@@ -87,7 +89,7 @@ def syslog_ingest_typed(spark: SparkSession, tables_dir: str, out: str | None =
     instead of failing the job."""
     classified = classify(messages(spark, tables_dir), strict=True)
     base = output_path(classified, "syslog_ingest_typed", out)
-    write_table(quarantined(classified), f"{base}/quarantine")
+    write_table(failing_messages(spark, tables_dir, strict=True), f"{base}/quarantine")
     return write_table(decoded(classified), f"{base}/decoded")
 
 
@@ -220,5 +222,5 @@ def topic_relay(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     as JSON, dropping keys; rejected messages go to a quarantine table."""
     classified = classify(messages(spark, tables_dir), strict=True)
     base = output_path(classified, "topic_relay", out)
-    write_table(quarantined(classified), f"{base}/quarantine")
+    write_table(failing_messages(spark, tables_dir, strict=True), f"{base}/quarantine")
     return write_table(relay_messages(classified), f"{base}/sink")
