@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from tokenizers import pre_tokenizers
 
 from tidewater.llm.pieces import PieceIds
@@ -315,9 +316,7 @@ def _digest_row(codec: ByteBpe, ids: np.ndarray) -> tuple:
 def _encoded(documents: DataFrame, tokenizer_path: str | None, results: str, row) -> DataFrame:
     names = [r.split()[0] for r in results.split(", ")]
     carried = [c for c in documents.columns if c not in (*names, "text")]
-    schema = documents.select(*carried).schema
-    for r in results.split(", "):
-        schema = schema.add(*r.split())
+    schema = T.StructType(documents.select(*carried).schema.fields + T.StructType.fromDDL(results).fields)
     # One vocabulary file: a few megabytes, whatever the corpus.
     definition = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path, "byte_bpe_50k.json"))
     kinds = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
