@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from tokenizers import pre_tokenizers
 
-from tidewater.llm.pieces import PieceIds
+from tidewater.llm.pieces import PieceIds, end_to_end
 from tidewater.llm.texts import Texts, slices, take_rows
 from tidewater.session import table_path
 
@@ -233,8 +233,8 @@ class ByteBpe:
         text = piece.decode()
         return [text[a:b].encode() for _, (a, b) in self.library_words.pre_tokenize_str(text)]
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        """The ids of each piece of text; special tokens spelled out in it count as such."""
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces of text end to end, and each one's number; special tokens spelled out in it count as such."""
         words: dict[bytes, int] = {}
         spelled: list[list[int]] = []
         special = self.split_special and self.split_special.search(b" ".join(pieces))
@@ -263,8 +263,8 @@ class ByteBpe:
         for k in failing:
             if len(by_place[k]) > LONG_WORD:
                 guesses[k] = self.merge(by_place[k])
-        return [guesses[row[0]] if len(row) == 1 and row[0] >= 0 else
-                [i for w in row for i in (guesses[w] if w >= 0 else (-1 - w,))] for row in spelled]
+        return end_to_end([guesses[row[0]] if len(row) == 1 and row[0] >= 0 else
+                           [i for w in row for i in (guesses[w] if w >= 0 else (-1 - w,))] for row in spelled])
 
     def cuts(self, texts: Texts) -> np.ndarray:
         """Byte positions at which the texts fall into pieces that are encoded apart: after each word.

@@ -7,6 +7,7 @@ Natural text repeats its words so often that most pieces are found here by their
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -16,10 +17,16 @@ from tidewater.llm.texts import Texts, take_rows
 MAX_KNOWN = 1_000_000
 
 
+def end_to_end(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows in one array, and how many each row has."""
+    count = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows))
+    return np.fromiter(chain.from_iterable(rows), dtype=np.uint32, count=int(count.sum())), count
+
+
 class PieceIds:
-    """``encode`` gets a list of distinct pieces and returns a list of ids for each."""
+    """``encode`` gets a list of distinct pieces and returns their ids end to end, and how many each piece has."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]) -> None:
         self.encode = encode
         self.forget()
 
@@ -30,14 +37,12 @@ class PieceIds:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
-        found = self.encode(pieces)
-        count = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ids = np.fromiter((i for row in found for i in row), dtype=np.uint32, count=int(count.sum()))
+        ids, count = self.encode(pieces)
         all_hashes = np.concatenate((self.hashes, hashes))
         order = np.argsort(all_hashes, kind="stable")
         self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(count) - count))[order]
         self.count = np.concatenate((self.count, count))[order]
-        self.hashes, self.ids = all_hashes[order], np.concatenate((self.ids, ids))
+        self.hashes, self.ids = all_hashes[order], np.concatenate((self.ids, ids.astype(np.uint32)))
 
     def look_up(self, texts: Texts, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces between successive byte positions ``cuts``, end to end, and each piece's count."""

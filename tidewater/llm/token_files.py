@@ -15,16 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from tidewater.llm.pieces import PieceIds
-from tidewater.llm.texts import slices
+from tidewater.llm.bpe import byte_letters
+from tidewater.llm.pieces import PieceIds, end_to_end
+from tidewater.llm.texts import slices, take_rows
 from tidewater.session import run_dir, table_path
 
 END_ID = 1
+# The parts of a word that are encoded apart, and line breaks.
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+|\n")
 # One row a block. ``part`` and ``block`` give the order; ``start`` counts the ids before it in its part.
 BLOCK_SCHEMA = (
     "part int, block int, start long, n_tokens long, width int, doc_ids array<long>, ends array<long>, packed binary"
@@ -48,6 +52,55 @@ def unpack(packed: bytes, width: int, first: int, last: int) -> np.ndarray:
     return np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel()
 
 
+class WordEncoder:
+    """Encodes words by a lower-casing tokenizer that drops white space and marks the ends of words with ``</w>``.
+
+    Most words differ only in case or punctuation. So they are split here first, and the library merges each part
+    once, by the same vocabulary without its own splitting. Words with letters from U+0300 on, which may combine or
+    have other lower-case forms in a word, go through the whole tokenizer one by one.
+    """
+
+    def __init__(self, definition: str) -> None:
+        self.definition, self.whole = definition, None
+        self.merging = Tokenizer.from_str(definition)
+        self.merging.normalizer = normalizers.Sequence([])
+        self.merging.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.special = [t.content for t in self.merging.get_added_tokens_decoder().values()]
+        vocabulary = self.merging.get_vocab()
+        self.ends_word = np.zeros(1 + max(vocabulary.values()), dtype=bool)
+        self.ends_word[[k for t, k in vocabulary.items() if t.endswith("</w>")]] = True
+        self.letters = {b: letter for letter, b in byte_letters().items()}
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        text = b"\n".join(words).decode()
+        if any(s in text for s in self.special) or max(text, default="") >= "\u0300":
+            self.whole = self.whole or Tokenizer.from_str(self.definition)
+            simple = [max(w, default=0) < 0xCC and b"<|" not in w for w in words]
+            rows: list[list[int]] = [[]] * len(words)
+            ids, count = self._encode_simple("\n".join(w.decode() for w, s in zip(words, simple) if s), sum(simple))
+            ends = np.cumsum(count).tolist()
+            found = iter([ids[a:b] for a, b in zip([0, *ends], ends)])
+            others = iter(self.whole.encode_batch_fast([w.decode() for w, s in zip(words, simple) if not s], add_special_tokens=False))
+            rows = [next(found) if s else next(others).ids for s in simple]
+            return end_to_end(rows)
+        return self._encode_simple(text, len(words))
+
+    def _encode_simple(self, text: str, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``n`` words, one on each line."""
+        parts = _PARTS.findall(text.lower())
+        place: dict[str, int] = {"\n": 0}
+        which = np.fromiter((place.setdefault(p, len(place)) for p in parts), dtype=np.int64, count=len(parts))
+        spelled = " ".join(list(place)[1:]).encode().decode("latin-1").translate(self.letters).replace(self.letters[32], " ")
+        ids = np.array(self.merging.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, dtype=np.int64)
+        ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)
+        first, count = np.append(0, ends[:-1]), np.append(0, np.diff(ends))
+        if len(count) != len(place):
+            raise ValueError("the vocabulary does not mark the ends of words")
+        line = np.cumsum(which == 0)
+        per_word = np.bincount(line, count[which], minlength=n).astype(np.int64)
+        return take_rows(ids, first[which], count[which]), per_word[:n]
+
+
 def write_token_file(documents: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = END_ID) -> None:
     """Encode ``text`` with a file of the tokenizers library, end each document with ``end_id`` and store all ids.
 
@@ -62,13 +115,7 @@ def write_token_file(documents: DataFrame, path: str, tokenizer_path: str | None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-
-        def encode(words: list[bytes]) -> list[list[int]]:
-            found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            return [f.ids for f in found]
-
-        known, part, block, start = PieceIds(encode), TaskContext.get().partitionId(), 0, 0
+        known, part, block, start = PieceIds(WordEncoder(shared.value).encode), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for texts in slices(batch.column("text")):
                 # Each piece is a word with the white space before it, which yields no id.

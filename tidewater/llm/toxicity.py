@@ -119,8 +119,8 @@ class TermTable:
         self.next = np.array([rows[k] for k in range(len(numbers))], dtype=np.int32)
         self.code = np.array([code(places) for places in numbers], dtype=np.int64)
 
-    def find(self, words: list[bytes]) -> list[list[int]]:
-        """For each word a list with the code of the term it is or nearly is, or an empty one."""
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of the words that are or nearly are a term, and for each word whether it has one (1 or 0)."""
         plain = [plain_word(w) for w in words]
         letters = np.frombuffer("".join(plain).encode("utf-32-le"), dtype=np.uint32)
         distinct, which = np.unique(letters, return_inverse=True)
@@ -131,7 +131,8 @@ class TermTable:
         while len(live := live[(at[live] < end[live]) & (state[live] > 0)]):
             state[live] = self.next[state[live], classes[at[live]]]
             at[live] += 1
-        return [[c] if c >= 0 else [] for c in self.code[state].tolist()]
+        codes = self.code[state]
+        return codes[codes >= 0], (codes >= 0).astype(np.int64)
 
 
 def hits(texts: Texts, known: PieceIds) -> tuple[np.ndarray, np.ndarray]:
