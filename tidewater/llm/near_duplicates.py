@@ -37,6 +37,8 @@ REGION = 64
 CENTRES = 3
 # Rows held at once while reading one order.
 HELD_ROWS = 20_000
+# Ids of documents sent to all tasks at most, about 32 MB; more are joined by a shuffle.
+MAX_SENT_IDS = 2_000_000
 
 _factors = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, (2, HASHES), dtype=np.uint64)
 _FACTORS, _OFFSETS = _factors[0] | np.uint64(1), _factors[1]
@@ -231,7 +233,11 @@ def similar_pairs(documents: DataFrame, signed: DataFrame) -> DataFrame:
     path = f"{run_dir(documents.sparkSession, 'near-duplicates')}/candidates"
     found.write.parquet(path)
     found = documents.sparkSession.read.parquet(path)
-    wanted = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(f"{path}-ids")
+    wanted = documents.sparkSession.read.parquet(f"{path}-ids")
+    # Few documents have a neighbour. As long as their ids fit, sending them to the texts saves moving all texts.
+    if wanted.count() <= MAX_SENT_IDS:
+        wanted = F.broadcast(wanted)
     sets = documents.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
         _set_rows, "doc_id long, shingles array<long>"
     )
