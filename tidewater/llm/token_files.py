@@ -72,6 +72,7 @@ class WordEncoder:
         self.letters = {b: letter for letter, b in byte_letters().items()}
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        words = [w.strip() for w in words]
         text = b"\n".join(words).decode()
         if any(s in text for s in self.special) or max(text, default="") >= "\u0300":
             self.whole = self.whole or Tokenizer.from_str(self.definition)
