@@ -108,6 +108,9 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in np.array_split(at, len(at) // 256 + 1):
             near = some[:, None] + np.concatenate((np.arange(-WINDOW, 0), np.arange(1, WINDOW + 1)))
             query, near = np.broadcast_to(some[:, None], near.shape)[inside := (near >= 0) & (near < len(ids))], near[inside]
+            # Where one curve ends and the next begins, a vector may stand near itself.
+            other = ids[query] != ids[near]
+            query, near = query[other], near[other]
             yield pa.RecordBatch.from_pydict(_found(ids[query], ids[near], cosines(vectors[query], vectors[near])))
 
 

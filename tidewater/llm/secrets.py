@@ -211,14 +211,14 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batch.column("text")):
             if len(texts.start) < size:
                 continue
-            tags, centres = np.zeros(len(texts.start), dtype=np.int64), []
+            secret = np.zeros(len(texts.start), dtype=bool)
             for k in texts_with_patterns(texts):
-                for start, _, end in pattern_spans(texts.text(k)):
-                    first = np.searchsorted(texts.end, texts.bounds[k] + start, side="right")
-                    last = np.searchsorted(texts.start, texts.bounds[k] + end)
-                    tags[first:last] = np.maximum(tags[first:last], INSIDE)
-                    centres.append(first)
-            tags[(tags == INSIDE) & (np.append(0, tags[:-1]) == OUTSIDE)] = BEGIN
+                # The last word of a span has the value; a keyword before it is context.
+                ends = texts.bounds[k] + np.array([end for _, _, end in pattern_spans(texts.text(k))], dtype=np.int64)
+                secret[np.searchsorted(texts.start, ends) - 1] = True
+            # A key that goes on in the next word or line is one secret.
+            tags = np.where(secret, np.where(np.append(False, secret[:-1]), INSIDE, BEGIN), OUTSIDE)
+            centres = np.flatnonzero(secret).tolist()
             centres += (texts.first_word[:-1] + texts.n_words * 7 // 11)[texts.n_words % 4 == 0].tolist()
             first = np.clip(np.unique(centres) - CONTEXT_WORDS, 0, len(tags) - size)
             words = first[:, None] + np.arange(size)
@@ -232,13 +232,14 @@ def learn_tagger(documents: DataFrame) -> Tagger:
     """Learn from up to 4,000 documents, chosen by a hash of their ids. Without examples nothing is tagged."""
     chosen = documents.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id").select("text")
-    rows = sample.mapInArrow(_examples, "features array<long>, tags array<long>").limit(4 * SAMPLE_DOCUMENTS).toArrow()
+    rows = sample.mapInArrow(_examples, "features array<long>, tags array<long>")
+    rows = rows.orderBy(F.xxhash64("features", "tags")).limit(4 * SAMPLE_DOCUMENTS).toArrow()
     size = 2 * CONTEXT_WORDS + 1
     sequences = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, size, 4)
     tags = rows["tags"].combine_chunks().flatten().to_numpy().reshape(-1, size)
     # Copies of a text would make chance look like a rule, so equal windows count once. Sorted, the windows give the
     # same weights in whatever order they come.
-    windows = np.unique(np.column_stack((sequences.reshape(len(tags), -1), tags)), axis=0)
+    windows = np.unique(np.column_stack((sequences.reshape(len(tags), 4 * size), tags)), axis=0)
     return fit_tagger(windows[:, : 4 * size].reshape(-1, size, 4), windows[:, 4 * size :])
 
 
