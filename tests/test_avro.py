@@ -87,7 +87,6 @@ def test_publish_keyed_partitions_by_key(spark, sf0001):
 
 
 def test_streamed_avro_envelopes_enrich_like_the_landed_table(spark, sf0001, scratch_dir):
-    from tidewater.operators.joins import sized_broadcast
     from tidewater.sources import tables
     from tidewater.streaming import quotes as quote_streams
 
@@ -95,7 +94,7 @@ def test_streamed_avro_envelopes_enrich_like_the_landed_table(spark, sf0001, scr
     topic = f"{scratch_dir}/avro_topic"
     envelopes.write.parquet(topic)
     stream = spark.readStream.schema(spark.read.parquet(topic).schema).parquet(topic)
-    symbols = sized_broadcast(tables.read_symbols(spark, sf0001))
+    symbols = tables.read_symbols(spark, sf0001)
     enriched = quote_streams.enrich_stream(quote_topics.landed_from_envelopes(stream), symbols)
     query = (enriched.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/ck")
              .trigger(availableNow=True).start(f"{scratch_dir}/out"))

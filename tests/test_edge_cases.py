@@ -288,8 +288,7 @@ def test_symbols_load_quarantines_long_rows_and_checks_keys(spark, scratch_dir):
         load_symbols(dup, out=f"{scratch_dir}/d")
 
 
-@pytest.mark.parametrize("max_group_rows", [1_000_000, 2])
-def test_last_seen_across_many_buckets_matches_a_brute_force(spark, max_group_rows):
+def test_last_seen_across_many_buckets_matches_a_brute_force(spark):
     import random
 
     rng = random.Random(7)
@@ -297,7 +296,7 @@ def test_last_seen_across_many_buckets_matches_a_brute_force(spark, max_group_ro
     log_times = [rng.uniform(-10, 700) for _ in range(300)]
     logs = _logs(spark, log_times)
     got = {r["src_offset"]: r["hostname0"] for r in
-           enrich.join_last_seen(logs, _hosts(spark, host_rows), bucket_seconds=7, max_group_rows=max_group_rows)
+           enrich.join_last_seen(logs, _hosts(spark, host_rows), bucket_seconds=7)
            .select("src_offset", "hostname0").collect()}
     hosts = sorted(((_at(t), lsn, name) for lsn, t, _, name in host_rows))
     want = {}
@@ -306,3 +305,76 @@ def test_last_seen_across_many_buckets_matches_a_brute_force(spark, max_group_ro
         if before:
             want[i] = before[-1][2]
     assert got == want
+
+
+def test_a_payload_is_one_json_object_and_nothing_else(spark):
+    from tidewater.plans.syslog import classify, decoded
+
+    # Payloads made up for this test.
+    cases = {
+        '{"hostname":"a"}': None,
+        ' \n{"hostname":"a"}\t': None,
+        '{"hostname":"a"}{"hostname":"b"}': "malformed",
+        '{"hostname":"a"},{"hostname":"b"}': "malformed",
+        '{"hostname":"a"} junk }': "malformed",
+        '{"hostname":"a"': "malformed",
+        "12": "not_object",
+        "[1]": "not_object",
+        '[{"a":1,"a":2}]': "not_object",
+        "12 34": "malformed",
+        "[1] tail": "malformed",
+        "plain words": "malformed",
+        " ": "empty",
+        "": "empty",
+        None: "null",
+    }
+    rows = [(0, i, payload) for i, payload in enumerate(cases)]
+    raw = spark.createDataFrame(rows, "src_partition int, src_offset long, payload string")
+    got = {r["payload"]: r["reason"] for r in classify(raw).collect()}
+    assert got == cases
+    ids = spark.createDataFrame(
+        [(0, 0, '{"id":"0000000000000000000000007"}'), (0, 1, '{"id":"5\\n"}'), (0, 2, '{"ID":8}')],
+        "src_partition int, src_offset long, payload string",
+    ).selectExpr("*", "current_timestamp() as msg_ts")
+    assert {r["src_offset"]: r["id"] for r in decoded(classify(ids)).collect()} == {0: 7, 1: None, 2: 8}
+
+
+def test_a_host_row_valid_for_a_year_is_not_copied(spark):
+    hosts = _hosts(spark, [(1, 0.0, "u", "first"), (2, 31_536_000.0, "u", "second")])
+    joined = enrich.join_last_seen(_logs(spark, [5.0, 31_535_999.0, 31_536_001.0]), hosts)
+    assert "Generate" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert {r["src_offset"]: r["hostname0"] for r in joined.collect()} == {1: "first", 2: "first", 3: "second"}
+
+
+def test_the_state_of_an_address_does_not_depend_on_the_size_of_chunks():
+    import pandas as pd
+
+    from tidewater.streaming import state
+
+    class Held:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    # Logs and host rows of one address, out of order, made up for this test.
+    rows = pd.DataFrame({
+        "kind": ["log", "host"] * 30, "t": [(37 * k) % 60 for k in range(60)], "lsn": [2**53 + k for k in range(60)],
+        "src_partition": 0, "src_offset": range(60), "message_timestamp": None, "hostname": None, "app": None,
+        "host_ip": "a", "host_hostname": [f"h{k}" for k in range(60)],
+    })
+    results = []
+    for size in (7, 60):
+        held = Held()
+        parts = state.last_seen_step(("a",), iter([rows[k : k + size] for k in range(0, 60, size)]), held)
+        results.append((sorted(map(tuple, pd.concat(list(parts))[["src_offset", "hostname0"]].to_numpy())), held.value))
+    assert results[0] == results[1]
+
+
+def test_log_positions_stay_whole_numbers_on_their_way_to_pandas(spark):
+    from tidewater.streaming.syslog import _host_union_side, _log_union_side
+
+    changes = _hosts(spark, [(2**53, 0.0, "u", "older"), (2**53 + 1, 1.0, "u", "newer")])
+    both = _log_union_side(_logs(spark, [2.0])).unionByName(_host_union_side(changes)).toPandas()
+    assert both["lsn"].dtype == "int64"
+    assert both.loc[both["lsn"].idxmax(), "host_hostname"] == "newer"

@@ -70,12 +70,11 @@ def test_landing_fails_on_a_missing_required_field(spark, sf0001, scratch_dir):
         quotes.quote_ingest_raw(spark, scratch_dir, out=os.path.join(scratch_dir, "out"))
 
 
-@pytest.mark.parametrize("split_min_bytes,max_repeated_ids", [(0, 1_000_000), (0, 0), (2**62, 1_000_000)])
-def test_every_de_duplication_strategy_keeps_one_row_per_message(spark, odd, split_min_bytes, max_repeated_ids):
+def test_de_duplication_keeps_one_row_per_message(spark, odd):
     from tidewater.sources import tables
 
     raw = tables.read_quotes_raw(spark, odd)
-    once = tables.dedupe_messages(raw, split_min_bytes=split_min_bytes, max_repeated_ids=max_repeated_ids)
+    once = tables.dedupe_messages(raw)
     assert once.count() == raw.select("src_partition", "src_offset").distinct().count()
     got = sorted(tuple(r) for r in once.select("src_partition", "src_offset", "recordId", "bid0Price").collect())
     assert len(got) == len(set((g[0], g[1]) for g in got))

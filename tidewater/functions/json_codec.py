@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 
 from tidewater.schemas import SYSLOG_FIELDS
 
-_CORRUPT = "_corrupt_record"
+_END = "_end"
 _TEXT_FIELDS = ["message_timestamp", "hostname", "app", "ip_address", "description"]
 # Fields of the log object; "ID" is the upper-case spelling some producers use for "id".
-_PARSE_SCHEMA = ", ".join(f"`{c}` STRING" for c in _TEXT_FIELDS + ["id", "ID", _CORRUPT])
+_PARSED_AS = "struct<" + ", ".join(f"`{c}`: STRING" for c in _TEXT_FIELDS + ["id", "ID", _END]) + ">"
 # The same struct with the two id spellings renamed apart, so that case-insensitive analysis can address them.
-_PARSED_TYPE = "struct<" + ", ".join(f"`{c}`: STRING" for c in _TEXT_FIELDS + ["id_lower", "id_upper", _CORRUPT]) + ">"
+_PARSED_TYPE = "struct<" + ", ".join(f"`{c}`: STRING" for c in _TEXT_FIELDS + ["id_lower", "id_upper", _END]) + ">"
 # Standard JSON only: no single quotes, no NaN or Infinity literals, no leading zeros.
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -32,29 +31,38 @@ INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
 
+def _with_end(payload: Column) -> Column:
+    """An array of the payload and an end mark."""
+    return F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":"1"}}]'))
+
+
 def parse_log_object(payload: Column) -> Column:
-    """Parse a payload into a struct of the log fields (as text) plus the parser's corrupt-record text."""
-    return F.from_json(payload, _PARSE_SCHEMA, _PARSE_OPTIONS).cast(_PARSED_TYPE)
+    """Parse a payload into a struct of the log fields (as text), or null if it is not one JSON object.
+
+    The parser stops at the end of the first value. So the payload is parsed as the first of two elements of an
+    array: only if it is exactly one object does the array have two elements, with the end mark second.
+    """
+    both = F.from_json(_with_end(payload), f"array<{_PARSED_AS}>", _PARSE_OPTIONS)
+    one = (F.size(both) == 2) & both[0].isNotNull() & (both[1][_END] == "1")
+    return F.when(one, both[0].cast(_PARSED_TYPE))
 
 
 def payload_reason(payload: Column, parsed: Column) -> Column:
     """Why a payload does not decode, or null when it is one JSON object (white space around it allowed)."""
-    trimmed = F.regexp_replace(payload, r"^\s+|\s+$", "")
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed_ok = parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+    values = F.from_json(_with_end(payload), "array<string>", _PARSE_OPTIONS)
+    first = F.regexp_extract(payload, r"\A\s*(\S?)", 1)
     return (
         F.when(payload.isNull(), F.lit("null"))
-        .when(trimmed == F.lit(""), F.lit("empty"))
-        .when(looks_like_object & parsed_ok, F.lit(None).cast("string"))
-        .when(trimmed.startswith("{"), F.lit("malformed"))
-        .when(F.try_parse_json(payload).isNotNull(), F.lit("not_object"))
+        .when(parsed.isNotNull(), F.lit(None).cast("string"))
+        .when(first == "", F.lit("empty"))
+        .when((first != "{") & (F.size(values) == 2), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
 
 
 def int_from_text(text: Column) -> Column:
     """An INT from JSON text that holds only an integer (optionally negative) within INT range, else null."""
-    as_long = F.when(text.rlike(r"^-?[0-9]{1,19}$"), text.try_cast("bigint"))
+    as_long = F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
     return F.when(as_long.between(INT_MIN, INT_MAX), as_long.cast("int")).cast("int")
 
 

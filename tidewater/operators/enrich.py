@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
 
 # Output spellings of the enriched log: the SQL jobs and the typed jobs name three columns differently.
 SQL_NAMES = ("ip_address_k", "ip_address_m", "hostname_m")
@@ -42,21 +41,20 @@ def project_enriched(joined: DataFrame, names: tuple[str, str, str] = SQL_NAMES,
     )
 
 
-def join_snapshot(logs: DataFrame, hosts: DataFrame, names: tuple[str, str, str] = SQL_NAMES,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_snapshot(logs: DataFrame, hosts: DataFrame, names: tuple[str, str, str] = SQL_NAMES) -> DataFrame:
     """Logs joined to every host row of their address (exact text); unmatched and null addresses drop out.
 
-    The host side is broadcast behind a size check. Beyond it the join shuffles on the address, and adaptive
+    The planner broadcasts the host side while it is small. Beyond that the join shuffles on the address, and adaptive
     execution splits the partition of a hot address (a gateway can carry a large share of all logs).
     """
-    dim = sized_broadcast(host_side(hosts), max_broadcast_rows)
+    dim = host_side(hosts)
     joined = logs.join(dim, logs["ip_address"] == dim["_h_ip"], "inner")
     return project_enriched(joined, names)
 
 
-def unmatched_logs(logs: DataFrame, hosts: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def unmatched_logs(logs: DataFrame, hosts: DataFrame) -> DataFrame:
     """Logs no host row enriches: a null address, or one no host row holds as exact text."""
-    addresses = sized_broadcast(hosts.select(F.col("ip_address").alias("_h_ip")).where(F.col("_h_ip").isNotNull()).distinct(), max_broadcast_rows)
+    addresses = hosts.select(F.col("ip_address").alias("_h_ip")).where(F.col("_h_ip").isNotNull()).distinct()
     return logs.join(addresses, logs["ip_address"] == addresses["_h_ip"], "left_anti")
 
 
@@ -76,10 +74,9 @@ def latest_log_per_address(logs: DataFrame) -> DataFrame:
 
 
 def join_current(logs: DataFrame, current: DataFrame, names: tuple[str, str, str] = SQL_NAMES,
-                 keep: tuple[str, ...] = ("src_partition", "src_offset"),
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 keep: tuple[str, ...] = ("src_partition", "src_offset")) -> DataFrame:
     """Logs paired with the current host row of their address (the current table has one row per address)."""
-    dim = sized_broadcast(host_side(current), max_broadcast_rows)
+    dim = host_side(current)
     joined = logs.join(dim, logs["ip_address"] == dim["_h_ip"], "inner")
     return project_enriched(joined, names, keep)
 
@@ -88,94 +85,30 @@ def _micros(column: str):
     return F.unix_micros(F.col(column))
 
 
-def validity_intervals(host_rows: DataFrame, bucket_us: int, max_group_rows: int = 1_000_000) -> DataFrame:
-    """Each host row with the time it stops being current: the time of the next host row of its address
-    (ordered by change time, then lsn), or null for the last one.
-
-    Rows are grouped by address and time bucket; a bucket holding more than ``max_group_rows`` rows is cut
-    into that many equal time slices more (its row count comes from a partial aggregate). The successor is
-    found inside each group, and a row that ends its group takes the first row of the address's next
-    non-empty group, found over one summary row per group. No step gathers all rows of an address, or of one
-    busy bucket, in one task.
-    """
-    rows = host_rows.where(F.col("ip_address").isNotNull()).select(
-        F.col("ip_address").alias("_h_ip"),
-        F.col("hostname").alias("_h_hostname"),
-        _micros("change_ts").alias("_from"),
-        F.col("lsn").alias("_lsn"),
-    ).withColumn("_fb", F.floor(F.col("_from") / F.lit(bucket_us)).cast("bigint"))
-    sizes = rows.groupBy("_h_ip", "_fb").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_h_ip", "_fb", F.ceil(F.col("_n") / F.lit(max_group_rows)).cast("bigint").alias("_k")
-    )
-    # One size row per group: adaptive execution broadcasts it once its shuffle shows it small, else the
-    # join shuffles and splits a busy group's partition on the rows side.
-    rows = rows.join(sizes, ["_h_ip", "_fb"], "inner").withColumn(
-        "_sb",
-        F.floor((F.col("_from") - F.col("_fb") * F.lit(bucket_us)) * F.col("_k") / F.lit(bucket_us)).cast("bigint"),
-    )
-    in_group = Window.partitionBy("_h_ip", "_fb", "_sb").orderBy("_from", "_lsn")
-    rows = rows.withColumn("_next", F.lead("_from").over(in_group))
-    firsts = rows.groupBy("_h_ip", "_fb", "_sb").agg(F.min("_from").alias("_first"))
-    by_group = Window.partitionBy("_h_ip").orderBy("_fb", "_sb")
-    following = firsts.select(
-        "_h_ip", "_fb", "_sb", F.lead("_first").over(by_group).alias("_next_group_first")
-    )
-    linked = rows.join(following, ["_h_ip", "_fb", "_sb"], "left")
-    return linked.select(
-        "_h_ip", "_h_hostname", "_from", F.coalesce("_next", "_next_group_first").alias("_to")
-    )
-
-
 def join_last_seen(logs: DataFrame, host_rows: DataFrame, bucket_seconds: int = 60,
-                   names: tuple[str, str, str] = TYPED_NAMES,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, max_group_rows: int = 1_000_000) -> DataFrame:
+                   names: tuple[str, str, str] = TYPED_NAMES) -> DataFrame:
     """As-of join in arrival order: each log takes the last host row of its address seen before it.
 
     Logs are ordered by ``msg_ts``, host rows by ``change_ts`` then ``lsn``; on equal times host rows come
     first. A log with no earlier host row, or with a null address, is dropped.
 
-    Plan: each host row is valid from its own time until the next host row of its address, so every log
-    falls in at most one validity interval (see ``validity_intervals``).
-
-    * Closed intervals are cut into time buckets of ``bucket_seconds`` and joined to logs on (address,
-      bucket) plus the range condition. The bucket in the key spreads a hot address over many tasks.
-    * The open last interval of each address (one row per address) is joined on the address alone; that side
-      is broadcast behind a size check, or else adaptive execution splits a hot address on the log side.
-
-    Both joins read the same log plan, so its shuffle is computed once and reused.
+    Both sides are cut into time buckets, which spread a hot address over many tasks. Inside a bucket a window
+    carries the last host row forward. What was last before the bucket comes from one summary row for each
+    address and bucket, so a host row is never copied, however long it stays current.
     """
-    bucket_us = bucket_seconds * 1_000_000
-    intervals = validity_intervals(host_rows, bucket_us, max_group_rows)
-    closed = (
-        intervals.where(F.col("_to").isNotNull() & (F.col("_to") > F.col("_from")))
-        .withColumn(
-            "_hb",
-            F.explode(
-                F.sequence(
-                    F.floor(F.col("_from") / F.lit(bucket_us)).cast("bigint"),
-                    F.floor((F.col("_to") - F.lit(1)) / F.lit(bucket_us)).cast("bigint"),
-                )
-            ),
-        )
-    )
-    open_ended = sized_broadcast(intervals.where(F.col("_to").isNull()).drop("_to"), max_broadcast_rows)
-
-    log_side = (
-        logs.where(F.col("ip_address").isNotNull())
-        .withColumn("_t", _micros("msg_ts"))
-        .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)).cast("bigint"))
-    )
-    in_closed = log_side.join(
-        closed,
-        (log_side["ip_address"] == closed["_h_ip"])
-        & (log_side["_b"] == closed["_hb"])
-        & (log_side["_t"] >= closed["_from"])
-        & (log_side["_t"] < closed["_to"]),
-        "inner",
-    )
-    in_open = log_side.join(
-        open_ended,
-        (log_side["ip_address"] == open_ended["_h_ip"]) & (log_side["_t"] >= open_ended["_from"]),
-        "inner",
-    )
-    return project_enriched(in_closed, names).unionByName(project_enriched(in_open, names))
+    width = F.lit(bucket_seconds * 1_000_000)
+    host = F.struct(F.col("ip_address").alias("ip"), F.col("hostname").alias("hostname"))
+    log = F.struct(*[F.col(c) for c in logs.columns])
+    hosts = host_rows.select("ip_address", _micros("change_ts").alias("t"), F.lit(0).alias("kind"), "lsn", host.alias("host"))
+    events = hosts.unionByName(
+        logs.select("ip_address", _micros("msg_ts").alias("t"), F.lit(1).alias("kind"), log.alias("log")), allowMissingColumns=True
+    ).where(F.col("ip_address").isNotNull()).withColumn("bucket", F.floor(F.col("t") / width))
+    order = F.when(F.col("kind") == 0, F.struct("t", "lsn"))
+    buckets = events.groupBy("ip_address", "bucket").agg(F.max_by("host", order).alias("latest"))
+    earlier = Window.partitionBy("ip_address").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select("ip_address", "bucket", F.last("latest", ignorenulls=True).over(earlier).alias("carried"))
+    inside = Window.partitionBy("ip_address", "bucket").orderBy("t", "kind", "lsn")
+    inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = events.withColumn("host", F.last("host", ignorenulls=True).over(inside)).where("kind = 1")
+    matched = seen.join(buckets, ["ip_address", "bucket"]).withColumn("host", F.coalesce("host", "carried")).where("host is not null")
+    return project_enriched(matched.select("log.*", F.col("host.ip").alias("_h_ip"), F.col("host.hostname").alias("_h_hostname")), names)

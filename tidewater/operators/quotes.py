@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.functions import book
-from tidewater.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
 
 
 def clean_quotes(quotes: DataFrame) -> DataFrame:
@@ -23,24 +22,23 @@ def rejected_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("reason", book.reject_reason()).where(F.col("reason").isNotNull())
 
 
-def join_symbols(quotes: DataFrame, symbols: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_symbols(quotes: DataFrame, symbols: DataFrame) -> DataFrame:
     """Inner join to the symbol table on recordId = key; unknown instruments drop out.
 
-    Adds ``recordSymbol`` and ``recordName`` exactly as stored. The symbol table is broadcast when its checked
-    size allows, so the quote side is never shuffled for this join.
+    Adds ``recordSymbol`` and ``recordName`` exactly as stored. The planner broadcasts the symbol table while
+    it is small, so the quote side is not shuffled for this join.
     """
     dim = symbols.select(
         F.col("key").alias("_symbol_key"),
         F.col("symbol").alias("recordSymbol"),
         F.col("name").alias("recordName"),
     )
-    dim = sized_broadcast(dim, max_broadcast_rows)
     return quotes.join(dim, quotes["recordId"] == dim["_symbol_key"], "inner").drop("_symbol_key")
 
 
-def unknown_instruments(quotes: DataFrame, symbols: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def unknown_instruments(quotes: DataFrame, symbols: DataFrame) -> DataFrame:
     """Quotes whose recordId has no symbol row: the rows the inner symbol join drops."""
-    dim = sized_broadcast(symbols.select(F.col("key").alias("_symbol_key")), max_broadcast_rows)
+    dim = symbols.select(F.col("key").alias("_symbol_key"))
     return quotes.join(dim, quotes["recordId"] == dim["_symbol_key"], "left_anti")
 
 

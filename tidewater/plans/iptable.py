@@ -86,7 +86,7 @@ def ip_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ip_hosts_snapshot_read(spark: SparkSession, tables_dir: str, chunks: int = 8, out: str | None = None) -> DataFrame:
+def ip_hosts_snapshot_read(spark: SparkSession, tables_dir: str, chunks: int | None = None, out: str | None = None) -> DataFrame:
     """Read the IP host table once as a snapshot in parallel chunks split by address, and store it.
 
     Every stored row comes back exactly once: exact repeats stay repeats and rows with a null address are

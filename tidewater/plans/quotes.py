@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.operators import aggregates, quotes, windows
-from tidewater.operators.joins import sized_broadcast
 from tidewater.sinks import upserts
 from tidewater.sinks.tables import output_path, write_table
 from tidewater.sources import tables
@@ -48,7 +47,7 @@ def summary_rows(spark: SparkSession, tables_dir: str, distinct_providers: bool
     filters here, so it is a broadcast semi join.
     """
     raw = tables.read_quotes_raw(spark, tables_dir).select(*quotes.summary_columns_needed())
-    keys = sized_broadcast(tables.read_symbols(spark, tables_dir).select(F.col("key").alias("_k")))
+    keys = tables.read_symbols(spark, tables_dir).select(F.col("key").alias("_k"))
     known = quotes.clean_quotes(raw).join(keys, F.col("recordId") == F.col("_k"), "left_semi")
     summary = quotes.summarize(known, distinct_providers=distinct_providers)
     return tables.dedupe_messages(summary).select(*schemas.SUMMARY_COLUMNS)
@@ -226,7 +225,7 @@ def quote_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = tables.read_quotes_raw(spark, tables_dir).select(
         "src_partition", "src_offset", "recordId", "time", "arrivalTime", "bid0Price", "ask0Price"
     )
-    keys = sized_broadcast(tables.read_symbols(spark, tables_dir).select(F.col("key").alias("_k")))
+    keys = tables.read_symbols(spark, tables_dir).select(F.col("key").alias("_k"))
     known = quotes.clean_quotes(raw).join(keys, F.col("recordId") == F.col("_k"), "left_semi")
     rows = tables.dedupe_messages(known.select("src_partition", "src_offset", "recordId", "time", "arrivalTime"))
     return aggregates.lag_quantiles(rows)

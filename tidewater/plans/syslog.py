@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tidewater import schemas
 from tidewater.functions import json_codec
 from tidewater.operators import enrich
-from tidewater.operators.joins import sized_broadcast
 from tidewater.operators.state import latest_by_key
 from tidewater.plans import iptable
 from tidewater.sinks import topics
@@ -23,8 +22,11 @@ from tidewater.sources import tables
 
 # ---- decoding ----------------------------------------------------------------------------------------
 def classify(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Parse each message's payload once and attach the reject reason (null when it decodes)."""
-    parsed = raw.withColumn("_p", json_codec.parse_log_object(F.col("payload")))
+    """Parse each message's payload once and attach the reject reason (null when it decodes).
+
+    The parse stands behind a generator of one row, through which later filters can't copy it.
+    """
+    parsed = raw.select("*", F.explode(F.array(json_codec.parse_log_object(F.col("payload")))).alias("_p"))
     reason = (json_codec.strict_reason if strict else json_codec.payload_reason)(F.col("payload"), F.col("_p"))
     return parsed.withColumn("reason", reason)
 
@@ -51,16 +53,11 @@ def decoded_logs(spark: SparkSession, tables_dir: str, strict: bool = False,
     """The decoded log records, leniently (both id spellings) or strictly (typed record only), optionally
     narrowed to ``columns``.
 
-    Large inputs are de-duplicated before decoding, so each payload is parsed once and only messages whose id
-    repeats are shuffled with their payload (see ``tables.dedupe_messages``). Smaller inputs with ``columns``
-    decode first and shuffle only those columns, so descriptions stay out of the shuffle.
+    Copies of a message decode alike, so payloads are decoded first and only the wanted columns are shuffled
+    for the de-duplication; descriptions stay out of it.
     """
-    raw = tables.read_syslog_raw(spark, tables_dir)
-    size = tables.estimated_bytes(raw)
-    if columns and size is not None and size < tables.SPLIT_MIN_BYTES:
-        return tables.dedupe_messages(decoded(classify(raw, strict)).select(*columns))
-    logs = decoded(classify(tables.dedupe_messages(raw), strict))
-    return logs.select(*columns) if columns else logs
+    logs = decoded(classify(tables.read_syslog_raw(spark, tables_dir), strict))
+    return tables.dedupe_messages(logs.select(*columns) if columns else logs)
 
 
 def failing_messages(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -177,9 +174,9 @@ def syslog_enrich_cdc(spark: SparkSession, tables_dir: str, out: str | None = No
     """
     logs = enrich.latest_log_per_address(decoded_logs(spark, tables_dir, columns=LOG_FIELDS))
     latest_change = latest_by_key(iptable.ip_changes_normalize(spark, tables_dir), ["ip_address"], "lsn")
-    hosts = sized_broadcast(latest_change.select(
+    hosts = latest_change.select(
         F.col("ip_address").alias("_h_ip"), F.col("hostname").alias("_h_hostname"), F.col("op").alias("_h_op")
-    ))
+    )
     joined = logs.join(hosts, logs["ip_address"] == hosts["_h_ip"], "inner")
     deleted = F.col("_h_op") == "d"
     updates = joined.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -36,12 +37,15 @@ def build_session(master: str = "local[*]", app: str = "tidewater", **conf: str)
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. Only when neither is set, as in a
-    local run, a new private folder is made and registered as the checkpoint folder.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. When neither is set, a local
+    run makes a new private folder and registers it; on a cluster that is an error, as other machines would not
+    see the folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and not re.match(r"local($|\[)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not base:
         base = tempfile.mkdtemp(prefix="tidewater-")
         spark.sparkContext.setCheckpointDir(base)
@@ -68,3 +72,9 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at ``path``, asked of the file system that holds it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))

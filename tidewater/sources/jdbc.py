@@ -48,10 +48,10 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict[
     return reader.load()
 
 
-def chunk_by_key(df: DataFrame, key: str, chunks: int) -> DataFrame:
-    """Split a stored table into ``chunks`` partitions by ranges of ``key`` (cut points sampled from the
-    data; null keys form the lowest range). Rows are moved, never dropped or repeated."""
-    return df.repartitionByRange(chunks, key)
+def chunk_by_key(df: DataFrame, key: str, chunks: int | None = None) -> DataFrame:
+    """Split a stored table into partitions by ranges of ``key``, as many as its size calls for or ``chunks``
+    (cut points sampled from the data; null keys come first). The other columns split what one key has too much of. Rows are moved, never dropped or repeated."""
+    return df.repartitionByRange(*([chunks] if chunks else []), key, *[c for c in df.columns if c != key])
 
 
 def materialize(df: DataFrame) -> DataFrame:

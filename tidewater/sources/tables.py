@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import schemas
-from tidewater.session import shared_dir, table_path
+from tidewater.session import table_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) -> DataFrame:
@@ -17,59 +17,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
     return reader.parquet(table_path(tables_dir, name))
 
 
-# Largest number of repeated message ids that is broadcast to split off the rows that need de-duplication.
-MAX_REPEATED_IDS = 1_000_000
-# Inputs estimated below this size (compressed, as stored) are de-duplicated with one rank shuffle; larger
-# ones split off the rows whose id repeats first, so the bulk of a wide table is never shuffled.
-SPLIT_MIN_BYTES = 1024**3
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a plan, or None when it cannot tell."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    except Exception:
-        return None
-    return int(size) if isinstance(size, int) else int(str(size.toString()))
-
-
-def _rank_first(df: DataFrame, keys: list[str]) -> DataFrame:
-    first = Window.partitionBy(*keys).orderBy(*keys)
-    return df.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
-
-
-def dedupe_messages(df: DataFrame, keys: list[str] | None = None, max_repeated_ids: int = MAX_REPEATED_IDS,
-                    split_min_bytes: int = SPLIT_MIN_BYTES) -> DataFrame:
+def dedupe_messages(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per delivered message.
 
     A message is named by its (partition, offset); a replayed export repeats such rows exactly, so keeping any
     one of them is exact. A producer retry carries a new offset and stays a separate message. The keys are
-    near-unique, so no step here has a hot key however skewed the payload keys are.
-
-    Large batch inputs (estimated by the optimizer at ``split_min_bytes`` or more) first find the ids that occur more than once,
-    reading and shuffling only the key columns. When that set is within ``max_repeated_ids`` it is broadcast:
-    rows with a unique id pass through without any shuffle, and only rows with a repeated id are shuffled and
-    ranked. Smaller inputs, and large ones with too many repeated ids, rank every row within its id (one
-    shuffle, one sort), which costs fewer jobs when the shuffle is cheap. Ranking passes values through untouched, whereas a whole-row
-    distinct would normalize -0.0 and NaN, and an aggregate would carry every column through first() buffers.
-    Streams use keyed de-duplication state.
+    near-unique, so no step here has a hot key however skewed the payload keys are, and copies of one message
+    collapse in each task before the shuffle.
+
+    Ranking passes values through untouched, whereas a whole-row distinct would normalize -0.0 and NaN, and an
+    aggregate would carry every column through first() buffers. Streams use keyed de-duplication state.
     """
     keys = keys or schemas.MESSAGE_ID
     if df.isStreaming:
         return df.dropDuplicates(keys)
-    size = estimated_bytes(df)
-    if size is None or size < split_min_bytes:
-        return _rank_first(df, keys)
-    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
-    # Pin the repeated ids once (keys only) so the size check and the broadcast do not recompute them.
-    shared_dir(df.sparkSession)
-    repeated = repeated.checkpoint(eager=True)
-    if repeated.limit(max_repeated_ids + 1).count() > max_repeated_ids:
-        return _rank_first(df, keys)
-    ids = F.broadcast(repeated)
-    once = df.join(ids, keys, "left_anti")
-    copies = _rank_first(df.join(ids, keys, "left_semi"), keys)
-    return once.unionByName(copies.select(*df.columns))
+    first = Window.partitionBy(*keys).orderBy(*keys)
+    return df.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def require_not_null(df: DataFrame, columns: list[str], what: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.operators import aggregates, quotes, windows
-from tidewater.operators.joins import sized_broadcast
 from tidewater.session import run_dir
 from tidewater.sinks import upserts
 from tidewater.sources import tables
@@ -38,28 +37,30 @@ def enrich_stream(raw: DataFrame, symbols: DataFrame, dedupe_delay: str | None =
     return quotes.project_enriched(kept)
 
 
-def enrichment_stream(spark: SparkSession, topic_dir: str, tables_dir: str, max_files_per_trigger: int | None = 1,
+def enrichment_stream(spark: SparkSession, topic_dir: str, tables_dir: str, job_dir: str,
+                       max_files_per_trigger: int | None = None,
                       dedupe_delay: str | None = None) -> DataFrame:
-    """Enriched quotes from a landed quote topic folder; the symbol table is read once at start."""
+    """Enriched quotes from a landed quote topic folder; the symbol table is read at the job's first
+    start and kept in ``job_dir``."""
     raw = runner.file_topic(spark, topic_dir, "quotes_raw", schemas.QUOTE_RAW, max_files_per_trigger)
-    symbols = runner.static_snapshot(tables.read_symbols(spark, tables_dir))
+    symbols = runner.static_snapshot(tables.read_symbols(spark, tables_dir), f"{job_dir}/_snapshots/symbols")
     return enrich_stream(raw, symbols, dedupe_delay)
 
 
-def kafka_enrichment_stream(spark: SparkSession, bootstrap_servers: str, topic: str, tables_dir: str,
+def kafka_enrichment_stream(spark: SparkSession, bootstrap_servers: str, topic: str, tables_dir: str, job_dir: str,
                             dedupe_delay: str | None = None) -> DataFrame:
     """Enriched quotes from a Kafka topic of framed Avro keys and values (needs the Kafka connector)."""
     from tidewater.plans.quote_topics import landed_from_envelopes
 
     envelopes = runner.kafka_topic(spark, bootstrap_servers, topic, raw_key=True)
-    symbols = runner.static_snapshot(tables.read_symbols(spark, tables_dir))
+    symbols = runner.static_snapshot(tables.read_symbols(spark, tables_dir), f"{job_dir}/_snapshots/symbols")
     return enrich_stream(landed_from_envelopes(envelopes), symbols, dedupe_delay)
 
 
 def run_enrichment(spark: SparkSession, topic_dir: str, tables_dir: str, out: str,
-                   max_files_per_trigger: int | None = 1, restarts: int = 1) -> str:
+                   max_files_per_trigger: int | None = None, restarts: int = 1) -> str:
     """Append enriched quotes to ``out/enriched``; returns that folder."""
-    stream = enrichment_stream(spark, topic_dir, tables_dir, max_files_per_trigger)
+    stream = enrichment_stream(spark, topic_dir, tables_dir, out, max_files_per_trigger)
     runner.run_with_restart(runner.append_files(stream, f"{out}/enriched", f"{out}/_checkpoints/enriched"), restarts)
     return f"{out}/enriched"
 
@@ -89,15 +90,16 @@ def _summary_source(spark: SparkSession, summary_dir: str, max_files_per_trigger
     return _table_stream(spark, summary_dir, max_files_per_trigger)
 
 
-def summary_from_topic(spark: SparkSession, topic_dir: str, tables_dir: str, max_files_per_trigger: int | None = 1,
+def summary_from_topic(spark: SparkSession, topic_dir: str, tables_dir: str, job_dir: str,
+                       max_files_per_trigger: int | None = None,
                        dedupe_delay: str | None = None) -> DataFrame:
     """Summary rows computed straight from the raw quote topic as one stream: the scan reads only the summary
     columns, cleaning and the symbol check come first, and de-duplication state runs on the ten summary
     columns. This fuses the enrichment and summary jobs for consumers that only need the summary."""
     raw = runner.file_topic(spark, topic_dir, "quotes_raw", schemas.QUOTE_RAW, max_files_per_trigger)
-    keys = runner.static_snapshot(tables.read_symbols(spark, tables_dir).select(F.col("key").alias("_k")))
+    keys = runner.static_snapshot(tables.read_symbols(spark, tables_dir), f"{job_dir}/_snapshots/symbols").select(F.col("key").alias("_k"))
     known = quotes.clean_quotes(raw.select(*quotes.summary_columns_needed())).join(
-        sized_broadcast(keys), F.col("recordId") == F.col("_k"), "left_semi"
+        keys, F.col("recordId") == F.col("_k"), "left_semi"
     )
     summary = quotes.summarize(known)
     if dedupe_delay:
@@ -125,10 +127,10 @@ def _publish_statistics(stats: DataFrame, out: str, restarts: int) -> str:
 
 def run_statistics_from_topic(spark: SparkSession, topic_dir: str, tables_dir: str, out: str,
                               spec: windows.WindowSpec = windows.GAPPED_5S_EVERY_10S, restarts: int = 1,
-                              max_files_per_trigger: int | None = 1) -> str:
+                              max_files_per_trigger: int | None = None) -> str:
     """The statistics job fused with enrichment and summary: raw quote topic in, upserts keyed by recordId
     out to ``out/statistics_topic``; returns the topic folder."""
-    summary = summary_from_topic(spark, topic_dir, tables_dir, max_files_per_trigger)
+    summary = summary_from_topic(spark, topic_dir, tables_dir, out, max_files_per_trigger)
     return _publish_statistics(running_statistics_stream(summary, spec), out, restarts)
 
 
@@ -143,10 +145,10 @@ def run_statistics(spark: SparkSession, summary_dir: str, out: str, spec: window
 
 def run_window_statistics_from_topic(spark: SparkSession, topic_dir: str, tables_dir: str, out: str,
                                      spec: windows.WindowSpec = windows.HOP_10S_EVERY_5S, restarts: int = 1,
-                                     max_files_per_trigger: int | None = 1) -> str:
+                                     max_files_per_trigger: int | None = None) -> str:
     """Per-window statistics fused with enrichment and summary: raw quote topic in, upserts keyed by
     (recordId, window) out to ``out/window_topic``; returns the topic folder."""
-    summary = summary_from_topic(spark, topic_dir, tables_dir, max_files_per_trigger)
+    summary = summary_from_topic(spark, topic_dir, tables_dir, out, max_files_per_trigger)
     return _publish_window_statistics(aggregates.window_statistics(summary, spec, "msg_ts"), out, restarts)
 
 
@@ -200,7 +202,7 @@ def run_window_statistics_watermarked_from_topic(spark: SparkSession, topic_dir:
                                                  delay: str = "30 seconds", restarts: int = 1) -> str:
     """The watermarked per-window job fused with enrichment and summary: the same watermark bounds both the
     de-duplication state and the window state."""
-    stats = closed_window_statistics(summary_from_topic(spark, topic_dir, tables_dir, 1, dedupe_delay=delay))
+    stats = closed_window_statistics(summary_from_topic(spark, topic_dir, tables_dir, out, dedupe_delay=delay))
     sink = f"{out}/window_stats_closed"
     runner.run_with_restart(runner.append_files(stats, sink, f"{out}/_checkpoints/window_closed"), restarts)
     return sink

@@ -13,12 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.session import is_directory, shared_dir
+from tidewater.session import exists, is_directory
 
 
 
-def file_topic(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A landed topic read as a stream, at most ``max_files_per_trigger`` files per micro-batch.
+def file_topic(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed topic read as a stream, all new files in a micro-batch or at most ``max_files_per_trigger``.
 
     The topic is the table folder ``<folder>/<name>.parquet`` when that is a directory (files appended into
     it arrive as new micro-batches); otherwise it is the segment files named ``<name>*.parquet`` in
@@ -53,11 +53,16 @@ def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, group_p
     )
 
 
-def static_snapshot(df: DataFrame) -> DataFrame:
-    """Read a dimension once at start and pin it (a reliable checkpoint in the shared folder), so
-    micro-batches never re-read the source."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def static_snapshot(df: DataFrame, path: str) -> DataFrame:
+    """A dimension as it was when the job first started, stored at ``path`` beside the job's checkpoint.
+
+    A restarted job reads the stored rows, not the source again, so a change of the source in between does not
+    split the output.
+    """
+    spark = df.sparkSession
+    if not is_directory(spark, f"{path}/rows") or not exists(spark, f"{path}/rows/_SUCCESS"):
+        df.write.mode("overwrite").parquet(f"{path}/rows")
+    return spark.read.schema(df.schema).parquet(f"{path}/rows")
 
 
 def run_available(start: Callable[[], StreamingQuery]) -> None:

@@ -22,7 +22,7 @@ from tidewater.sources import tables
 from tidewater.streaming import runner, state
 
 
-def log_messages(spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = 1,
+def log_messages(spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = None,
                  dedupe_delay: str | None = None) -> DataFrame:
     """The raw log topic as a stream; a message delivered again is dropped by keyed de-duplication state.
 
@@ -50,7 +50,7 @@ def _run_snapshot_enrichment(spark: SparkSession, tables_dir: str, out: str, str
     names = enrich.TYPED_NAMES if strict else enrich.SQL_NAMES
     out_names = schemas.ENRICHED_LOG_TYPED if strict else schemas.ENRICHED_LOG_SQL
     logs = batch.decoded(batch.classify(log_messages(spark, tables_dir), strict=strict))
-    hosts = runner.static_snapshot(tables.read_ip_hosts(spark, tables_dir))
+    hosts = runner.static_snapshot(tables.read_ip_hosts(spark, tables_dir), f"{out}/_snapshots/hosts")
     enriched = enrich.join_snapshot(logs, hosts, names)
     start = runner.for_each_batch(enriched, _publish_rows_and_json(out, out_names), f"{out}/_checkpoints/enrich")
     runner.run_with_restart(start)
@@ -86,7 +86,7 @@ def syslog_enrich_preloaded_stream(spark: SparkSession, tables_dir: str, out: st
     logs = batch.decoded(batch.classify(log_messages(spark, tables_dir))).select(
         "src_partition", "src_offset", "message_timestamp", "hostname", "app", "ip_address"
     )
-    hosts = keyed_host_rows(runner.file_topic(spark, tables_dir, "ip_hosts", schemas.IP_ROW, 1))
+    hosts = keyed_host_rows(runner.file_topic(spark, tables_dir, "ip_hosts", schemas.IP_ROW))
     joined = logs.join(enrich.host_side(hosts), F.col("ip_address") == F.col("_h_ip"), "inner")
     enriched = enrich.project_enriched(joined, enrich.SQL_NAMES)
     start = runner.for_each_batch(enriched, _publish_rows_and_json(out, schemas.ENRICHED_LOG_SQL),
@@ -112,6 +112,8 @@ def topic_relay_stream(spark: SparkSession, tables_dir: str, out: str | None = N
 
 
 # ---- keyed-state jobs --------------------------------------------------------------------------------
+# Each side fills the other's numbers with 0: a null among them would turn a column into floats on its way to pandas,
+# which can't tell neighbouring log positions apart from 2**53 on.
 def _log_union_side(logs: DataFrame) -> DataFrame:
     return logs.where(F.col("ip_address").isNotNull()).select(
         "ip_address",
@@ -122,7 +124,7 @@ def _log_union_side(logs: DataFrame) -> DataFrame:
         "message_timestamp",
         "hostname",
         "app",
-        F.lit(None).cast("bigint").alias("lsn"),
+        F.lit(0).cast("bigint").alias("lsn"),
         F.lit(None).cast("string").alias("op"),
         F.lit(None).cast("string").alias("host_ip"),
         F.lit(None).cast("string").alias("host_hostname"),
@@ -134,8 +136,8 @@ def _host_union_side(changes: DataFrame) -> DataFrame:
         "ip_address",
         F.lit("host").alias("kind"),
         F.unix_micros("change_ts").alias("t"),
-        F.lit(None).cast("int").alias("src_partition"),
-        F.lit(None).cast("bigint").alias("src_offset"),
+        F.lit(0).alias("src_partition"),
+        F.lit(0).cast("bigint").alias("src_offset"),
         F.lit(None).cast("string").alias("message_timestamp"),
         F.lit(None).cast("string").alias("hostname"),
         F.lit(None).cast("string").alias("app"),
@@ -147,7 +149,7 @@ def _host_union_side(changes: DataFrame) -> DataFrame:
 
 
 def _change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    changes = runner.file_topic(spark, tables_dir, "ip_changes", schemas.IP_CHANGES, 1)
+    changes = runner.file_topic(spark, tables_dir, "ip_changes", schemas.IP_CHANGES)
     return iptable.normalize_changes_stream(changes)
 
 
@@ -155,7 +157,7 @@ def run_cdc_enrichment(spark: SparkSession, tables_dir: str, out: str, restarts:
     """Run the change-aware enrichment: logs and IP changes meet in keyed state per address; each
     micro-batch publishes changed pairings as JSON upserts keyed by ip_address_k and deletes as tombstones.
     Returns the topic folder."""
-    logs = batch.decoded(batch.classify(runner.file_topic(spark, tables_dir, "syslog_raw", schemas.SYSLOG_RAW, 1)))
+    logs = batch.decoded(batch.classify(runner.file_topic(spark, tables_dir, "syslog_raw", schemas.SYSLOG_RAW)))
     union = _log_union_side(logs).unionByName(_host_union_side(_change_stream(spark, tables_dir)))
     updates = union.groupBy("ip_address").applyInPandasWithState(
         state.cdc_step, state.CDC_OUTPUT, state.CDC_STATE, "update", GroupStateTimeout.NoTimeout
