@@ -1,9 +1,9 @@
 """Batch jobs over the IP host table and its change log: snapshot reads, change normalization, the current
-table and duplicate-address checks."""
+table, its history, and checks of the stored table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import schemas
@@ -95,3 +95,52 @@ def ip_hosts_snapshot_read(spark: SparkSession, tables_dir: str, chunks: int | N
     hosts = tables.read_ip_hosts(spark, tables_dir)
     snapshot = jdbc.chunk_by_key(hosts, "ip_address", chunks)
     return write_table(snapshot, output_path(snapshot, "ip_hosts_snapshot", out))
+
+
+def versions(normalized: DataFrame, bucket_lsns: int = 1_000_000) -> DataFrame:
+    """Every version of every address with the log positions and times between which it held.
+
+    A version ends at the address's next change. The log is cut into buckets of positions, so a group holds at most a
+    bucket's changes however often one address changes; the last change of a bucket ends at the address's next bucket.
+    """
+    changes = normalized.withColumn("bucket", F.floor(F.col("lsn") / F.lit(bucket_lsns)))
+    change = F.struct("lsn", "change_ts")
+    inside = Window.partitionBy("ip_address", "bucket").orderBy("lsn", "op")
+    starts = changes.groupBy("ip_address", "bucket").agg(F.min(change).alias("first"))
+    following = F.lead("first").over(Window.partitionBy("ip_address").orderBy("bucket"))
+    starts = starts.select("ip_address", "bucket", following.alias("later"))
+    ended = changes.withColumn("next", F.lead(change).over(inside)).where("op = 'u'").join(starts, ["ip_address", "bucket"])
+    end = F.coalesce("next", "later")
+    return ended.select(
+        *schemas.IP_FIELDS,
+        F.col("lsn").alias("from_lsn"),
+        end["lsn"].alias("to_lsn"),
+        F.col("change_ts").alias("valid_from"),
+        end["change_ts"].alias("valid_to"),
+    )
+
+
+def ip_table_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Build and store the full history of the IP table, to look up which host held an address at a given time."""
+    df = versions(ip_changes_normalize(spark, tables_dir))
+    return write_table(df, output_path(df, "ip_table_history", out))
+
+
+def ip_table_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses on which the stored host table and the one rebuilt from the change log disagree, and how."""
+    fields = F.struct(*schemas.IP_FIELDS[1:])
+    stored = (
+        tables.read_ip_hosts(spark, tables_dir)
+        .where("ip_address is not null")
+        .distinct()
+        .groupBy("ip_address")
+        .agg(F.count(F.lit(1)).alias("stored_rows"), F.min(fields).alias("stored"))
+    )
+    rebuilt = current_table(ip_changes_normalize(spark, tables_dir)).select("ip_address", fields.alias("rebuilt"))
+    status = (
+        F.when(F.col("rebuilt").isNull(), "only_stored")
+        .when(F.col("stored").isNull(), "only_rebuilt")
+        .when((F.col("stored_rows") > 1) | ~F.col("stored").eqNullSafe(F.col("rebuilt")), "different")
+    )
+    both = stored.join(rebuilt, "ip_address", "full")
+    return both.select("ip_address", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"), status.alias("status")).where("status is not null")

@@ -192,6 +192,22 @@ def syslog_enrich_cdc(spark: SparkSession, tables_dir: str, out: str | None = No
     return topics.read_json_upsert_table(spark, topic, schemas.ENRICHED_LOG_SQL)
 
 
+def syslog_network_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly log volume by region, network and application, with the current host table's regions and networks.
+
+    Logs are counted per hour, application and address before they meet the hosts, so a busy gateway joins as a few
+    rows, and each address stands once in a group, which makes counting addresses a plain count.
+    """
+    second = F.unix_seconds("msg_ts")
+    hour = F.timestamp_seconds(second - F.pmod(second, F.lit(3600)))
+    logs = decoded_logs(spark, tables_dir, columns=["src_partition", "src_offset", "msg_ts", "app", "ip_address"])
+    counts = logs.groupBy(hour.alias("hour"), "app", "ip_address").agg(F.count(F.lit(1)).alias("logs"))
+    hosts = current_hosts(spark, tables_dir).select("ip_address", "region", "network")
+    return counts.join(hosts, "ip_address", "left").groupBy("hour", "region", "network", "app").agg(
+        F.sum("logs").alias("logs"), F.count("ip_address").alias("addresses")
+    )
+
+
 # ---- keyed-state enrichment --------------------------------------------------------------------------
 def syslog_enrich_stateful(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Each strictly decoded log enriched with the last host row seen for its address before it, in
