@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater import schemas
+from tidewater.operators import aggregates, windows
 from tidewater.plans import quotes, syslog
 
 
@@ -93,9 +95,25 @@ def test_user_code_runs_once_per_decoded_message(spark, sf0001):
     assert sample["line"].split(": ", 1)[1].startswith('{"recordId":')
 
 
-def test_processing_time_statistics_count_all_rows_or_none(spark, sf0001):
-    got = spark_rows_of(quotes.quote_statistics_proctime(spark, sf0001))
-    assert not got or got == spark_rows_of(quotes.quote_statistics_tumble(spark, sf0001))
+def test_processing_time_windows_count_only_rows_read_in_their_first_half(spark, sf0001):
+    summary = quotes.summary_rows(spark, sf0001)
+    early = F.pmod("src_offset", F.lit(2)) == 0
+    clocked = summary.withColumn("proc_ts", F.timestamp_millis(F.when(early, 1_700_000_001_000).otherwise(1_700_000_006_000)))
+    got = spark_rows_of(aggregates.running_statistics(clocked, windows.GAPPED_5S_EVERY_10S, "proc_ts"))
+    assert got and got == spark_rows_of(aggregates.running_statistics(summary.where(early), windows.TUMBLE_10S, "msg_ts"))
+
+
+def test_processing_time_is_the_clock_when_the_row_is_read(spark):
+    before = time.time() * 1000
+    rows = windows.with_processing_time(spark.range(0, 3_000_000, 1, 1), "proc_ts").agg(
+        F.min(F.unix_millis("proc_ts")), F.max(F.unix_millis("proc_ts"))
+    ).first()
+    assert before - 1 <= rows[0] < rows[1] <= time.time() * 1000 + 1
+
+
+def test_processing_time_job_runs_on_known_instruments(spark, sf0001):
+    known = quotes.summary_rows(spark, sf0001).select("recordId")
+    assert quotes.quote_statistics_proctime(spark, sf0001).join(known, "recordId", "left_anti").count() == 0
 
 
 def test_live_keyed_state_join_equals_the_batch_as_of_join_in_one_micro_batch(spark, sf001):

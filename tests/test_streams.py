@@ -262,3 +262,16 @@ def test_typed_stream_resumes_without_loss_or_repeats(spark, sf001, scratch_dir)
     shutil.copy(logs[0], os.path.join(topic, "syslog_raw-redelivered.parquet"))
     typed = log_streams.syslog_enrich_typed_stream(spark, topic, out)
     assert_same_rows(spark_rows(typed), spark_rows(log_plans.syslog_enrich_typed(spark, sf001)))
+
+
+@pytest.mark.parametrize("job", [
+    log_streams.syslog_enrich_sql_stream, log_streams.syslog_enrich_stateful_stream, log_streams.topic_relay_stream,
+    log_streams.syslog_enrich_cdc_stream, quote_streams.quote_summary_stream, quote_streams.quote_statistics_stream,
+    quote_streams.quote_window_stats_watermarked,
+])
+def test_a_topic_without_messages_gives_an_empty_table(spark, sf0001, scratch_dir, job):
+    for name in ("symbols", "ip_hosts", "ip_changes"):
+        os.symlink(f"{sf0001}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    for topic in ("quotes_raw", "syslog_raw"):
+        os.mkdir(f"{scratch_dir}/{topic}.parquet")
+    assert job(spark, scratch_dir).count() == 0

@@ -115,5 +115,6 @@ CUMULATE_5S_TO_10S = cumulate(size_ms=10_000, step_ms=5_000)
 
 
 def with_processing_time(df: DataFrame, name: str = "proc_ts") -> DataFrame:
-    """Add the wall-clock time at which the row is read (one value per query or micro-batch)."""
-    return df.withColumn(name, F.current_timestamp())
+    """Add the wall-clock time at which a task reads the row; rows read later get later times."""
+    clock = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
+    return df.withColumn(name, F.timestamp_millis(clock.cast("bigint")))

@@ -176,8 +176,8 @@ def quote_statistics(spark: SparkSession, tables_dir: str, out: str | None = Non
 def quote_statistics_proctime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics job as literally written: gapped hop windows on the wall-clock time each row is read.
 
-    All rows of one query read share one processing time, so the result holds every instrument or none,
-    depending on when it runs; it is not reproducible by design.
+    A row counts when it is read in the first five seconds of a ten-second window, so the result depends on when the
+    job runs; it is not reproducible by design.
     """
     summary = windows.with_processing_time(summary_rows(spark, tables_dir), "proc_ts")
     return aggregates.running_statistics(summary, windows.GAPPED_5S_EVERY_10S, "proc_ts").select(

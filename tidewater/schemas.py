@@ -67,18 +67,23 @@ SYMBOLS = T.StructType(
 ENRICHED_EXTRA = ["recordSymbol", "recordName", "src_partition", "src_offset", "msg_ts"]
 ENRICHED_COLUMNS = QUOTE_COLUMNS + ENRICHED_EXTRA
 
-SUMMARY_COLUMNS = [
-    "recordId",
-    "tobBid",
-    "tobAsk",
-    "uniqueBidProviders",
-    "uniqueAskProviders",
-    "sumAllBidSizes",
-    "sumAllAskSizes",
-    "src_partition",
-    "src_offset",
-    "msg_ts",
-]
+_SYMBOL_FIELDS = [T.StructField("recordSymbol", T.StringType()), T.StructField("recordName", T.StringType())]
+_ENRICHED_FIELDS = {f.name: f for f in [*QUOTE_RAW.fields, *_SYMBOL_FIELDS]}
+ENRICHED = T.StructType([_ENRICHED_FIELDS[c] for c in ENRICHED_COLUMNS])
+
+SUMMARY = T.StructType(
+    [
+        T.StructField("recordId", T.IntegerType()),
+        T.StructField("tobBid", T.DoubleType()),
+        T.StructField("tobAsk", T.DoubleType()),
+        T.StructField("uniqueBidProviders", T.ArrayType(T.IntegerType())),
+        T.StructField("uniqueAskProviders", T.ArrayType(T.IntegerType())),
+        T.StructField("sumAllBidSizes", T.IntegerType()),
+        T.StructField("sumAllAskSizes", T.IntegerType()),
+        *MESSAGE_FIELDS[:3],
+    ]
+)
+SUMMARY_COLUMNS = SUMMARY.fieldNames()
 
 STATISTICS = T.StructType(
     [
@@ -94,6 +99,8 @@ STATISTICS = T.StructType(
     ]
 )
 STATISTICS_MEASURES = STATISTICS.fieldNames()[1:]
+_BOUNDS = [T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType())]
+WINDOW_STATISTICS = T.StructType([STATISTICS.fields[0], *_BOUNDS, *STATISTICS.fields[1:]])
 
 SYSLOG_RAW = T.StructType(MESSAGE_FIELDS + [T.StructField("payload", T.StringType())])
 

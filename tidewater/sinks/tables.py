@@ -10,9 +10,9 @@ from tidewater.session import run_dir
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return the stored table.
 
-    Overwrite mode makes a retried job replace its own output instead of appending a second copy.
+    A path that already holds something is an error: nothing stored is ever replaced.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

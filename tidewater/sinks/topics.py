@@ -15,15 +15,19 @@ from tidewater.session import is_directory
 from tidewater.sinks import upserts
 
 
-def write_json_messages(rows: DataFrame, topic: str, columns: list[str], names: list[str] | None = None) -> None:
-    """Append rows as keyless JSON messages (null fields written as null), keeping their input coordinates."""
+def write_json_messages(rows: DataFrame, topic: str, columns: list[str], names: list[str] | None = None,
+                        replay: bool = False) -> None:
+    """Write rows as keyless JSON messages (null fields written as null), keeping their input coordinates.
+
+    A live job that runs a micro-batch again sets ``replay``, which replaces what that batch left behind.
+    """
     out = rows.select(
         "src_partition",
         "src_offset",
         F.lit(None).cast("string").alias("key"),
         json_codec.encode_json(columns, names).alias("value"),
     )
-    out.write.mode("overwrite").parquet(topic)
+    out.write.mode("overwrite" if replay else "error").parquet(topic)
 
 
 def write_kafka(envelopes: DataFrame, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> None:

@@ -62,12 +62,13 @@ def run_enrichment(spark: SparkSession, topic_dir: str, tables_dir: str, out: st
     """Append enriched quotes to ``out/enriched``; returns that folder."""
     stream = enrichment_stream(spark, topic_dir, tables_dir, out, max_files_per_trigger)
     runner.run_with_restart(runner.append_files(stream, f"{out}/enriched", f"{out}/_checkpoints/enriched"), restarts)
+    runner.ensure_table(stream, f"{out}/enriched")
     return f"{out}/enriched"
 
 
-def _table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+def _table_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     """A table another job appends to, read as a stream (all new files per micro-batch unless limited)."""
-    reader = spark.readStream.schema(spark.read.parquet(folder).schema)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -75,7 +76,7 @@ def _table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 def summary_stream(spark: SparkSession, enriched_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The top-of-book summary of the enriched quote table, read as a stream."""
-    return quotes.summarize(_table_stream(spark, enriched_dir, max_files_per_trigger))
+    return quotes.summarize(_table_stream(spark, enriched_dir, schemas.ENRICHED, max_files_per_trigger))
 
 
 def run_summary(spark: SparkSession, enriched_dir: str, out: str, restarts: int = 1,
@@ -83,11 +84,12 @@ def run_summary(spark: SparkSession, enriched_dir: str, out: str, restarts: int
     """Append summary rows to ``out/summary``; returns that folder."""
     stream = summary_stream(spark, enriched_dir, max_files_per_trigger)
     runner.run_with_restart(runner.append_files(stream, f"{out}/summary", f"{out}/_checkpoints/summary"), restarts)
+    runner.ensure_table(stream, f"{out}/summary")
     return f"{out}/summary"
 
 
 def _summary_source(spark: SparkSession, summary_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return _table_stream(spark, summary_dir, max_files_per_trigger)
+    return _table_stream(spark, summary_dir, schemas.SUMMARY, max_files_per_trigger)
 
 
 def summary_from_topic(spark: SparkSession, topic_dir: str, tables_dir: str, job_dir: str,
@@ -195,6 +197,7 @@ def run_window_statistics_watermarked(spark: SparkSession, summary_dir: str, out
     stats = closed_window_statistics(_summary_source(spark, summary_dir).withWatermark("msg_ts", delay))
     sink = f"{out}/window_stats_closed"
     runner.run_with_restart(runner.append_files(stats, sink, f"{out}/_checkpoints/window_closed"), restarts)
+    runner.ensure_table(stats, sink)
     return sink
 
 
@@ -205,6 +208,7 @@ def run_window_statistics_watermarked_from_topic(spark: SparkSession, topic_dir:
     stats = closed_window_statistics(summary_from_topic(spark, topic_dir, tables_dir, out, dedupe_delay=delay))
     sink = f"{out}/window_stats_closed"
     runner.run_with_restart(runner.append_files(stats, sink, f"{out}/_checkpoints/window_closed"), restarts)
+    runner.ensure_table(stats, sink)
     return sink
 
 
@@ -212,18 +216,14 @@ def run_window_statistics_watermarked_from_topic(spark: SparkSession, topic_dir:
 def quote_enrichment_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Continuous enrichment of the quote topic, restarted once from its checkpoint; the appended output."""
     out = out or run_dir(spark, "quote_enrichment_stream")
-    return spark.read.parquet(run_enrichment(spark, tables_dir, tables_dir, out)).select(*schemas.ENRICHED_COLUMNS)
+    return spark.read.schema(schemas.ENRICHED).parquet(run_enrichment(spark, tables_dir, tables_dir, out))
 
 
 def quote_summary_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Continuous summary of the enriched quote stream, restarted once from its checkpoint."""
     out = out or run_dir(spark, "quote_summary_stream")
     enriched = run_enrichment(spark, tables_dir, tables_dir, out)
-    return spark.read.parquet(run_summary(spark, enriched, out)).select(*schemas.SUMMARY_COLUMNS)
-
-
-def _summary_for(spark: SparkSession, tables_dir: str, out: str) -> str:
-    return run_summary(spark, run_enrichment(spark, tables_dir, tables_dir, out), out)
+    return spark.read.schema(schemas.SUMMARY).parquet(run_summary(spark, enriched, out))
 
 
 def quote_statistics_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -254,4 +254,4 @@ def quote_window_stats_watermarked(spark: SparkSession, tables_dir: str, out: st
     """Per-window hop statistics of the windows the watermark has closed, in append mode."""
     out = out or run_dir(spark, "quote_window_stats_watermarked")
     sink = run_window_statistics_watermarked_from_topic(spark, tables_dir, tables_dir, out)
-    return spark.read.parquet(sink)
+    return spark.read.schema(schemas.WINDOW_STATISTICS).parquet(sink)

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.session import exists, is_directory
 
 
-
 def file_topic(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed topic read as a stream, all new files in a micro-batch or at most ``max_files_per_trigger``.
 
@@ -110,6 +109,14 @@ def run_with_restart(start: Callable[[], StreamingQuery], restarts: int = 1) ->
         run_available(start)
 
 
+def ensure_table(rows: DataFrame, folder: str, batch: str = "") -> None:
+    """Give the table that a job writes to ``folder`` its columns when no input has come yet; ``batch`` names the
+    subfolder for tables that are stored by micro-batch."""
+    spark = rows.sparkSession
+    if not exists(spark, folder):
+        spark.createDataFrame([], rows.schema).write.parquet(f"{folder}/{batch}".rstrip("/"))
+
+
 def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """The rows a ``foreachBatch`` sink wrote, without the batch folder column."""
     return spark.read.parquet(folder).select(*columns)

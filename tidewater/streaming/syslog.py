@@ -41,7 +41,7 @@ def _publish_rows_and_json(out: str, names: list[str]):
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         batch_df.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
         stored = batch_df.sparkSession.read.parquet(f"{out}/rows/batch_id={batch_id}")
-        topics.write_json_messages(stored, f"{out}/topic/batch_id={batch_id}", names)
+        topics.write_json_messages(stored, f"{out}/topic/batch_id={batch_id}", names, replay=True)
 
     return handle
 
@@ -54,6 +54,7 @@ def _run_snapshot_enrichment(spark: SparkSession, tables_dir: str, out: str, str
     enriched = enrich.join_snapshot(logs, hosts, names)
     start = runner.for_each_batch(enriched, _publish_rows_and_json(out, out_names), f"{out}/_checkpoints/enrich")
     runner.run_with_restart(start)
+    runner.ensure_table(enriched, f"{out}/rows", "batch_id=-1")
     return runner.read_batches(spark, f"{out}/rows", ["src_partition", "src_offset", *out_names])
 
 
@@ -92,6 +93,7 @@ def syslog_enrich_preloaded_stream(spark: SparkSession, tables_dir: str, out: st
     start = runner.for_each_batch(enriched, _publish_rows_and_json(out, schemas.ENRICHED_LOG_SQL),
                                   f"{out}/_checkpoints/preloaded")
     runner.run_with_restart(start)
+    runner.ensure_table(enriched, f"{out}/rows", "batch_id=-1")
     return runner.read_batches(spark, f"{out}/rows", ["src_partition", "src_offset", *schemas.ENRICHED_LOG_SQL])
 
 
@@ -108,6 +110,7 @@ def topic_relay_stream(spark: SparkSession, tables_dir: str, out: str | None = N
         batch_df.unpersist()
 
     runner.run_with_restart(runner.for_each_batch(classified, handle, f"{out}/_checkpoints/relay"))
+    runner.ensure_table(batch.relay_messages(classified), f"{out}/sink", "batch_id=-1")
     return runner.read_batches(spark, f"{out}/sink", ["src_partition", "src_offset", "key", "value"])
 
 
@@ -199,6 +202,7 @@ def syslog_enrich_stateful_stream(spark: SparkSession, tables_dir: str, out: str
     start = runner.for_each_batch(enriched, _publish_rows_and_json(out, schemas.ENRICHED_LOG_TYPED),
                                   f"{out}/_checkpoints/stateful")
     runner.run_with_restart(start)
+    runner.ensure_table(enriched, f"{out}/rows", "batch_id=-1")
     return runner.read_batches(spark, f"{out}/rows", ["src_partition", "src_offset", *schemas.ENRICHED_LOG_TYPED])
 
 
