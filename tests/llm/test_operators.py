@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -197,19 +199,45 @@ def test_scores_are_probabilities_of_a_model_of_the_other_texts(spark, documents
     rows = language_model.score_documents(frame, F.col("doc_id") % 10 == 0).collect()
     held_out = [r for r in rows if r.held_out and r.doc_id < 200]
     assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
-    words = {"keys": np.arange(4), "n": np.array([50, 30, 20, 10]), "frequent": np.array([True] * 4 + [False])}
-    runs = [{"keys": np.array([0 << 32 | 1, 1 << 32 | 2]), "n": np.array([20, 15])}, {"keys": np.array([0 << 32 | 2]), "n": np.array([12])}]
-    model = language_model.Automaton(words, runs, 110, 4)
-    unseen = 10 ** float(language_model.unigram_weight(np.array([0]), 110, 4)[0])
-    for state in range(len(model.failure)):
-        rare, at = unseen, state
-        while at:
-            rare, at = rare * 10 ** model.backoff[at], model.failure[at]
-        assert abs(sum(10 ** model.weight(state, w) for w in range(4)) + rare - 1) < 1e-9
+    trained = [(r[1] or "").lower().split() + [None] for r in rows_of([*texts, *ODD]) if r[0] % 10]
+    n = Counter(tuple(t[k : k + size]) for t in trained for size in (1, 2, 3) for k in range(len(t) - size + 1))
+    total, followers = sum(map(len, trained)), defaultdict(set)
+    words = [run[0] for run in n if len(run) == 1]
+    for run in n:
+        followers[run[:-1]].add(run[-1])
+
+    @cache
+    def backoff(before):
+        if before not in n:
+            return 1
+        known = followers[before]
+        return 0.5 * len(known) / n[before] / (1 - sum(probability(before[1:], w) for w in known))
+
+    @cache
+    def probability(before, word):
+        if not before:
+            return 10 ** float(language_model.unigram_weight(np.array([n[word,]]), total, len(words))[0])
+        return (n[*before, word] - 0.5) / n[before] if (*before, word) in n else backoff(before) * probability(before[1:], word)
+
+    for before in [(), *(run for run in list(n) if len(run) < 3 and run[-1] is not None)]:
+        assert abs(sum(probability(before, w) for w in [*words, "never seen"]) - 1) < 1e-9
+    for r in rows:
+        if r.doc_id < 200:
+            t = [*texts[r.doc_id].split(), None]
+            assert abs(r.score - sum(np.log10(probability(tuple(t[max(0, k - 2) : k]), w)) for k, w in enumerate(t))) < 1e-6
     assert language_model.score_documents(documents, F.lit(False)).count() == documents.count()
     assert language_model.score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_a_run_seen_once_counts_in_a_large_corpus(spark):
+    filler = [(k, prose(k, 5000), False) for k in range(1, 61)]
+    frame = spark.createDataFrame([*filler, (100, "alpha beta gamma", False), (101, "alpha beta gamma", True)], "doc_id long, text string, held boolean")
+    found = {r.doc_id: r for r in language_model.score_documents(frame, F.col("held")).collect()}[101]
+    vocabulary = len({w for _, text, _ in filler for w in text.split()}) + 4
+    first = float(language_model.unigram_weight(np.array([1]), found.train_tokens, vocabulary)[0])
+    assert abs(found.score - (first + 3 * np.log10(0.5))) < 1e-9
+
+
 def test_misspelled_terms_are_found_and_quoted_ones_count_less(spark, documents, empty):
     # Insults made up for this test.
     toxic = [prose(k, 30) + f" you {'blockhead' if k % 2 else 'numbskull'} " + prose(-k, 30) for k in range(60)]

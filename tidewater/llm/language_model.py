@@ -1,36 +1,38 @@
-"""Scoring texts with a backoff language model built as an automaton from the whole corpus.
+"""Scoring texts with a backoff language model of the whole corpus.
 
-A state is a run of words the model knows what follows it. An arc leads on by a word and carries its
-log-probability. Where a state has no arc for the next word, its failure arc leads to the state without the first
-word, at the price of the backoff weight. A text is scored in one pass from left to right.
+The model knows every run of up to three words that occurs in training. A word's probability is that of the run it
+ends; if the run is unknown, it is the word's probability after the last words but one fewer, times the backoff weight
+of the words before it.
 
-Counts cover every word of the corpus, whose vocabulary grows without end. What each task needs at hand is bounded:
-words that make up a millionth of all words or more, of which there are a million at most, and runs of a hundred
-thousandth or more. Words below that occur too seldom to burden any task, so their counts are joined to the texts.
+Nothing of the model is held in one place, as it grows with the corpus. Texts are handled in slices. A slice sends its
+distinct runs to the tasks they belong to by their hash. These add up what all slices say of a run, and send the sums
+back in the order they were asked in. A frequent run comes once from each slice, so it burdens no task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.sharing import Shared
-from tidewater.llm.texts import Texts, slices
+from tidewater.llm.texts import Texts, mix, slices
 from tidewater.session import run_dir, table_path
 
-# Least share of all training tokens for a word, and for a run of words, to be part of the automaton.
-WORD_SHARE = 1e-6
-RUN_SHARE = 1e-5
 LONGEST_RUN = 3
 ADDED = 0.1
 DISCOUNT = 0.5
 # Stands for the end of a text among the hashes of words.
 END = np.int64(1)
-_HELD_KEYS = 1_000_000
+# Tokens of the corpus for each group of runs that is added up at once.
+GROUP_TOKENS = 1_000_000
+
+_SLICE = "slice long, tokens long, trained long, doc_id array<long>, held_out array<boolean>, sizes array<int>, words binary, places binary"
+_ASKED = "slice long, step int, length int, part int, keys binary, amounts binary"
+_TOTALS = "slice long, step int, length int, part int, totals binary, words long"
+_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -39,223 +41,222 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes, texts.first_word + np.arange(len(texts) + 1)
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted key among the sorted ``keys``, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1, dtype=np.int64)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, place, -1)
-
+def unigram_weight(n: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """The log-probability of words seen ``n`` times, with 0.1 added to each count and one word kept for the unseen."""
+    return np.log10((n + ADDED) / (total + ADDED * (distinct + 1)))
 
-def known_runs(hashes: np.ndarray, starts: np.ndarray, words: dict[str, np.ndarray], runs: list[dict[str, np.ndarray]]) -> list[np.ndarray]:
-    """For each length, the known run of so many words that ends at each token, or -1.
 
-    A run's key is made of the run without its last word, and that word.
+def _slice_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each slice of texts: its distinct words, and which of them stands at each token."""
+    for batch in batches:
+        for texts in slices(batch.column("text")):
+            hashes, starts = tokens(texts)
+            words, places = np.unique(hashes, return_inverse=True)
+            rows = batch.slice(texts.first_row, len(texts))
+            held_out, sizes = rows.column("held_out").to_numpy(zero_copy_only=False), np.diff(starts)
+            yield pa.RecordBatch.from_pydict({
+                "slice": rows.column("row")[:1],
+                "tokens": pa.array([len(hashes)]),
+                "trained": pa.array([int(sizes[~held_out].sum())]),
+                "doc_id": pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                "held_out": pa.array([held_out], pa.list_(pa.bool_())),
+                "sizes": pa.array([sizes], pa.list_(pa.int32())),
+                "words": pa.array([words.tobytes()]),
+                "places": pa.array([pa.compress(places.astype(np.int32).tobytes(), "zstd", asbytes=True)]),
+            })
+
+
+class Runs:
+    """The runs of one slice by their length less one, and what is known of each.
+
+    ``at`` has the run that ends at each token, or -1; ``keys`` the distinct runs, sorted; ``last`` a token that each
+    ends at; ``own`` how often each occurs in this slice's training texts. ``n`` is that number for the whole corpus,
+    ``slices`` how many slices have the run, and ``tested`` how many have it in a held-out text.
     """
-    found = [_find(words["keys"], hashes)]
-    for known in runs:
-        found.append(_find(known["keys"], next_keys(found, starts, words)))
-    return found
-
-
-def next_keys(found: list[np.ndarray], starts: np.ndarray, words: dict[str, np.ndarray]) -> np.ndarray:
-    """The key of the run ending at each token that is a word longer than the last length of ``found``, or -1.
 
-    A run can only be frequent if it is so without its first and without its last word.
-    """
-    longest, word = found[-1], found[0]
-    keys = np.full(len(word), -1, dtype=np.int64)
-    follows = np.ones(len(word), dtype=bool)
-    follows[starts[:-1]] = False
-    before = longest[:-1]
-    possible = follows[1:] & (before >= 0) & (longest[1:] >= 0)
-    if len(found) == 1:
-        frequent = words["frequent"]
-        possible &= frequent[before] & frequent[word[1:]]
-    keys[1:][possible] = before[possible] << 32 | word[1:][possible]
-    return keys
-
-
-def _count(texts_in: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each key occurs in all texts: ``key`` and ``n``. Tasks add up their own counts first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            for texts in slices(batch.column("text")):
-                some, n = np.unique(keys_of(*tokens(texts)), return_counts=True)
-                n = n[some != -1]
-                all_keys = np.concatenate((keys, some[some != -1]))
-                order = np.argsort(all_keys, kind="stable")
-                all_keys, n = all_keys[order], np.concatenate((counts, n))[order]
-                first = np.flatnonzero(np.append(True, all_keys[1:] != all_keys[:-1])[: len(all_keys)])
-                keys, counts = all_keys[first], np.add.reduceat(n, first) if len(first) else n
-                if len(keys) > _HELD_KEYS:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
-                    keys, counts = keys[:0], counts[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
-
-    return texts_in.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _frequent(counts: DataFrame, least: float) -> dict[str, np.ndarray]:
-    """The keys that occur ``least`` times or more, sorted. As a share of all tokens bounds them, they fit anywhere."""
-    rows = counts.where(F.col("n") >= least).toArrow()
-    keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
-    order = np.argsort(keys)
-    return {"keys": keys[order], "n": n[order]}
-
-
-class Automaton:
-    """States and arcs of the model, from the counts of its words and runs."""
-
-    def __init__(self, words: dict[str, np.ndarray], runs: list[dict[str, np.ndarray]], total: int, distinct: int) -> None:
-        self.words, self.runs = words, runs
-        self.word_weight = unigram_weight(words["n"], total, distinct)
-        self.weights = self.word_weight.tolist()
-        # State 0 knows every word. The others are the runs that a longer run continues, numbered as they are met.
-        self.failure, self.backoff = [0], [0.0]
-        self.arcs: dict[int, tuple[float, int]] = {}
-        states: list[dict[int, int]] = [{} for _ in range(len(runs) + 1)]
-        for length, known in enumerate(runs):
-            for run in np.unique(known["keys"] >> 32).tolist():
-                states[length][run] = len(self.failure)
-                self.failure.append(self._shorter_state(length, run, states))
-                self.backoff.append(0.0)
-        self.after_word = [states[0].get(w, 0) for w in range(len(words["n"]))]
-        for length, known in enumerate(runs):
-            shorter = words["n"] if length == 0 else runs[length - 1]["n"]
-            prefix, word = known["keys"] >> 32, known["keys"] & 0xFFFFFFFF
-            share = (known["n"] - DISCOUNT) / shorter[prefix]
-            fallback = np.array([10 ** self.weight(self.failure[states[length][p]], w) for p, w in zip(prefix.tolist(), word.tolist())])
-            for k, (p, w) in enumerate(zip(prefix.tolist(), word.tolist())):
-                target = states[length + 1].get(k)
-                if target is None:
-                    target = self._shorter_state(length + 1, k, states)
-                self.arcs[states[length][p] << 32 | w] = float(np.log10(share[k])), target
-            # What the arcs of a state leave of its probability goes to all other words.
-            used, covered = np.bincount(prefix, share), np.bincount(prefix, fallback)
-            for p, state in states[length].items():
-                self.backoff[state] = float(np.log10(max(1 - used[p], 1e-9) / max(1 - covered[p], 1e-9)))
-
-    def _shorter_state(self, length: int, run: int, states: list[dict[int, int]]) -> int:
-        """The state of the longest end of a run, shorter than itself, that is one."""
-        words = []
-        while length:
-            key = int(self.runs[length - 1]["keys"][run])
-            words.append(key & 0xFFFFFFFF)
-            run, length = key >> 32, length - 1
-        words.reverse()
-        while words:
-            run, length = words[0], 0
-            for w in words[1:]:
-                place = int(_find(self.runs[length]["keys"], np.array([run << 32 | w]))[0])
-                if place < 0:
-                    break
-                run, length = place, length + 1
-            if length == len(words) - 1 and run in states[length]:
-                return states[length][run]
-            words = words[1:]
-        return 0
-
-    def weight(self, state: int, word: int) -> float:
-        """The log-probability of a word in a state."""
-        total = 0.0
-        while state:
-            if arc := self.arcs.get(state << 32 | word):
-                return total + arc[0]
-            total += self.backoff[state]
-            state = self.failure[state]
-        return total + float(self.word_weight[word])
-
-    def score(self, words: list[int]) -> float:
-        """The log-probability of a text, given its words' places in the automaton.
-
-        A word that has none is -1. It adds the price of failing down to state 0; its own part is still to come.
+    def __init__(self, row: dict, answers: pa.Table) -> None:
+        self.slice, self.doc_id, self.held_out = row["slice"], row["doc_id"], np.array(row["held_out"], dtype=bool)
+        sizes = np.array(row["sizes"])
+        self.starts = np.append(0, np.cumsum(sizes))
+        size = int(self.starts[-1])
+        places = np.frombuffer(pa.decompress(row["places"], size * 4, "zstd"), dtype=np.int32)
+        hashes = key = np.frombuffer(row["words"], dtype=np.uint64)[places]
+        before = np.arange(size) - np.repeat(self.starts[:-1], sizes)
+        test = np.repeat(self.held_out, sizes)
+        self.at, self.keys, self.last, self.own, self.in_test = [], [], [], [], []
+        for length in range(LONGEST_RUN):
+            if length:
+                key = np.append(np.uint64(0), mix(key[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]))
+            ends = np.flatnonzero(before >= length)
+            keys, last, run = np.unique(key[ends], return_index=True, return_inverse=True)
+            at = np.full(size, -1)
+            at[ends] = run
+            self.at.append(at)
+            self.keys.append(keys)
+            self.last.append(ends[last])
+            self.own.append(np.bincount(run, ~test[ends], len(keys)))
+            self.in_test.append(np.bincount(run, test[ends], len(keys)) > 0)
+        self.answers: dict[tuple[int, int], list[bytes]] = {}
+        for step, length, _, totals in sorted(zip(*(answers[c].to_pylist() for c in ("step", "length", "part", "totals")))):
+            self.answers.setdefault((step, length), []).append(totals)
+        self.n, self.slices, self.tested = [], [], []
+        if self.answers:
+            for length in range(LONGEST_RUN - 1):
+                for known, total in zip((self.n, self.slices, self.tested), self.totals(0, length, 3)):
+                    known.append(total)
+
+    def totals(self, step: int, length: int, amounts: int) -> np.ndarray:
+        """The sums that came back for the runs asked for, a row for each amount."""
+        parts = [np.frombuffer(t).reshape(amounts, -1) for t in self.answers.get((step, length), [])]
+        return np.concatenate(parts, axis=1) if parts else np.zeros((amounts, 0))
+
+    def shared(self) -> np.ndarray:
+        """Which of the longest runs other slices may have too: those whose shorter runs others have."""
+        last, shorter = self.last[-1], self.at[-2]
+        return (self.slices[-1][shorter[last - 1]] > 1) & (self.slices[-1][shorter[last]] > 1)
+
+    def count_longest(self) -> None:
+        """Fill in how often the longest runs occur in the whole corpus."""
+        n = self.own[-1].copy()
+        n[self.shared()] = self.totals(1, LONGEST_RUN - 1, 1)[0]
+        self.n.append(n)
+
+    def followers(self, length: int, total: int, distinct: int) -> np.ndarray:
+        """For each run: how many words are known to follow it, and their probability after one word fewer.
+
+        A follower that several slices have counts in each by the share of its occurrences there.
         """
-        total, state = 0.0, 0
-        arcs, backoff, failure, weight, after = self.arcs.get, self.backoff, self.failure, self.weights, self.after_word
-        for word in words:
-            while state:
-                if arc := arcs(state << 32 | word):
-                    break
-                total += backoff[state]
-                state = failure[state]
-            if state:
-                total += arc[0]
-                state = arc[1]
-            elif word >= 0:
-                total += weight[word]
-                state = after[word]
-        return total
+        last = self.last[length + 1]
+        share = self.own[length + 1] / np.maximum(self.n[length + 1], 1)
+        if length:
+            shorter = self.n[length][self.at[length][last]] - DISCOUNT
+            weight = shorter / np.maximum(self.n[length - 1][self.at[length - 1][last - 1]], 1)
+        else:
+            weight = 10 ** unigram_weight(self.n[0][self.at[0][last]], total, distinct)
+        run = self.at[length][last - 1]
+        return np.stack([np.bincount(run, w, len(self.keys[length])) for w in (share, share * weight)])
+
+    def asked_followers(self, length: int) -> np.ndarray:
+        """Which runs' followers must be added up over slices: those that a held-out text has, and several slices."""
+        return (self.slices[length] > 1) & (self.tested[length] > 0)
+
+    def scores(self, total: int, distinct: int) -> dict[str, pa.Array]:
+        """Every text's log-probability, by word counts alone and by the model."""
+        word = self.n[0][self.at[0]]
+        base = score = unigram_weight(word, total, distinct)
+        for length in range(LONGEST_RUN - 1):
+            n, followers = self.n[length], self.followers(length, total, distinct)
+            asked = self.asked_followers(length)
+            followers[:, asked] = self.totals(2, length, 2)
+            # At least the discounts of the shorter run, or the unseen word, are left to words that don't follow.
+            least = 10 ** unigram_weight(np.zeros(1), total, distinct)
+            if length:
+                least = DISCOUNT / np.maximum(self.n[length - 1][self.at[length - 1][self.last[length]]], 1)
+            left = DISCOUNT * np.round(followers[0]) / np.maximum(n, 1)
+            backoff = np.log10(np.where(n > 0, left / np.maximum(1 - followers[1], least), 1), where=(n == 0) | (left > 0), out=np.zeros(len(n)))
+            ends = np.flatnonzero(self.at[length + 1] >= 0)
+            longer, before = self.n[length + 1][self.at[length + 1][ends]], self.at[length][ends - 1]
+            known = np.log10(np.maximum(longer - DISCOUNT, DISCOUNT) / np.maximum(n[before], 1))
+            score = score.copy()
+            score[ends] = np.where(longer > 0, known, score[ends] + backoff[before])
+        first = self.starts[:-1]
+        return {
+            "doc_id": pa.array(self.doc_id, pa.int64()),
+            "held_out": pa.array(self.held_out),
+            "n_tokens": pa.array(np.diff(self.starts)),
+            "n_known": pa.array(np.add.reduceat(word > 0, first, dtype=np.int64)),
+            "base_score": pa.array(np.add.reduceat(base, first)),
+            "score": pa.array(np.add.reduceat(score, first)),
+        }
+
+
+def _add_up(asked: DataFrame) -> DataFrame:
+    """The amounts of each run added up over all slices, for every slice that named it.
+
+    ``words`` adds up to the number of distinct words in training.
+    """
 
+    def add(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, dtype=np.uint64) for k in table["keys"].to_pylist()]
+        amounts = [np.frombuffer(a).reshape(-1, len(k)) for a, k in zip(table["amounts"].to_pylist(), keys)]
+        sizes = np.array([len(k) for k in keys])
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.stack([np.bincount(place, a) for a in np.concatenate(amounts, axis=1)])
+        is_word = np.zeros(len(distinct), dtype=bool)
+        is_word[place[np.repeat(table["length"].to_numpy() == 0, sizes)]] = True
+        words = np.zeros(len(keys), dtype=np.int64)
+        words[0] = np.count_nonzero(is_word & (sums[0] > 0))
+        ends = np.cumsum(sizes)
+        totals = [sums[:, place[b - n : b]].tobytes() for b, n in zip(ends, sizes)]
+        return table.select(["slice", "step", "length", "part"]).append_column("totals", pa.array(totals, pa.binary())).append_column("words", pa.array(words))
 
-def unigram_weight(n: np.ndarray, total: int, distinct: int) -> np.ndarray:
-    """The log-probability of words seen ``n`` times, with 0.1 added to each count and one word kept for the unseen."""
-    return np.log10((n + ADDED) / (total + ADDED * (distinct + 1)))
+    return asked.groupBy("part").applyInArrow(add, _TOTALS)
 
 
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """Score every text with a model of those that aren't ``held_out``.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
-    ``train_tokens``, ``base_score`` (log10-probability by word counts alone) and ``score`` (by the automaton). A null
+    ``train_tokens``, ``base_score`` (log10-probability by word counts alone) and ``score`` (by the model). A null
     text counts as empty: it has its end only. Repeated rows are scored and counted each. Without training texts
     all tokens are unseen. Other columns are left out.
     """
     spark, path = documents.sparkSession, run_dir(documents.sparkSession, "language-model")
-    training = documents.where(~F.coalesce(held_out, F.lit(False))).select("text")
-    _count(training, lambda hashes, starts: hashes).write.parquet(f"{path}/words")
-    counts = spark.read.parquet(f"{path}/words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words = _frequent(counts, WORD_SHARE * total)
-    words["frequent"] = np.append(words["n"] >= RUN_SHARE * total, False)
-    runs: list[dict[str, np.ndarray]] = []
-    for _ in range(LONGEST_RUN - 1):
-        known = spark.sparkContext.broadcast((words, list(runs)))
-
-        def keys_of(hashes: np.ndarray, starts: np.ndarray, known=known) -> np.ndarray:
-            words, runs = known.value
-            return next_keys(known_runs(hashes, starts, words, runs), starts, words)
-
-        runs.append(_frequent(_count(training, keys_of), RUN_SHARE * total))
-    model = Shared(spark, Automaton(words, runs, total, distinct))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = model.get()
-        weights = np.append(automaton.word_weight, 0.0)
-        for batch in batches:
-            for texts in slices(batch.column("text")):
-                hashes, starts = tokens(texts)
-                place = _find(automaton.words["keys"], hashes)
-                listed = place.tolist()
-                rare = np.flatnonzero(place < 0)
-                rows = batch.slice(texts.first_row, len(texts))
-                yield pa.RecordBatch.from_pydict({
-                    "row": rows.column("row"),
-                    "doc_id": rows.column("doc_id").cast(pa.int64()),
-                    "held_out": rows.column("held_out"),
-                    "n_tokens": pa.array(np.diff(starts)),
-                    "n_known": pa.array(np.add.reduceat(place >= 0, starts[:-1], dtype=np.int64)),
-                    "base_score": pa.array(np.add.reduceat(weights[place], starts[:-1])),
-                    "score": pa.array([automaton.score(listed[a:b]) for a, b in zip(starts, starts[1:])]),
-                    "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, starts), pa.int32()), pa.array(hashes[rare])),
-                })
-
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    numbered.mapInArrow(run, schema).write.parquet(f"{path}/scores")
-    scored = spark.read.parquet(f"{path}/scores")
-    seen = counts.where(F.col("n") < WORD_SHARE * total).withColumnRenamed("key", "word")
-    weight = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / (total + ADDED * (distinct + 1)))
-    rare = scored.select("row", F.explode("rare").alias("word")).join(seen, "word", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(weight).alias("more")
-    )
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"),
+    numbered = documents.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"
     )
+    numbered.mapInArrow(_slice_rows, _SLICE).write.parquet(f"{path}/slices")
+    texts = spark.read.parquet(f"{path}/slices")
+    size, total = texts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
+    edges = np.arange(size // GROUP_TOKENS + 2)
+    distinct = 0
+
+    def ask(step: int, answers: DataFrame) -> DataFrame:
+        """What each slice asks for: the counts of short runs, then those of the longest, then their followers."""
+
+        def run(left: pa.Table, right: pa.Table) -> pa.Table:
+            rows: list[tuple] = []
+            for row in left.to_pylist():
+                runs = Runs(row, right)
+                wanted = []
+                if step == 0:
+                    for k in range(LONGEST_RUN - 1):
+                        wanted.append((k, runs.keys[k], np.stack((runs.own[k], np.ones(len(runs.keys[k])), runs.in_test[k]))))
+                elif step == 1:
+                    shared = runs.shared()
+                    wanted.append((LONGEST_RUN - 1, runs.keys[-1][shared], runs.own[-1][None, shared]))
+                else:
+                    runs.count_longest()
+                    for k in range(LONGEST_RUN - 1):
+                        asked = runs.asked_followers(k)
+                        wanted.append((k, runs.keys[k][asked], runs.followers(k, total, distinct)[:, asked]))
+                for length, keys, amounts in wanted:
+                    part = (keys >> np.uint64(32)) * np.uint64(len(edges) - 1) >> np.uint64(32)
+                    cuts = np.searchsorted(part, edges.astype(np.uint64))
+                    rows += [
+                        (runs.slice, step, length, p, keys[a:b].tobytes(), amounts[:, a:b].tobytes())
+                        for p, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())) if a < b
+                    ]
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+            columns = zip(*rows) if rows else [[]] * len(kinds)
+            return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], ["slice", "step", "length", "part", "keys", "amounts"])
+
+        return texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(run, _ASKED)
+
+    answers = spark.createDataFrame([], _TOTALS)
+    for step in range(3):
+        _add_up(ask(step, answers)).write.parquet(f"{path}/totals/step-{step}")
+        answers = spark.read.schema(_TOTALS).parquet(*(f"{path}/totals/step-{k}" for k in range(step + 1)))
+        if step == 0:
+            distinct = answers.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        runs = Runs(left.to_pylist()[0], right)
+        runs.count_longest()
+        return pa.table(runs.scores(total, distinct))
+
+    scored = texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, _SCORES)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
