@@ -346,29 +346,23 @@ def test_a_host_row_valid_for_a_year_is_not_copied(spark):
     assert {r["src_offset"]: r["hostname0"] for r in joined.collect()} == {1: "first", 2: "first", 3: "second"}
 
 
-def test_the_state_of_an_address_does_not_depend_on_the_size_of_chunks():
-    import pandas as pd
-
-    from tidewater.streaming import state
-
-    class Held:
-        exists = False
-
-        def update(self, value):
-            self.value = value
+def test_a_busy_address_of_a_micro_batch_spreads_over_tasks_and_keeps_its_last_host(spark):
+    from tidewater.streaming.syslog import join_micro_batch
 
     # Logs and host rows of one address, out of order, made up for this test.
-    rows = pd.DataFrame({
-        "kind": ["log", "host"] * 30, "t": [(37 * k) % 60 for k in range(60)], "lsn": [2**53 + k for k in range(60)],
-        "src_partition": 0, "src_offset": range(60), "message_timestamp": None, "hostname": None, "app": None,
-        "host_ip": "a", "host_hostname": [f"h{k}" for k in range(60)],
-    })
-    results = []
-    for size in (7, 60):
-        held = Held()
-        parts = state.last_seen_step(("a",), iter([rows[k : k + size] for k in range(0, 60, size)]), held)
-        results.append((sorted(map(tuple, pd.concat(list(parts))[["src_offset", "hostname0"]].to_numpy())), held.value))
-    assert results[0] == results[1]
+    order = [(37 * k) % 60 for k in range(60)]
+    logs = _logs(spark, [60.0 * t + 30 for t in order])
+    hosts = _hosts(spark, [(2**53 + t, 60.0 * t, "u", f"h{t}") for t in order if t >= 10])
+    address = hosts.first()["ip_address"]
+    seen = spark.createDataFrame([(address, "older", 0), (address, "old", 1)], "ip_address string, hostname string, batch_id long")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = join_micro_batch(logs, hosts, seen).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert {r["src_offset"]: r["hostname0"] for r in rows} == {k + 1: f"h{t}" if t >= 10 else "old" for k, t in enumerate(order)}
+    assert len({r["task"] for r in rows}) > 1
 
 
 def test_log_positions_stay_whole_numbers_on_their_way_to_pandas(spark):

@@ -8,8 +8,10 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.plans import quotes as quote_plans
+from tidewater.plans import iptable
 from tidewater.plans import syslog as log_plans
 from tidewater.sinks import topics, upserts
 from tidewater.streaming import quotes as quote_streams
@@ -264,6 +266,19 @@ def test_typed_stream_resumes_without_loss_or_repeats(spark, sf001, scratch_dir)
     assert_same_rows(spark_rows(typed), spark_rows(log_plans.syslog_enrich_typed(spark, sf001)))
 
 
+def test_later_logs_take_the_last_host_row_of_earlier_micro_batches(spark, sf001, scratch_dir):
+    topic, logs = _stage(sf001, scratch_dir, "syslog_raw", 2)
+    shutil.copy(os.path.join(sf001, "ip_changes.parquet"), topic)
+    out = os.path.join(scratch_dir, "last-seen")
+    shutil.copy(logs[0], topic)
+    first = {(r.src_partition, r.src_offset) for r in log_streams.syslog_enrich_stateful_stream(spark, topic, out).collect()}
+    shutil.copy(logs[1], topic)
+    later = [r for r in log_streams.syslog_enrich_stateful_stream(spark, topic, out).collect() if (r.src_partition, r.src_offset) not in first]
+    upserts = iptable.ip_changes_normalize(spark, sf001).where("op = 'u'")
+    last = {r.ip_address: r.name for r in upserts.groupBy("ip_address").agg(F.max_by("hostname", F.struct("change_ts", "lsn")).alias("name")).collect()}
+    assert later and all(r.hostname0 == last[r.ip_address] for r in later)
+
+
 @pytest.mark.parametrize("job", [
     log_streams.syslog_enrich_sql_stream, log_streams.syslog_enrich_stateful_stream, log_streams.topic_relay_stream,
     log_streams.syslog_enrich_cdc_stream, quote_streams.quote_summary_stream, quote_streams.quote_statistics_stream,

@@ -1,9 +1,8 @@
-"""Keyed state functions for ``applyInPandasWithState``: the change-aware join and the last-seen join.
+"""Keyed state functions for ``applyInPandasWithState``: the change-aware join and the keyed pass-through.
 
-Both run per IP address over a tagged union of logs and host changes. Spark hands each address's rows of one
-micro-batch to the function in Arrow chunks. The change-aware join folds them one at a time; the last-seen join
-needs an address's rows of the micro-batch in order, so it takes them together. State per address is one log and
-one host row.
+The join runs per IP address over a tagged union of logs and host changes. Spark hands each address's rows of one
+micro-batch to the function in Arrow chunks, which it folds one at a time. State per address is one log and one host
+row.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 # Ship this module's code inside the tasks that run it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The tagged union both functions read. ``kind`` is 'log' or 'host'; times are epoch microseconds.
+# The tagged union the join reads. ``kind`` is 'log' or 'host'; times are epoch microseconds.
 UNION_SCHEMA = T.StructType(
     [
         T.StructField("ip_address", T.StringType()),
@@ -120,74 +119,6 @@ def cdc_step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     yield pd.DataFrame(out, columns=CDC_OUTPUT.fieldNames())
 
 
-# ---- last-seen join ----------------------------------------------------------------------------------
-LAST_SEEN_STATE = T.StructType(
-    [
-        T.StructField("host_ip", T.StringType()),
-        T.StructField("host_hostname", T.StringType()),
-    ]
-)
-LAST_SEEN_OUTPUT = T.StructType(
-    [
-        T.StructField("src_partition", T.IntegerType()),
-        T.StructField("src_offset", T.LongType()),
-        T.StructField("message_timestamp", T.StringType()),
-        T.StructField("hostname", T.StringType()),
-        T.StructField("app", T.StringType()),
-        T.StructField("ip_address", T.StringType()),
-        T.StructField("ip_address0", T.StringType()),
-        T.StructField("hostname0", T.StringType()),
-    ]
-)
-
-
-def last_seen_step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Enrich an address's logs with the last host row seen before each of them.
-
-    The rows of one micro-batch are ordered by time, host rows first on equal times and by lsn among host rows,
-    in however many chunks they come. A log with no host row seen yet is dropped for good; a host row overwrites
-    the stored one and emits nothing.
-    """
-    (ip,) = key
-    current = tuple(state.get) if state.exists else None
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    pdf = pdf.assign(_rank=(pdf["kind"] == "log").astype(int)).sort_values(
-        ["t", "_rank", "lsn"], na_position="last", kind="stable"
-    )
-    is_host = (pdf["kind"] == "host").to_numpy()
-    is_log = ~is_host
-    # Position of the last host row at or before each row (-1 when none yet in this chunk).
-    last_pos = np.maximum.accumulate(np.where(is_host, np.arange(len(pdf)), -1))
-    before = last_pos < 0
-    ips = pdf["host_ip"].to_numpy(dtype=object)
-    names = pdf["host_hostname"].to_numpy(dtype=object)
-    at = np.clip(last_pos, 0, None)
-    prior_ip, prior_name = current if current is not None else (None, None)
-    seen_ip = np.where(before, prior_ip, ips[at]) if len(pdf) else ips
-    seen_name = np.where(before, prior_name, names[at]) if len(pdf) else names
-    matched = is_log if current is not None else is_log & ~before
-    if is_host.any():
-        last = pdf.iloc[int(np.flatnonzero(is_host)[-1])]
-        current = (_none(last["host_ip"]), _none(last["host_hostname"]))
-    logs = pdf[matched]
-    if len(logs):
-        yield pd.DataFrame(
-            {
-                "src_partition": logs["src_partition"].to_numpy(),
-                "src_offset": logs["src_offset"].to_numpy(),
-                "message_timestamp": logs["message_timestamp"].to_numpy(dtype=object),
-                "hostname": logs["hostname"].to_numpy(dtype=object),
-                "app": logs["app"].to_numpy(dtype=object),
-                "ip_address": ip,
-                "ip_address0": seen_ip[matched],
-                "hostname0": seen_name[matched],
-            },
-            columns=LAST_SEEN_OUTPUT.fieldNames(),
-        )
-    if current is not None:
-        state.update(current)
-
-
 # ---- keyed pass-through ------------------------------------------------------------------------------
 def keep_latest_step(fields: list[str]):
     """A state function that passes every row of a key on unchanged and stores the key's last row seen.

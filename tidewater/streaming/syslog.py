@@ -189,20 +189,40 @@ def syslog_enriched_upsert_read(spark: SparkSession, tables_dir: str, topic: str
     return topics.read_json_upsert_table(spark, topic, schemas.ENRICHED_LOG_SQL)
 
 
+def join_micro_batch(logs: DataFrame, host_rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The logs of a micro-batch with the last host row seen before each, in the micro-batch or, from ``seen``, before
+    it. ``seen`` has ``ip_address``, ``hostname`` and ``batch_id``; the latest batch counts."""
+    carried = seen.groupBy("ip_address").agg(F.max_by("hostname", "batch_id").alias("hostname")).select(
+        "ip_address", "hostname", F.lit("0001-01-01").cast("timestamp").alias("change_ts"), F.lit(0).cast("long").alias("lsn")
+    )
+    return enrich.join_last_seen(logs, host_rows.select(*carried.columns).unionByName(carried))
+
+
 def syslog_enrich_stateful_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The keyed-state enrichment as a live job: host upserts and strictly decoded logs meet per address in
-    arrival order; a log takes the last host row seen before it, or is dropped for good."""
+    arrival order; a log takes the last host row seen before it, or is dropped for good.
+
+    Each micro-batch is joined in time buckets, so a busy address spreads over tasks, and stores the last host row of
+    its addresses for the micro-batches to come."""
     out = out or run_dir(spark, "syslog_enrich_stateful_stream")
-    logs = batch.decoded(batch.classify(log_messages(spark, tables_dir), strict=True))
-    host_rows = _change_stream(spark, tables_dir).where(F.col("op") == "u")
-    union = _log_union_side(logs).unionByName(_host_union_side(host_rows))
-    enriched = union.groupBy("ip_address").applyInPandasWithState(
-        state.last_seen_step, state.LAST_SEEN_OUTPUT, state.LAST_SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    logs = batch.decoded(batch.classify(log_messages(spark, tables_dir), strict=True)).select(
+        "src_partition", "src_offset", "msg_ts", "message_timestamp", "hostname", "app", "ip_address"
     )
-    start = runner.for_each_batch(enriched, _publish_rows_and_json(out, schemas.ENRICHED_LOG_TYPED),
-                                  f"{out}/_checkpoints/stateful")
-    runner.run_with_restart(start)
-    runner.ensure_table(enriched, f"{out}/rows", "batch_id=-1")
+    host_rows = _change_stream(spark, tables_dir).where(F.col("op") == "u").select("ip_address", "hostname", "change_ts", "lsn")
+    both = logs.select(F.struct("*").alias("log")).unionByName(host_rows.select(F.struct("*").alias("host")), allowMissingColumns=True)
+    publish = _publish_rows_and_json(out, schemas.ENRICHED_LOG_TYPED)
+
+    def handle(batch_df: DataFrame, batch_id: int) -> None:
+        batch_df.persist()
+        hosts = batch_df.where("host is not null").select("host.*")
+        last = hosts.groupBy("ip_address").agg(F.max_by("hostname", F.struct("change_ts", "lsn")).alias("hostname"))
+        last.write.mode("overwrite").parquet(f"{out}/last_seen/batch_id={batch_id}")
+        seen = batch_df.sparkSession.read.schema("ip_address string, hostname string, batch_id long").parquet(f"{out}/last_seen")
+        publish(join_micro_batch(batch_df.where("log is not null").select("log.*"), hosts, seen.where(F.col("batch_id") < batch_id)), batch_id)
+        batch_df.unpersist()
+
+    runner.run_with_restart(runner.for_each_batch(both, handle, f"{out}/_checkpoints/stateful"))
+    runner.ensure_table(enrich.join_last_seen(logs, host_rows), f"{out}/rows", "batch_id=-1")
     return runner.read_batches(spark, f"{out}/rows", ["src_partition", "src_offset", *schemas.ENRICHED_LOG_TYPED])
 
 
