@@ -161,6 +161,15 @@ def test_near_duplicates_equal_brute_force(spark, documents, empty):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_many_documents_with_one_template(spark):
+    template, texts = prose(1, 75, 5000), []
+    for k in range(600):
+        own = [f"own{k}x{j}" for j in range(25)]
+        texts += [" ".join([template, *own]), " ".join([template, *own[:12], *(f"other{k}x{j}" for j in range(13))])]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k - k % 2 for k in range(1200)}
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 200), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in connected_components(links).collect()} == {k: 0 for k in range(61)} | {100: 100, 200: 100}

@@ -3,7 +3,8 @@
 Every document's set of word shingles gets a signature. The forest is a number of orders of all signatures, each
 sorted by other hash values first. Documents that share a long prefix of an order stand next to each other and are
 compared; where many share it, the region is cut by further hash values. Candidate pairs are confirmed on the full
-sets, and the links join into components.
+sets, and the links join into components. Cutting can part similar documents, so those of a cut region that isn't one
+component by then are joined on their rarest shingles, which finds every pair that is left.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ CENTRES = 3
 HELD_ROWS = 20_000
 # Ids of documents sent to all tasks at most, about 32 MB; more are joined by a shuffle.
 MAX_SENT_IDS = 2_000_000
+# Common shingles that all tasks get to sort sets by, about 16 MB. Others count as equally rare, which is slower only.
+RANKED_SHINGLES = 1_000_000
 
 _factors = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, (2, HASHES), dtype=np.uint64)
 _FACTORS, _OFFSETS = _factors[0] | np.uint64(1), _factors[1]
@@ -191,11 +194,26 @@ def _candidate_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     prefix = np.zeros((0, 1 + MAX_DEPTH), dtype=np.uint16)
     packed = np.zeros((0, HASHES // 2), dtype=np.uint8)
 
-    def pairs(n: int) -> pa.RecordBatch:
+    def pairs(n: int, cut_before: bool, cut_after: bool) -> pa.RecordBatch:
         a, b = neighbour_pairs(prefix[:n], packed[:n]) if n > 1 else (np.zeros(0, np.int64),) * 2
         both = np.unique(np.stack((np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]))), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
-
+        # Rows of a region that wasn't compared in full, as it is large or goes on elsewhere, are named with the region.
+        start = prefix[:n, : 1 + MIN_DEPTH].astype(np.int64)
+        region = (start[:, 0] << 48) + (start[:, 1] << 32) + (start[:, 2] << 16) + start[:, 3]
+        _, place, size = np.unique(region, return_inverse=True, return_counts=True)
+        parted = size[place] > REGION
+        if n:
+            parted |= cut_before & (region == region[0]) | cut_after & (region == region[-1])
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.append(both[0], ids[:n][parted])),
+                pa.array(np.append(both[1], ids[:n][parted])),
+                pa.array([None] * both.shape[1] + region[parted].tolist(), pa.int64()),
+            ],
+            ["a", "b", "region"],
+        )
+
+    cut = True
     for batch in batches:
         if not len(batch):
             continue
@@ -208,11 +226,13 @@ def _candidate_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         # The last region may go on in the next batch. One that fills what is held is handled as far as it is known.
         open_region = (prefix[:, : 1 + MIN_DEPTH] == prefix[-1, : 1 + MIN_DEPTH]).all(axis=1)
         n = int(np.argmax(open_region))
-        if len(ids) - n > HELD_ROWS:
+        full = len(ids) - n > HELD_ROWS
+        if full:
             n = len(ids)
-        yield pairs(n)
+        yield pairs(n, cut, full)
+        cut = full or cut and not n
         ids, prefix, packed = ids[n:], prefix[n:], packed[n:]
-    yield pairs(len(ids))
+    yield pairs(len(ids), cut, True)
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,28 +244,88 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, sets], ["doc_id", "shingles"])
 
 
-def similar_pairs(documents: DataFrame, signed: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between documents of ``signed`` whose full sets are similar enough."""
-    # Sets of one or two shingles are similar to equal sets only.
-    rows = signed.where("n_shingles > 2").select("doc_id", "signature").mapInArrow(_forest_rows, "place binary, doc_id long, packed binary")
-    ordered = rows.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
-    found = ordered.mapInArrow(_candidate_rows, "a long, b long").distinct()
-    path = f"{run_dir(documents.sparkSession, 'near-duplicates')}/candidates"
-    found.write.parquet(path)
-    found = documents.sparkSession.read.parquet(path)
-    found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(f"{path}-ids")
-    wanted = documents.sparkSession.read.parquet(f"{path}-ids")
+def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``shingles`` of the documents whose ids are ``wanted``."""
     # Few documents have a neighbour. As long as their ids fit, sending them to the texts saves moving all texts.
     if wanted.count() <= MAX_SENT_IDS:
         wanted = F.broadcast(wanted)
-    sets = documents.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
+    return documents.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
         _set_rows, "doc_id long, shingles array<long>"
     )
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` whose full sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
-    return found.join(left, "a").join(right, "b").where(common >= MIN_SIMILARITY * union).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(common >= MIN_SIMILARITY * union).select("a", "b")
+
+
+def rarest_shingle_pairs(sets: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of different ``component`` that can be similar enough, by their rarest shingles.
+
+    In any order of all shingles, two similar sets share one of the first quarter of either. With the rarest first,
+    a passage that many documents share brings few of them together. Spark splits the join where a shingle is common.
+    """
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where(F.col("count") > 2)
+    common = counts.orderBy(F.desc("count"), "shingle").limit(RANKED_SHINGLES).toArrow()
+    values, n = common["shingle"].to_numpy(), common["count"].to_numpy()
+    order = np.argsort(values)
+    ranked = sets.sparkSession.sparkContext.broadcast((values[order], n[order]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, n = ranked.value
+        for batch in batches:
+            rarest = []
+            for shingles in batch.column("shingles"):
+                own = shingles.values.to_numpy()
+                place = np.minimum(np.searchsorted(values, own), max(len(values) - 1, 0))
+                count = np.where(values[place] == own, n[place], 0) if len(values) else np.zeros(len(own))
+                rarest.append(own[np.lexsort((own, count))][: len(own) - int(np.ceil(MIN_SIMILARITY * len(own))) + 1])
+            sizes = pa.array([len(x) for x in batch.column("shingles")], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("component"), sizes, pa.array(rarest, pa.list_(pa.int64()))],
+                ["doc_id", "component", "size", "rarest"],
+            )
+
+    rows = sets.mapInArrow(run, "doc_id long, component long, size int, rarest array<long>")
+    rows = rows.select("doc_id", "component", "size", F.explode("rarest").alias("shingle"))
+    a, b = (rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "size"))) for side in "ab")
+    fits = (F.least("size_a", "size_b") >= MIN_SIMILARITY * F.greatest("size_a", "size_b")) & (F.col("component_a") != F.col("component_b"))
+    found = a.join(b, "shingle").where((F.col("doc_id_a") < F.col("doc_id_b")) & fits)
+    return found.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
+def similar_components(documents: DataFrame, signed: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the documents of ``signed`` that are linked, as their full sets are similar enough."""
+    spark = documents.sparkSession
+    # Sets of one or two shingles are similar to equal sets only.
+    rows = signed.where("n_shingles > 2").select("doc_id", "signature").mapInArrow(_forest_rows, "place binary, doc_id long, packed binary")
+    ordered = rows.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
+    path = f"{run_dir(spark, 'near-duplicates')}/candidates"
+    ordered.mapInArrow(_candidate_rows, "a long, b long, region long").distinct().write.parquet(path)
+    found = spark.read.parquet(path)
+    pairs = found.where("region is null").select("a", "b")
+    pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(f"{path}-ids")
+    components = connected_components(_confirmed(pairs, _sets(documents, spark.read.parquet(f"{path}-ids"))))
+    # Where a cut region has become one component, no link in it can change anything.
+    parted = found.where("region is not null").select(F.col("a").alias("node"), "region").join(components, "node", "left")
+    parted = parted.select(F.col("node").alias("doc_id"), "region", F.coalesce("component", "node").alias("component"))
+    mixed = parted.groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    parted.join(mixed, "region", "left_semi").select("doc_id", "component").distinct().write.parquet(f"{path}-parted")
+    parted = spark.read.parquet(f"{path}-parted")
+    if parted.isEmpty():
+        return components
+    _sets(documents, parted.select("doc_id")).join(parted, "doc_id").write.parquet(f"{path}-sets")
+    sets = spark.read.parquet(f"{path}-sets")
+    more = _confirmed(rarest_shingle_pairs(sets), sets.select("doc_id", "shingles"))
+    more.write.parquet(f"{path}-more")
+    more = spark.read.parquet(f"{path}-more")
+    if more.isEmpty():
+        return components
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -267,8 +347,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     first = F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first")
     classes = filled.groupBy("set_digest").agg(first).select("set_digest", "first.*")
-    links = similar_pairs(documents, classes)
-    components = connected_components(links).withColumnRenamed("node", "doc_id")
+    components = similar_components(documents, classes).withColumnRenamed("node", "doc_id")
     groups = classes.join(components, "doc_id", "left").select(
         "set_digest", F.coalesce("component", "doc_id").alias("component")
     )
