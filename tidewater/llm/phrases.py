@@ -27,7 +27,7 @@ COVERED_PERCENT = 50
 NO_LANGUAGE = "und"
 
 # Words of text for each range of pairs, on average, so that the automata of one range fit a task.
-RANGE_WORDS, MIN_RANGES = 1 << 21, 64
+RANGE_WORDS, MIN_RANGES = 1 << 19, 64
 # The filter of frequent words has 16 bits a word and at most so many in all. It only spares work, whatever its size.
 MAX_FILTER_BITS = 1 << 27
 
