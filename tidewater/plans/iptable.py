@@ -70,6 +70,49 @@ def ip_table_current(spark: SparkSession, tables_dir: str, out: str | None = Non
     return write_table(df, output_path(df, "ip_table_current", out))
 
 
+def compact_changes(normalized: DataFrame, keep: str = "1 hour") -> DataFrame:
+    """The change log with all but its recent part reduced to one row for each address that still has a host row.
+
+    ``part`` is ``base`` up to the last change that is older than the newest one by ``keep``, and ``recent`` after it.
+    The current table built from the result equals the one built from the whole log.
+    """
+    newest = normalized.agg(F.max("change_ts") - F.expr(f"INTERVAL {keep}")).first()[0]
+    last = normalized.where(F.col("change_ts") <= F.lit(newest)).agg(F.max("lsn")).first()[0]
+    old = F.lit(False) if last is None else F.col("lsn") <= last
+    base = latest_by_key(normalized.where(old), ["ip_address"], "lsn").where("op != 'd'")
+    return base.withColumn("part", F.lit("base")).unionByName(normalized.where(~old).withColumn("part", F.lit("recent")))
+
+
+def ip_changes_compact(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Store the IP change log in compacted form, so that the current table costs one row per address plus the changes
+    of the last hour to read, however long the log grows."""
+    changes = ip_changes_normalize(spark, tables_dir)
+    path = output_path(changes, "ip_changes_compact", out)
+    # Stored once, as the log is looked through for the cut as well.
+    changes = write_table(changes, f"{path}/normalized")
+    return write_table(compact_changes(changes), f"{path}/compacted")
+
+
+def merge_snapshot(snapshot: DataFrame, normalized: DataFrame) -> DataFrame:
+    """The current table from a snapshot of a moving table, read in chunks at different times, and its change log.
+
+    ``snapshot`` has the host fields and ``position``, the last log position before the row's chunk was read. A change
+    up to there is in the row already; a later one replaces or deletes it, also if the row, read a little later, shows
+    it too. An address without a row was deleted or not yet there, so its latest change decides alone.
+
+    Returns the host fields and ``origin``: ``snapshot`` if the row read still stands, ``change`` if a later change gave
+    it. Each address has at most one row in the snapshot. Only the latest change of an address is shuffled to its row.
+    """
+    latest = latest_by_key(normalized, ["ip_address"], "lsn").select("ip_address", F.struct("*").alias("change"))
+    read = snapshot.select("ip_address", F.struct(*schemas.IP_FIELDS, "position").alias("row"))
+    both = read.join(latest, "ip_address", "full")
+    stands = F.col("row").isNotNull() & (F.col("change").isNull() | (F.col("change.lsn") <= F.col("row.position")))
+    fields = [F.when(stands, F.col(f"row.{c}")).otherwise(F.col(f"change.{c}")).alias(c) for c in schemas.IP_FIELDS]
+    return both.where(stands | (F.col("change.op") == "u")).select(
+        *fields, F.when(stands, "snapshot").otherwise("change").alias("origin")
+    )
+
+
 def ip_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses held by more than one host row, which multiply enriched logs: row count, distinct whole
     rows and distinct non-null host names per address."""

@@ -74,3 +74,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is at ``path``, asked of the file system that holds it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in ``path``; none if it does not exist."""
+    if not exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -60,6 +60,6 @@ def ensure_json_topic(spark: SparkSession, topic: str) -> None:
 def read_json_upsert_table(spark: SparkSession, topic: str, value_columns: list[str]) -> DataFrame:
     """The current table of a JSON upsert topic: latest message per key, tombstones deleting keys, with the
     value's fields as text columns."""
-    current = upserts.current_values(upserts.read_messages(spark, topic))
+    current = upserts.current_values(upserts.recent_messages(spark, topic))
     schema = ", ".join(f"`{c}` STRING" for c in value_columns)
     return current.select(F.from_json("value", schema).alias("v")).select(*[F.col(f"v.{c}") for c in value_columns])

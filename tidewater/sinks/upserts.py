@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import is_directory
+from tidewater.session import child_names, exists, is_directory
 
 # Partitions of a keyed topic; a key always maps to the same partition.
 DEFAULT_TOPIC_PARTITIONS = 8
@@ -60,22 +60,54 @@ def read_messages(spark: SparkSession, topic: str) -> DataFrame:
     return spark.read.parquet(topic).select("partition", "offset", "key", "value")
 
 
-def current_values(messages: DataFrame) -> DataFrame:
-    """Compact keyed messages to the current table: per key the highest offset wins; a winning null value
-    removes the key. Copies of one (key, offset) are one message.
+def _bases(spark: SparkSession, topic: str) -> list[tuple[int, str]]:
+    """The last batch in each complete base and the base's path, oldest first."""
+    folder = f"{topic}/_base"
+    found = [(int(name.split("_")[0]), f"{folder}/{name}") for name in child_names(spark, folder)]
+    return sorted((last, path) for last, path in found if exists(spark, f"{path}/_SUCCESS"))
+
+
+def recent_messages(spark: SparkSession, topic: str, before: int | None = None) -> DataFrame:
+    """Messages that hold the latest one of every key: a base and all batches after it, or up to the batch ``before``.
+
+    Batches must be numbered without gaps, as those of a live job are; they are looked up one by one from the base
+    on, so the folders of older batches are not even listed. Without a base, all batches are read.
+    """
+    topic = topic.rstrip("/")
+    bases = [(last, path) for last, path in _bases(spark, topic) if before is None or last < before]
+    if not bases and before is None:
+        return read_messages(spark, topic)
+    last, base = bases[-1] if bases else (-1, None)
+    paths, batch_id = [base] if base else [], last + 1
+    # A batch that runs again replaces its own folder, so ``before`` itself must not be looked at.
+    while (before is None or batch_id < before) and exists(spark, f"{topic}/batch_id={batch_id}/_SUCCESS"):
+        paths.append(f"{topic}/batch_id={batch_id}")
+        batch_id += 1
+    if not paths:
+        return read_messages(spark, topic).limit(0)
+    return spark.read.schema(spark.read.parquet(paths[0]).schema).parquet(*paths).select("partition", "offset", "key", "value")
+
+
+def latest_messages(messages: DataFrame) -> DataFrame:
+    """The message with the highest offset of each key. Copies of one (key, offset) are one message.
 
     ``max_by`` is a partial aggregate, so a key updated many times still costs one row per task in the
     shuffle.
     """
-    latest = messages.groupBy("key").agg(
-        F.max_by(F.struct(F.col("value").isNull().alias("deleted"), F.col("value").alias("value")), F.col("offset")).alias("m")
-    )
-    return latest.where(~F.col("m.deleted")).select("key", F.col("m.value").alias("value"))
+    message = F.struct("partition", "offset", "value")
+    latest = messages.groupBy("key").agg(F.max_by(message, F.col("offset")).alias("m"))
+    return latest.select("m.partition", "m.offset", "key", "m.value")
+
+
+def current_values(messages: DataFrame) -> DataFrame:
+    """Compact keyed messages to the current table: per key the highest offset wins; a winning null value
+    removes the key."""
+    return latest_messages(messages).where(F.col("value").isNotNull()).select("key", "value")
 
 
 def read_upsert_table(spark: SparkSession, topic: str, key_columns: list[str], value_columns: list[str]) -> DataFrame:
     """The current table of an upsert log with struct keys and values, flattened to columns."""
-    current = current_values(read_messages(spark, topic))
+    current = current_values(recent_messages(spark, topic))
     return current.select(
         *[F.col(f"key.{c}").alias(c) for c in key_columns],
         *[F.col(f"value.{c}").alias(c) for c in value_columns],

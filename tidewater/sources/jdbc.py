@@ -7,9 +7,13 @@ so a streaming job that joins them never re-reads a source that may have changed
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.session import shared_dir
+from tidewater.session import child_names, exists, shared_dir
 
 
 def _quote(value: str) -> str:
@@ -48,6 +52,27 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict[
     return reader.load()
 
 
+def read_moving_table(spark: SparkSession, read_chunk: Callable[[str], DataFrame], log_position: Callable[[], int],
+                      predicates: list[str], out: str) -> DataFrame:
+    """Read a table in chunks while it changes, without locking it: its rows and ``position``.
+
+    ``read_chunk`` gets a WHERE clause and returns those rows; ``log_position`` tells how far the table's change log has
+    come. It is asked before each chunk, so every change that a chunk may lack comes after its ``position``, and
+    ``plans.iptable.merge_snapshot`` can add it. Chunks are stored one by one under ``out``; a job that runs again with
+    the same ``out`` goes on with the chunk at which it stopped.
+    """
+    paths = []
+    for number, predicate in enumerate(predicates):
+        chunk = f"{out}/chunk={number}"
+        attempts = [name for name in child_names(spark, chunk) if exists(spark, f"{chunk}/{name}/_SUCCESS")]
+        if not attempts:
+            position = log_position()
+            attempts = [uuid.uuid4().hex[:12]]
+            read_chunk(predicate).withColumn("position", F.lit(position).cast("long")).write.parquet(f"{chunk}/{attempts[0]}")
+        paths.append(f"{chunk}/{attempts[0]}")
+    return spark.read.parquet(*paths)
+
+
 def chunk_by_key(df: DataFrame, key: str, chunks: int | None = None) -> DataFrame:
     """Split a stored table into partitions by ranges of ``key``, as many as its size calls for or ``chunks``
     (cut points sampled from the data; null keys come first). The other columns split what one key has too much of. Rows are moved, never dropped or repeated."""

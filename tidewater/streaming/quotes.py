@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater import schemas
 from tidewater.operators import aggregates, quotes, windows
 from tidewater.session import run_dir
-from tidewater.sinks import upserts
+from tidewater.sinks import compaction, upserts
 from tidewater.sources import tables
 from tidewater.streaming import runner
 
@@ -117,9 +117,11 @@ def running_statistics_stream(summary: DataFrame, spec: windows.WindowSpec) -> D
 
 def _publish_statistics(stats: DataFrame, out: str, restarts: int) -> str:
     topic = f"{out}/statistics_topic"
+    merges = compaction.Compaction(topic)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         upserts.publish_upserts(batch, topic, ["recordId"], batch_id, value_columns=schemas.STATISTICS_MEASURES)
+        merges.after_batch(batch.sparkSession, batch_id)
 
     start = runner.for_each_batch(stats, publish, f"{out}/_checkpoints/statistics", output_mode="update")
     runner.run_with_restart(start, restarts)
@@ -165,10 +167,12 @@ def run_window_statistics(spark: SparkSession, summary_dir: str, out: str,
 
 def _publish_window_statistics(stats: DataFrame, out: str, restarts: int) -> str:
     topic = f"{out}/window_topic"
+    merges = compaction.Compaction(topic)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         upserts.publish_upserts(batch, topic, ["recordId", "window_start", "window_end"], batch_id,
                                 value_columns=schemas.STATISTICS_MEASURES)
+        merges.after_batch(batch.sparkSession, batch_id)
 
     start = runner.for_each_batch(stats, publish, f"{out}/_checkpoints/window_stats", output_mode="update")
     runner.run_with_restart(start, restarts)
