@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import time
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater import schemas
 from tidewater.operators import aggregates, windows
 from tidewater.plans import quotes, syslog
+from tests.compare import assert_same_rows, spark_rows
 
 
 def test_clean_and_rejected_messages_partition_all_messages(spark, sf001):
@@ -128,3 +130,28 @@ def spark_rows_of(df):
     from tests.compare import spark_rows
 
     return spark_rows(df)
+
+
+@pytest.mark.parametrize("spec", [
+    windows.hop(size_ms=10_000, slide_ms=5_000), windows.hop(size_ms=7_000, slide_ms=3_000), windows.hop(size_ms=6_000, slide_ms=2_000),
+    windows.cumulate(size_ms=12_000, step_ms=3_000), windows.cumulate(size_ms=5_000, step_ms=1_000),
+])
+def test_panes_equal_rows_copied_into_their_windows(spark, spec):
+    rng = random.Random(7)
+    values = [None, 1.0, 2.5, -0.5, float("nan")]
+    # Times on both sides of the epoch, with gaps longer than a window; values with nulls and NaN.
+    rows = [
+        (rng.randrange(3), 1000 * rng.choice([-40, 0, 9, 100]) + rng.randrange(30_000), rng.choice(values), rng.choice(values[:4]), rng.choice([None, 5]), 7)
+        for _ in range(400)
+    ]
+    rows = [(k, t, *rest) for k, t, *rest in rows] + [(9, 500, None, None, None, None)]
+    summary = spark.createDataFrame(rows, "recordId int, t long, tobBid double, tobAsk double, sumAllBidSizes int, sumAllAskSizes int")
+    summary = summary.withColumn("msg_ts", F.timestamp_millis("t"))
+    assert_same_rows(spark_rows(aggregates.window_statistics(summary, spec)), spark_rows(aggregates.window_statistics_expanded(summary, spec)))
+
+
+def test_a_long_window_with_a_short_slide_copies_no_row(spark, sf0001):
+    summary = quotes.summary_rows(spark, sf0001).select("recordId", "msg_ts", "tobBid", "tobAsk", "sumAllBidSizes", "sumAllAskSizes")
+    hour = windows.hop(size_ms=3_600_000, slide_ms=60_000)
+    by_panes = aggregates.window_statistics(summary, hour)
+    assert_same_rows(spark_rows(by_panes), spark_rows(aggregates.window_statistics_expanded(summary, hour)))

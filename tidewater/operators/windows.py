@@ -8,6 +8,7 @@ the row expansion while counting each row exactly as often as the expanded form
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,15 @@ class WindowSpec:
         if self.kind not in ("tumble", "hop", "cumulate"):
             raise ValueError(f"unknown window kind {self.kind!r}")
 
+    @property
+    def pane_ms(self) -> int | None:
+        """The widest stretch of time that no window's start or end cuts; None if no two windows overlap."""
+        if self.kind == "cumulate" and self.step_ms < self.size_ms:
+            return self.step_ms
+        if self.kind == "hop" and self.slide_ms < self.size_ms:
+            return math.gcd(self.size_ms, self.slide_ms)
+        return None
+
     # ---- row expansion -------------------------------------------------------------------------------
     def assign(self, df: DataFrame, time_col: str = "msg_ts") -> DataFrame:
         """Add ``window_start`` and ``window_end`` (timestamps), one row per row and window it falls in."""
