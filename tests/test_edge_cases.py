@@ -365,10 +365,16 @@ def test_a_busy_address_of_a_micro_batch_spreads_over_tasks_and_keeps_its_last_h
     assert len({r["task"] for r in rows}) > 1
 
 
-def test_log_positions_stay_whole_numbers_on_their_way_to_pandas(spark):
-    from tidewater.streaming.syslog import _host_union_side, _log_union_side
+def test_neighbouring_log_positions_above_2_to_the_53_are_told_apart(spark):
+    from tidewater.streaming.syslog import latest_pairs
 
     changes = _hosts(spark, [(2**53, 0.0, "u", "older"), (2**53 + 1, 1.0, "u", "newer")])
-    both = _log_union_side(_logs(spark, [2.0])).unionByName(_host_union_side(changes)).toPandas()
-    assert both["lsn"].dtype == "int64"
-    assert both.loc[both["lsn"].idxmax(), "host_hostname"] == "newer"
+    known = latest_pairs(_logs(spark, [2.0]), changes.where(f"lsn = {2**53 + 1}"), latest_pairs_of_nothing(spark))
+    row = latest_pairs(_logs(spark, [1.0]), changes, known.select("ip_address", "log", "host")).first()
+    assert (row.host.lsn, row.host.hostname) == (2**53 + 1, "newer")
+    assert row.log == known.first().log
+
+
+def latest_pairs_of_nothing(spark):
+    log = "struct<msg_ts: timestamp, src_partition: int, src_offset: bigint, message_timestamp: string, hostname: string, app: string>"
+    return spark.createDataFrame([], f"ip_address string, log {log}, host struct<lsn: bigint, op: string, hostname: string>")

@@ -155,3 +155,9 @@ def test_a_long_window_with_a_short_slide_copies_no_row(spark, sf0001):
     hour = windows.hop(size_ms=3_600_000, slide_ms=60_000)
     by_panes = aggregates.window_statistics(summary, hour)
     assert_same_rows(spark_rows(by_panes), spark_rows(aggregates.window_statistics_expanded(summary, hour)))
+
+
+def test_the_topic_is_sorted_into_accepted_and_rejected_messages_in_one_pass(spark, odd, tmp_path):
+    accepted = syslog.syslog_ingest(spark, odd, str(tmp_path / "messages"))
+    assert_same_rows(spark_rows(syslog.quarantine(spark, str(tmp_path / "messages"))), spark_rows(syslog.syslog_quarantine(spark, odd)))
+    assert_same_rows(spark_rows(accepted), spark_rows(syslog.decoded_logs(spark, odd)))

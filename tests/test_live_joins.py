@@ -111,3 +111,10 @@ def test_chunks_of_a_moving_table_and_its_changes_give_the_current_table(spark,
     merged = iptable.merge_snapshot(snapshot, normalized)
     assert {tuple(r)[:2] for r in merged.collect()} == {("c", "c2"), ("d", "d1"), ("e", "e1")}
     assert {r.ip_address: r.origin for r in merged.collect()} == {"c": "snapshot", "d": "snapshot", "e": "change"}
+
+
+def test_a_busy_address_spreads_over_tasks_and_keeps_its_pairs(spark):
+    logs = spark.range(200).selectExpr("0 AS src_partition", "id AS src_offset", "if(id % 4 = 0, null, 'a') AS ip_address", "id AS n")
+    hosts = spark.createDataFrame([("a", "h1"), ("a", "h1"), ("a", "h2"), (None, "x")], "ip_address string, hostname string")
+    rows = log_streams.join_spread(logs, hosts).withColumn("task", log_streams.F.spark_partition_id()).collect()
+    assert sorted((r.n, r._h_hostname) for r in rows) == sorted((n, h) for n in range(200) if n % 4 for h in ("h1", "h1", "h2"))

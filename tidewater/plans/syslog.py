@@ -7,7 +7,7 @@ its result as a DataFrame. Decoding is done by Spark's JSON reader inside the pl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import schemas
@@ -15,6 +15,7 @@ from tidewater.functions import json_codec
 from tidewater.operators import enrich
 from tidewater.operators.state import latest_by_key
 from tidewater.plans import iptable
+from tidewater.session import run_dir
 from tidewater.sinks import topics
 from tidewater.sinks.tables import output_path, write_table
 from tidewater.sources import tables
@@ -66,13 +67,33 @@ def failing_messages(spark: SparkSession, tables_dir: str, strict: bool = False)
     return tables.dedupe_messages(quarantined(classify(tables.read_syslog_raw(spark, tables_dir), strict)))
 
 
+def sorted_messages(spark: SparkSession, tables_dir: str, path: str, accepted: list[Column], strict: bool = False) -> DataFrame:
+    """Read and parse the log topic once and store its messages under ``path``: those that decode as ``accepted``
+    columns, the others with their payload and reason. Returns the accepted ones; ``quarantine`` reads the rest."""
+    classified = classify(messages(spark, tables_dir), strict)
+    failed = F.col("reason").isNotNull()
+    stored = classified.select(
+        *schemas.MESSAGE_ID, F.struct(*accepted).alias("record"), F.when(failed, F.col("payload")).alias("payload"), "reason", failed.cast("int").alias("rejected")
+    )
+    stored.write.partitionBy("rejected").parquet(path)
+    # With its schema, as an empty topic leaves no file that has one.
+    return spark.read.schema(stored.schema).parquet(path).where("rejected = 0").select(*schemas.MESSAGE_ID, "record.*")
+
+
+def quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected messages of a topic stored by ``sorted_messages``."""
+    stored = spark.read.schema("src_partition int, src_offset long, payload string, reason string, rejected int").parquet(path)
+    return stored.where("rejected = 1").drop("rejected")
+
+
+def _record_columns() -> list[Column]:
+    return [F.col("msg_ts"), *json_codec.decoded_fields(F.col("_p"))]
+
+
 def syslog_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Decode the JSON log topic into the declared log columns; store the decoded table and a quarantine
-    of undecodable payloads with their reason."""
-    classified = classify(messages(spark, tables_dir))
-    base = output_path(classified, "syslog_ingest", out)
-    write_table(failing_messages(spark, tables_dir), f"{base}/quarantine")
-    return write_table(decoded(classified), f"{base}/decoded")
+    """Decode the JSON log topic into the declared log columns; undecodable payloads are stored beside them with
+    their reason."""
+    return sorted_messages(spark, tables_dir, out or run_dir(spark, "syslog_ingest"), _record_columns())
 
 
 def syslog_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -82,12 +103,9 @@ def syslog_quarantine(spark: SparkSession, tables_dir: str, out: str | None = No
 
 
 def syslog_ingest_typed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Strictly decode the log topic into the typed record; rejected payloads go to a quarantine table
+    """Strictly decode the log topic into the typed record; rejected payloads are stored beside it
     instead of failing the job."""
-    classified = classify(messages(spark, tables_dir), strict=True)
-    base = output_path(classified, "syslog_ingest_typed", out)
-    write_table(failing_messages(spark, tables_dir, strict=True), f"{base}/quarantine")
-    return write_table(decoded(classified), f"{base}/decoded")
+    return sorted_messages(spark, tables_dir, out or run_dir(spark, "syslog_ingest_typed"), _record_columns(), strict=True)
 
 
 # ---- snapshot enrichment -----------------------------------------------------------------------------
@@ -232,8 +250,7 @@ def relay_messages(classified: DataFrame) -> DataFrame:
 
 def topic_relay(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Copy the log topic to a sink topic: decode each message strictly as a typed record and re-encode it
-    as JSON, dropping keys; rejected messages go to a quarantine table."""
-    classified = classify(messages(spark, tables_dir), strict=True)
-    base = output_path(classified, "topic_relay", out)
-    write_table(failing_messages(spark, tables_dir, strict=True), f"{base}/quarantine")
-    return write_table(relay_messages(classified), f"{base}/sink")
+    as JSON, dropping keys; rejected messages are stored beside it with their reason."""
+    fields = F.struct(*json_codec.decoded_fields(F.col("_p")))
+    accepted = [F.lit(None).cast("string").alias("key"), F.to_json(fields, {"ignoreNullFields": "false"}).alias("value")]
+    return sorted_messages(spark, tables_dir, out or run_dir(spark, "topic_relay"), accepted, strict=True)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater import schemas
 from tidewater.operators import enrich
@@ -19,7 +18,7 @@ from tidewater.plans import syslog as batch
 from tidewater.session import exists, run_dir
 from tidewater.sinks import compaction, topics, upserts
 from tidewater.sources import tables
-from tidewater.streaming import runner, seen, sql, state
+from tidewater.streaming import runner, seen, sql
 
 
 def log_messages(spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = None,
@@ -81,26 +80,31 @@ def syslog_enrich_typed_stream(spark: SparkSession, tables_dir: str, out: str |
     return _run_snapshot_enrichment(spark, tables_dir, out or run_dir(spark, "syslog_enrich_typed_stream"), strict=True)
 
 
-def keyed_host_rows(hosts: DataFrame) -> DataFrame:
-    """Host rows stored in keyed state by address as they stream in; every row passes on unchanged (rows
-    without an address can never match a log and are not stored)."""
-    return hosts.where(F.col("ip_address").isNotNull()).groupBy("ip_address").applyInPandasWithState(
-        state.keep_latest_step(schemas.IP_FIELDS), schemas.IP_ROW, schemas.IP_ROW, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+# A host row is copied this many times, and the logs of one address are dealt over as many tasks.
+HOST_COPIES = 8
+
+
+def join_spread(logs: DataFrame, hosts: DataFrame, copies: int = HOST_COPIES) -> DataFrame:
+    """Two streams joined on the address, each log with every host row of it, whichever comes first.
+
+    Each log is dealt to one of ``copies`` groups of its address by its message id and meets the copy of the host rows
+    made for that group. So a busy address spreads over tasks and state partitions, and no pair is lost or repeated.
+    """
+    group = F.pmod(F.xxhash64(*schemas.MESSAGE_ID), F.lit(copies)).cast("int")
+    host_rows = enrich.host_side(hosts.where("ip_address is not null")).withColumn("_h_group", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    dealt = logs.where("ip_address is not null").withColumn("_group", group)
+    return dealt.join(host_rows, (F.col("ip_address") == F.col("_h_ip")) & (F.col("_group") == F.col("_h_group"))).drop("_group", "_h_group")
 
 
 def syslog_enrich_preloaded_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Logs joined to host rows that arrive as a finite stream of their own, so a log may come before its
-    host row and still match it later. Host rows first pass through keyed state by address (stored, never
-    removed), then a stream-stream inner join keeps both sides in state; the host stream is finite and logs
+    host row and still match it later. Both sides stay in state: the host stream is finite and logs
     are kept for host rows still to come."""
     out = out or run_dir(spark, "syslog_enrich_preloaded_stream")
     logs = batch.decoded(batch.classify(log_messages(spark, tables_dir))).select(
         "src_partition", "src_offset", "message_timestamp", "hostname", "app", "ip_address"
     )
-    hosts = keyed_host_rows(runner.file_topic(spark, tables_dir, "ip_hosts", schemas.IP_ROW))
-    joined = logs.join(enrich.host_side(hosts), F.col("ip_address") == F.col("_h_ip"), "inner")
+    joined = join_spread(logs, runner.file_topic(spark, tables_dir, "ip_hosts", schemas.IP_ROW))
     enriched = enrich.project_enriched(joined, enrich.SQL_NAMES)
     start = runner.for_each_batch(enriched, _publish_rows_and_json(out, schemas.ENRICHED_LOG_SQL),
                                   f"{out}/_checkpoints/preloaded")
@@ -126,65 +130,65 @@ def topic_relay_stream(spark: SparkSession, tables_dir: str, out: str | None = N
     return runner.read_batches(spark, f"{out}/sink", ["src_partition", "src_offset", "key", "value"])
 
 
-# ---- keyed-state jobs --------------------------------------------------------------------------------
-# Each side fills the other's numbers with 0: a null among them would turn a column into floats on its way to pandas,
-# which can't tell neighbouring log positions apart from 2**53 on.
-def _log_union_side(logs: DataFrame) -> DataFrame:
-    return logs.where(F.col("ip_address").isNotNull()).select(
-        "ip_address",
-        F.lit("log").alias("kind"),
-        F.unix_micros("msg_ts").alias("t"),
-        "src_partition",
-        "src_offset",
-        "message_timestamp",
-        "hostname",
-        "app",
-        F.lit(0).cast("bigint").alias("lsn"),
-        F.lit(None).cast("string").alias("op"),
-        F.lit(None).cast("string").alias("host_ip"),
-        F.lit(None).cast("string").alias("host_hostname"),
-    )
-
-
-def _host_union_side(changes: DataFrame) -> DataFrame:
-    return changes.select(
-        "ip_address",
-        F.lit("host").alias("kind"),
-        F.unix_micros("change_ts").alias("t"),
-        F.lit(0).alias("src_partition"),
-        F.lit(0).cast("bigint").alias("src_offset"),
-        F.lit(None).cast("string").alias("message_timestamp"),
-        F.lit(None).cast("string").alias("hostname"),
-        F.lit(None).cast("string").alias("app"),
-        "lsn",
-        "op",
-        F.col("ip_address").alias("host_ip"),
-        F.col("hostname").alias("host_hostname"),
-    )
-
-
+# ---- jobs over changing hosts ---------------------------------------------------------------------------
 def _change_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     changes = runner.file_topic(spark, tables_dir, "ip_changes", schemas.IP_CHANGES, max_files_per_trigger)
     return iptable.normalize_changes_stream(changes)
 
 
-def run_cdc_enrichment(spark: SparkSession, tables_dir: str, out: str, restarts: int = 1) -> str:
-    """Run the change-aware enrichment: logs and IP changes meet in keyed state per address; each
-    micro-batch publishes changed pairings as JSON upserts keyed by ip_address_k and deletes as tombstones.
-    Returns the topic folder."""
-    logs = batch.decoded(batch.classify(runner.file_topic(spark, tables_dir, "syslog_raw", schemas.SYSLOG_RAW)))
-    union = _log_union_side(logs).unionByName(_host_union_side(_change_stream(spark, tables_dir)))
-    updates = union.groupBy("ip_address").applyInPandasWithState(
-        state.cdc_step, state.CDC_OUTPUT, state.CDC_STATE, "update", GroupStateTimeout.NoTimeout
+def latest_pairs(logs: DataFrame, changes: DataFrame, known: DataFrame) -> DataFrame:
+    """What an address's latest log and latest host change are after a micro-batch, and before it.
+
+    Returns ``ip_address``, ``log``, ``host``, and ``known`` (the ``log`` and ``host`` from before; null if new) for the
+    addresses that the micro-batch brings. The log with the greatest time, partition and offset wins, and the host change
+    with the highest log position, so what arrives late or again changes nothing. Each task reduces a busy address to one
+    row before the shuffle.
+    """
+    log = F.struct("msg_ts", "src_partition", "src_offset", "message_timestamp", "hostname", "app")
+    new_logs = logs.where("ip_address is not null").groupBy("ip_address").agg(F.max(log).alias("new_log"))
+    new_hosts = changes.groupBy("ip_address").agg(F.max(F.struct("lsn", "op", "hostname")).alias("new_host"))
+    before = known.select("ip_address", F.struct("log", "host").alias("known"))
+    both = new_logs.join(new_hosts, "ip_address", "full").join(before, "ip_address", "left")
+    return both.select(
+        "ip_address", F.greatest("known.log", "new_log").alias("log"), F.greatest("known.host", "new_host").alias("host"), "known"
     )
-    topic = f"{out}/enriched_topic"
-    merges = compaction.Compaction(topic)
 
-    def publish(batch_df: DataFrame, batch_id: int) -> None:
-        topics.publish_json_upserts(batch_df, topic, ["ip_address_k"], schemas.ENRICHED_LOG_SQL, "deleted", batch_id)
-        merges.after_batch(batch_df.sparkSession, batch_id)
 
-    runner.run_with_restart(runner.for_each_batch(updates, publish, f"{out}/_checkpoints/cdc", "update"), restarts)
+def run_cdc_enrichment(spark: SparkSession, tables_dir: str, out: str, restarts: int = 1,
+                       merge_every: int = compaction.MERGE_EVERY) -> str:
+    """Run the change-aware enrichment: each micro-batch publishes the addresses whose latest log or host is another
+    than before as JSON upserts keyed by ip_address_k, and those whose host is gone as tombstones.
+    Returns the topic folder.
+
+    The latest log and host of every address are a compacted upsert log of their own.
+    """
+    logs = batch.decoded(batch.classify(_topic(spark, tables_dir))).select(*batch.LOG_FIELDS)
+    changes = _change_stream(spark, tables_dir).select("ip_address", "lsn", "op", "hostname")
+    both = logs.select(F.struct("*").alias("new_log")).unionByName(changes.select(F.struct("*").alias("new_host")), allowMissingColumns=True)
+    topic, pair_log = f"{out}/enriched_topic", f"{out}/latest_pairs"
+    merges = [compaction.Compaction(topic, merge_every), compaction.Compaction(pair_log, merge_every)]
+    log_type, host_type = "struct<msg_ts: timestamp, src_partition: int, src_offset: bigint, message_timestamp: string, hostname: string, app: string>", "struct<lsn: bigint, op: string, hostname: string>"
+
+    def publish(batch_df: DataFrame, batch_id: int) -> None:
+        session = batch_df.sparkSession
+        known = session.createDataFrame([], f"ip_address string, log {log_type}, host {host_type}")
+        if batch_id > 0:
+            known = upserts.current_values(upserts.recent_messages(session, pair_log, before=batch_id)).select("key.*", "value.*")
+        new = latest_pairs(batch_df.where("new_log is not null").select("new_log.*"), batch_df.where("new_host is not null").select("new_host.*"), known)
+        upserts.publish_upserts(new.select("ip_address", "log", "host"), pair_log, ["ip_address"], batch_id)
+
+        shown = lambda log, host: F.when(log.isNotNull() & (host["op"] == "u"), F.struct(log["message_timestamp"], log["hostname"], log["app"], host["hostname"]))
+        now, before = shown(F.col("log"), F.col("host")), shown(F.col("known.log"), F.col("known.host"))
+        changed = new.where(~now.eqNullSafe(before)).withColumn("deleted", now.isNull())
+        rows = changed.select(
+            "log.message_timestamp", "log.hostname", "log.app", F.col("ip_address").alias("ip_address_k"),
+            F.col("ip_address").alias("ip_address_m"), F.col("host.hostname").alias("hostname_m"), "deleted",
+        )
+        topics.publish_json_upserts(rows, topic, ["ip_address_k"], schemas.ENRICHED_LOG_SQL, "deleted", batch_id)
+        for merge in merges:
+            merge.after_batch(session, batch_id)
+
+    runner.run_with_restart(runner.for_each_batch(both, publish, f"{out}/_checkpoints/cdc"), restarts)
     topics.ensure_json_topic(spark, topic)
     return topic
 
