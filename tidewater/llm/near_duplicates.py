@@ -26,7 +26,7 @@ MIN_SIMILARITY = 0.75
 # Hash values of a signature, and how well two signatures must agree for their pair to be confirmed. The agreement
 # strays from the similarity by 0.04 (one standard deviation).
 HASHES = 128
-MIN_AGREEMENT = 0.62
+MIN_AGREEMENT = 0.56
 SURE_AGREEMENT = 0.82
 # Orders of the forest; hash values that neighbours share at least, and that an order is sorted by at most. Two
 # documents of similarity 0.75 share three values in one of 20 orders with probability 0.99998.
@@ -85,18 +85,19 @@ def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (_AGREEING[a ^ b].sum(axis=-1, dtype=np.int32) / HASHES - 1 / 16) / (15 / 16)
 
 
-def region_pairs(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def region_pairs(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of one region worth confirming, as row numbers: enough to join all that belong together.
 
     These are the pairs of a strongest spanning forest, those of the most central row, and all pairs that are
-    likely enough between rows that surely similar ones do not connect already.
+    likely enough between rows that surely similar ones do not connect already. Also returns the rows of likely pairs
+    that were left out for that, in case the full sets are less similar than the signatures.
     """
     n = len(signature)
     similar = _agreement(signature[:, None], signature[None])
     np.fill_diagonal(similar, -1)
     likely = similar >= MIN_AGREEMENT
     if n == 2:
-        return np.nonzero(np.triu(likely))
+        return *np.nonzero(np.triu(likely)), np.zeros(0, dtype=np.int64)
     chosen = np.zeros((n, n), dtype=bool)
     group, best, link = np.arange(n), similar[0].copy(), np.zeros(n, dtype=np.int64)
     outside = np.ones(n, dtype=bool)
@@ -111,7 +112,8 @@ def region_pairs(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         best, link = np.where(nearer, similar[k], best), np.where(nearer, k, link)
     chosen[int(np.argmax(similar.sum(axis=0)))] = True
     chosen |= group[:, None] != group[None]
-    return np.nonzero(np.triu((chosen | chosen.T) & likely))
+    chosen |= chosen.T
+    return *np.nonzero(np.triu(chosen & likely)), np.flatnonzero((likely & ~chosen).any(axis=1))
 
 
 def _centre_pairs(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,9 +129,10 @@ def _centre_pairs(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a[near], b[near]
 
 
-def neighbour_pairs(prefix: np.ndarray, signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Candidate pairs among rows sorted by their ``prefix`` of hash values, as row numbers."""
+def neighbour_pairs(prefix: np.ndarray, signature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Candidate pairs among rows sorted by their ``prefix`` of hash values, as row numbers, and rows with more of them."""
     pairs: list[tuple[np.ndarray, np.ndarray]] = []
+    left_out = [np.zeros(0, dtype=np.int64)]
     new = np.append(True, (prefix[1:, :MIN_DEPTH] != prefix[:-1, :MIN_DEPTH]).any(axis=1))
     bounds = np.append(np.flatnonzero(new), len(prefix))
     sizes = np.diff(bounds)
@@ -149,9 +152,10 @@ def neighbour_pairs(prefix: np.ndarray, signature: np.ndarray) -> tuple[np.ndarr
                 cuts = np.arange(first, last, REGION)
             regions += [(a, b, depth + 1) for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), last]) if b - a > 1]
         else:
-            a, b = region_pairs(signature[first:last])
+            a, b, more = region_pairs(signature[first:last])
             pairs.append((a + first, b + first))
-    return tuple(np.concatenate(x) for x in zip(*pairs))
+            left_out.append(more + first)
+    return *(np.concatenate(x) for x in zip(*pairs)), np.concatenate(left_out)
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,13 +199,14 @@ def _candidate_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     packed = np.zeros((0, HASHES // 2), dtype=np.uint8)
 
     def pairs(n: int, cut_before: bool, cut_after: bool) -> pa.RecordBatch:
-        a, b = neighbour_pairs(prefix[:n], packed[:n]) if n > 1 else (np.zeros(0, np.int64),) * 2
+        a, b, left_out = neighbour_pairs(prefix[:n], packed[:n]) if n > 1 else (np.zeros(0, np.int64),) * 3
         both = np.unique(np.stack((np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]))), axis=1)
         # Rows of a region that wasn't compared in full, as it is large or goes on elsewhere, are named with the region.
         start = prefix[:n, : 1 + MIN_DEPTH].astype(np.int64)
         region = (start[:, 0] << 48) + (start[:, 1] << 32) + (start[:, 2] << 16) + start[:, 3]
         _, place, size = np.unique(region, return_inverse=True, return_counts=True)
         parted = size[place] > REGION
+        parted[left_out] = True
         if n:
             parted |= cut_before & (region == region[0]) | cut_after & (region == region[-1])
         return pa.RecordBatch.from_arrays(
@@ -268,6 +273,9 @@ def rarest_shingle_pairs(sets: DataFrame) -> DataFrame:
 
     In any order of all shingles, two similar sets share one of the first quarter of either. With the rarest first,
     a passage that many documents share brings few of them together. Spark splits the join where a shingle is common.
+
+    What both sets have from the first shared shingle on must be enough for the whole overlap. So documents that follow
+    one template but each have many shingles of their own, which come first, do not pair up.
     """
     counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where(F.col("count") > 2)
     common = counts.orderBy(F.desc("count"), "shingle").limit(RANKED_SHINGLES).toArrow()
@@ -291,9 +299,12 @@ def rarest_shingle_pairs(sets: DataFrame) -> DataFrame:
             )
 
     rows = sets.mapInArrow(run, "doc_id long, component long, size int, rarest array<long>")
-    rows = rows.select("doc_id", "component", "size", F.explode("rarest").alias("shingle"))
-    a, b = (rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "size"))) for side in "ab")
-    fits = (F.least("size_a", "size_b") >= MIN_SIMILARITY * F.greatest("size_a", "size_b")) & (F.col("component_a") != F.col("component_b"))
+    rows = rows.select("doc_id", "component", "size", F.posexplode("rarest").alias("place", "shingle"))
+    rows = rows.select("doc_id", "component", "size", "shingle", (F.col("size") - F.col("place")).alias("left"))
+    a, b = (rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "size", "left"))) for side in "ab")
+    # The overlap of two similar sets, as intersection / (sizes - intersection) is at least the similarity.
+    enough = (1 + MIN_SIMILARITY) * F.least("left_a", "left_b") >= MIN_SIMILARITY * (F.col("size_a") + F.col("size_b"))
+    fits = enough & (F.col("component_a") != F.col("component_b"))
     found = a.join(b, "shingle").where((F.col("doc_id_a") < F.col("doc_id_b")) & fits)
     return found.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
