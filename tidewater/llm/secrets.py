@@ -288,8 +288,9 @@ def find_secrets(documents: DataFrame, tagger: Tagger, redact: bool = False) ->
                 text = rows.column("text").to_pylist() if redact else []
                 for k, of_text in spans.items():
                     raw = texts.text(k)
-                    place = lambda byte, raw=raw: len(raw[:byte].decode())
-                    found[k] = [{"kind": KINDS[kind], "start": place(a), "end": place(b)} for a, kind, b in of_text]
+                    # Characters before each byte, counted once for all spans.
+                    place = np.append(0, np.cumsum((np.frombuffer(raw, dtype=np.uint8) & 0xC0) != 0x80))
+                    found[k] = [{"kind": KINDS[kind], "start": int(place[a]), "end": int(place[b])} for a, kind, b in of_text]
                     if redact:
                         text[k] = _without(raw, of_text).decode()
                 columns = [pa.array(text, pa.string()) if c == "text" else rows.column(c) for c in carried]
