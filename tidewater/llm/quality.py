@@ -90,7 +90,9 @@ def _failing_lines(texts: Texts, start: np.ndarray, end: np.ndarray, first_word:
 
     failing = per_line(noisy) > MAX_NOISY_SHARE * n_words
     failing |= per_line(separator) > MAX_SEPARATOR_SHARE * n_words
-    found = np.array([m.start() for m in _PHRASES.finditer(texts.data.tobytes())], dtype=np.int64)
+    # Texts lie end to end, so each is searched by itself.
+    data, bounds = texts.data.tobytes(), texts.bounds.tolist()
+    found = np.array([m.start() for a, b in zip(bounds, bounds[1:]) for m in _PHRASES.finditer(data, a, b)], dtype=np.int64)
     lines = np.searchsorted(start, found, side="right") - 1
     failing[lines[n_words[lines] <= MAX_BOILERPLATE_WORDS]] = True
     return failing & (n_words > 0)
