@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 import corpus_pipeline
 from tidewater.llm import bpe, language_model, mixing, near_duplicates, neighbours, quality, secrets, token_files, toxicity, web_archive
 from tidewater.llm.components import connected_components
@@ -122,9 +123,10 @@ def test_each_source_meets_its_target(spark, documents, empty):
     by_source = {}
     for r in plan:
         by_source.setdefault(r.source, []).append(r)
-        assert r.taken <= 3 * r.size
+        # Documents are taken whole, so a source misses its target by half a document at most.
+        assert r.taken in (0, r.size, 2 * r.size, 3 * r.size)
     for rows in by_source.values():
-        assert abs(sum(r.taken for r in rows) - rows[0].target) <= 1
+        assert abs(sum(r.taken for r in rows) - rows[0].target) <= max(r.size for r in rows) / 2 + 1
     assert abs(sum(rows[0].target for rows in by_source.values()) - sum(r.size for r in plan)) < 1
     mixed = mixing.mix_documents(frame).select(F.regexp_count("text", F.lit(r"\S+")).alias("n")).agg(F.sum("n")).first()[0]
     assert mixed == sum(r.taken for r in plan)
@@ -161,6 +163,25 @@ def test_near_duplicates_equal_brute_force(spark, documents, empty):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_many_half_similar_documents_do_not_pair_up(spark):
+    """Documents of one template with a fifth of shingles of their own, and a few similar pairs among them."""
+    pick = random.Random(11)
+    sets = [set(range(200)) - set(pick.sample(range(200), 40)) | {1000 * k + i for i in range(40)} for k in range(1, 301)]
+    sets += [s - {min(s)} for s in sets[:20]] + [set(pick.sample(range(5000, 5030), pick.randrange(3, 12))) for _ in range(200)]
+    rows = [(k, sorted(s), k) for k, s in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "doc_id long, shingles array<long>, component long")
+    found = {(r.a, r.b) for r in near_duplicates.rarest_shingle_pairs(frame).collect()}
+    similar = {(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    assert similar and similar <= found
+    assert len([pair for pair in found if pair[1] < 320]) < 1000
+
+
+def test_phrases_of_pages_do_not_reach_from_one_text_into_the_next(spark):
+    texts = [prose(3, 60) + "\nall rights ", "reserved " + prose(4, 60), prose(5, 60) + "\nAll rights reserved"]
+    frame = spark.createDataFrame(rows_of(texts), SCHEMA).coalesce(1)
+    assert [r.n_lost_words for r in quality.clean_documents(frame).orderBy("doc_id").collect()] == [0, 0, 3]
+
+
 def test_near_duplicates_among_many_documents_with_one_template(spark):
     template, texts = prose(1, 75, 5000), []
     for k in range(600):
@@ -273,3 +294,11 @@ def test_the_pipeline_keeps_clean_documents_and_the_columns(spark, scratch_dir):
         if number < 4:
             assert frame.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert frame.where("n_tokens > 0").count() == frame.count() > 0
+
+
+def test_the_pipeline_returns_columns_named_like_results_unchanged(spark, scratch_dir):
+    rows = [(k, prose(k, 80), "a", k * 7, f"kept {k}", "x.y") for k in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, size long, kept string, secrets string")
+    frame.write.parquet(f"{scratch_dir}/documents.parquet")
+    result = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert {(r.doc_id, r.size, r.kept, r.secrets) for r in result} == {(k, k * 7, f"kept {k}", "x.y") for k in range(40)}

@@ -70,7 +70,7 @@ def plan_mixture(documents: DataFrame, weights: Sequence[float] = WEIGHTS, slope
     (from 0 to 1; null if nothing is taken). Weights and slopes go to the sources by name, null last, repeating.
 
     A source's documents stand in an order fixed by their ids. Whole passes over them are taken, then a last one
-    up to the word at which the target is met. Equal rows count as documents of their own. Input columns named
+    up to the document at which the target is met, which is taken or left, whichever comes nearer. Equal rows count as documents of their own. Input columns named
     like a result column are replaced.
     """
     return _planned(documents, weights, slopes, max_repeats).drop(*_WORK)
@@ -97,25 +97,18 @@ def _planned(documents: DataFrame, weights: Sequence[float], slopes: Sequence[fl
     passes = F.when(F.col("source_size") > 0, F.floor(quota / F.col("source_size"))).otherwise(F.lit(0))
     placed = placed.withColumn("_quota", quota).withColumn("_pass", passes)
     rest = F.col("_quota") - F.col("_pass") * F.col("source_size") - F.col("_before")
-    taken = F.col("_pass") * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
+    taken = F.col("_pass") * F.col("size") + F.when(2 * rest >= F.col("size"), F.col("size")).otherwise(0)
     placed = placed.withColumn("taken", taken.cast("long"))
     return placed.withColumn("position", F.when(F.col("taken") > 0, due_time(F.col("_before") / F.col("_quota"), F.col("_slope"))))
 
 
 def mix_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, slopes: Sequence[float] = SLOPES,
                   max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The mixture itself, with the columns of the input: a row for each time a document is read, in training order.
-
-    In each source the document at which the target is met ends at that word; all others are whole.
-    """
+    """The mixture itself, with the columns of the input: a row for each time a document is read, in training order."""
     planned = _planned(documents, weights, slopes, max_repeats).where(F.col("taken") > 0)
     copies = planned.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
-    words_left = F.col("taken") - F.col("_pass") * F.col("size")
-    # Pieces of white space and the word after it, so that the words that stay keep what stands between them.
-    pieces = F.split("text", f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
-    text = F.when(words_left < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), words_left.cast("int")), "")).otherwise(F.col("text"))
     due = due_time((F.col("_pass") * F.col("source_size") + F.col("_before")) / F.col("_quota"), F.col("_slope"))
-    return copies.withColumn("text", text).withColumn("_before", due).orderBy("_before", "_order").select(*documents.columns)
+    return copies.withColumn("_before", due).orderBy("_before", "_order").select(*documents.columns)
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
