@@ -36,6 +36,8 @@ MAX_DEPTH = 12
 # A region of up to so many documents is compared in full, a larger one with its centres and then cut.
 REGION = 64
 CENTRES = 3
+# In a region of up to so many, every likely pair between rows that may not be connected otherwise is confirmed.
+SMALL_REGION = 12
 # Rows held at once while reading one order.
 HELD_ROWS = 20_000
 # Ids of documents sent to all tasks at most, about 32 MB; more are joined by a shuffle.
@@ -88,9 +90,10 @@ def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def region_pairs(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of one region worth confirming, as row numbers: enough to join all that belong together.
 
-    These are the pairs of a strongest spanning forest, those of the most central row, and all pairs that are
-    likely enough between rows that surely similar ones do not connect already. Also returns the rows of likely pairs
-    that were left out for that, in case the full sets are less similar than the signatures.
+    These are the pairs of a strongest spanning forest, those of the most central row and, in a small region, all pairs
+    that are likely enough between rows that surely similar ones do not connect already. So the pairs grow with the rows
+    and not with their square. Also returns the rows of likely pairs that were left out, in case those chosen do not
+    connect them.
     """
     n = len(signature)
     similar = _agreement(signature[:, None], signature[None])
@@ -111,7 +114,8 @@ def region_pairs(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
         nearer = similar[k] > best
         best, link = np.where(nearer, similar[k], best), np.where(nearer, k, link)
     chosen[int(np.argmax(similar.sum(axis=0)))] = True
-    chosen |= group[:, None] != group[None]
+    if n <= SMALL_REGION:
+        chosen |= group[:, None] != group[None]
     chosen |= chosen.T
     return *np.nonzero(np.triu(chosen & likely)), np.flatnonzero((likely & ~chosen).any(axis=1))
 
