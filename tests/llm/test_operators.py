@@ -4,7 +4,7 @@ import hashlib
 import os
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-import corpus_pipeline
 import corpus_pipeline
 from tidewater.llm import bpe, language_model, mixing, near_duplicates, neighbours, quality, secrets, token_files, toxicity, web_archive
 from tidewater.llm.components import connected_components
@@ -231,23 +230,14 @@ def test_scores_are_probabilities_of_a_model_of_the_other_texts(spark, documents
     assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
     trained = [(r[1] or "").lower().split() + [None] for r in rows_of([*texts, *ODD]) if r[0] % 10]
     n = Counter(tuple(t[k : k + size]) for t in trained for size in (1, 2, 3) for k in range(len(t) - size + 1))
-    total, followers = sum(map(len, trained)), defaultdict(set)
+    total, prior = sum(map(len, trained)), language_model.PRIOR
     words = [run[0] for run in n if len(run) == 1]
-    for run in n:
-        followers[run[:-1]].add(run[-1])
-
-    @cache
-    def backoff(before):
-        if before not in n:
-            return 1
-        known = followers[before]
-        return 0.5 * len(known) / n[before] / (1 - sum(probability(before[1:], w) for w in known))
 
     @cache
     def probability(before, word):
         if not before:
             return 10 ** float(language_model.unigram_weight(np.array([n[word,]]), total, len(words))[0])
-        return (n[*before, word] - 0.5) / n[before] if (*before, word) in n else backoff(before) * probability(before[1:], word)
+        return (n[*before, word] + prior * probability(before[1:], word)) / (n[before] + prior)
 
     for before in [(), *(run for run in list(n) if len(run) < 3 and run[-1] is not None)]:
         assert abs(sum(probability(before, w) for w in [*words, "never seen"]) - 1) < 1e-9
@@ -264,8 +254,14 @@ def test_a_run_seen_once_counts_in_a_large_corpus(spark):
     frame = spark.createDataFrame([*filler, (100, "alpha beta gamma", False), (101, "alpha beta gamma", True)], "doc_id long, text string, held boolean")
     found = {r.doc_id: r for r in language_model.score_documents(frame, F.col("held")).collect()}[101]
     vocabulary = len({w for _, text, _ in filler for w in text.split()}) + 4
-    first = float(language_model.unigram_weight(np.array([1]), found.train_tokens, vocabulary)[0])
-    assert abs(found.score - (first + 3 * np.log10(0.5))) < 1e-9
+    # Every word of the short text occurs once, as does each run that leads to it; the end occurs in all 61 texts.
+    score, prior = 0, language_model.PRIOR
+    for n, words_before in ((1, 0), (1, 1), (1, 2), (61, 2)):
+        probability = 10 ** float(language_model.unigram_weight(np.array([n]), found.train_tokens, vocabulary)[0])
+        for _ in range(words_before):
+            probability = (1 + prior * probability) / (1 + prior)
+        score += np.log10(probability)
+    assert abs(found.score - score) < 1e-9
 
 
 def test_misspelled_terms_are_found_and_quoted_ones_count_less(spark, documents, empty):
