@@ -34,7 +34,7 @@ PRIOR = 100.0
 # Stands for the end of a text among the hashes of words.
 END = np.uint64(1)
 # Tokens whose runs are sent together. Larger portions repeat fewer runs and take more memory.
-PORTION_TOKENS = 1_500_000
+PORTION_TOKENS = 700_000
 # Bytes of the corpus for each group of runs that is added up at once.
 GROUP_BYTES = 8 << 20
 NO_WORD = -1
