@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.pieces import PieceIds
 from tidewater.llm.sharing import Shared
-from tidewater.llm.texts import Texts, slices
+from tidewater.llm.texts import Texts, mix, slices
 from tidewater.session import table_path
 
-# Labelled documents the model is learned from at most, and terms it has at most.
+# Labelled documents the model is learned from at most.
 SAMPLE_DOCUMENTS = 20_000
-MAX_TERMS = 200
-# A term is in so many toxic documents at least, and in this share of them: rarer ones are mostly there by chance.
+# A term is in so many toxic documents at least.
 MIN_TOXIC_DOCUMENTS = 5
-MIN_TOXIC_SHARE = 0.02
+# How unlikely it is at least that a term falls on toxic documents by chance. Samples have up to a million candidates.
+MAX_CHANCE = 1e-8
 # A term's share of toxic documents is at least so many times its share of others.
 MIN_RATIO = 20
 STEM_LETTERS = range(4, 9)
@@ -105,18 +105,22 @@ class TermTable:
 
         start = frozenset({(0, 0)})
         numbers = {frozenset(): 0, start: 1}
-        rows, waiting = {0: [0] * (len(letters) + 1)}, [start]
+        rows, waiting = {0: np.zeros(len(letters) + 1, dtype=np.int32)}, [start]
         while waiting:
             places = waiting.pop()
-            row = []
-            for letter in (None, *letters):
+            row = None
+            # All letters that continue no term here lead to the same state.
+            for letter in (None, *sorted({c for node, _ in places for c in children[node]})):
                 after = step(places, letter)
                 if after not in numbers:
                     numbers[after] = len(numbers)
                     waiting.append(after)
-                row.append(numbers[after])
+                if row is None:
+                    row = np.full(len(letters) + 1, numbers[after], dtype=np.int32)
+                else:
+                    row[self.letter_class[letter]] = numbers[after]
             rows[numbers[places]] = row
-        self.next = np.array([rows[k] for k in range(len(numbers))], dtype=np.int32)
+        self.next = np.stack([rows[k] for k in range(len(numbers))])
         self.code = np.array([code(places) for places in numbers], dtype=np.int64)
 
     def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -190,14 +194,23 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-odds))
 
 
+def chance(t: int, c: int, toxic: int, others: int) -> float:
+    """At most how likely ``t`` of the ``t + c`` documents with a term are toxic if it has nothing to do with that.
+
+    This is Chernoff's bound for terms that toxic documents have more often than others.
+    """
+    share, expected = t / (t + c), (toxic + 1) / (toxic + others + 2)
+    against = (1 - share) * math.log((1 - share) / (1 - expected)) if c else 0.0
+    return math.exp(-(t + c) * (share * math.log(share / expected) + against))
+
+
 def choose_terms(counts: list[tuple[str, int, int]], toxic: int, others: int) -> list[str]:
     """The terms of a lexicon from how many toxic and other documents have each candidate.
 
     Those in most toxic documents come first, less those in others; of equal ones the longest, which fits the fewest other words. A term
     that a chosen one covers, or that only covers one, adds nothing.
     """
-    least = max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * toxic)
-    telling = [(word, t - MIN_RATIO * c * toxic / max(others, 1)) for word, t, c in counts if t >= least and t * (others + 1) >= MIN_RATIO * (c + 0.5) * (toxic + 1)]
+    telling = [(word, t - MIN_RATIO * c * toxic / max(others, 1)) for word, t, c in counts if chance(t, c, toxic, others) <= MAX_CHANCE]
     chosen: dict[str, float] = {}
     for word, t in sorted(telling, key=lambda x: (-x[1], -len(x[0].rstrip("*")), x[0])):
         letters = word.rstrip("*")
@@ -205,11 +218,21 @@ def choose_terms(counts: list[tuple[str, int, int]], toxic: int, others: int) ->
         covers = any(t <= n and old.startswith(letters) for old, n in chosen.items())
         if not covered and not covers:
             chosen[word] = t
-            if len(chosen) == MAX_TERMS:
-                break
     return list(chosen)
 
 
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document with the smallest hash of its three-word runs, which near copies mostly share."""
+    for batch in batches:
+        for texts in slices(batch.column("text")):
+            words = texts.word_hashes(fold=True)
+            runs = mix(words[:-2] * np.uint64(3) + words[1:-1] * np.uint64(5) + words[2:])
+            # Texts of fewer words stand for themselves.
+            marks = [int(runs[a : b - 2].min() if b - a > 2 else words[a:b].sum()) >> 1 for a, b in zip(texts.first_word.tolist(), texts.first_word[1:].tolist())]
+            rows = batch.slice(texts.first_row, len(texts))
+            yield pa.RecordBatch.from_arrays([rows.column("text"), rows.column("toxic"), pa.array(marks, pa.int64())], ["text", "toxic", "mark"])
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words and beginnings of words of each document, counted by label."""
     counts: dict[bool, Counter[str]] = {True: Counter(), False: Counter()}
@@ -234,13 +257,14 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     # At most the sample's number of ids and flags goes to each task.
     sample = documents.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "toxic")
-    # Copies of a text count once.
-    spread = sample.dropDuplicates()
+    # Copies and most near copies of a text count once, or all words of a text that was copied often would look toxic.
+    marked = sample.mapInArrow(_marked, "text string, toxic boolean, mark long")
+    spread = marked.groupBy("toxic", "mark").agg(F.min("text").alias("text")).select("text", "toxic")
     totals = {r.toxic: r.n for r in spread.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, others = totals.get(True, 0), totals.get(False, 0)
     in_toxic, in_others = F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0)), F.sum(F.when(F.col("toxic"), 0).otherwise(F.col("n")))
     counts = spread.mapInArrow(_candidates, "term string, toxic boolean, n long").groupBy("term").agg(in_toxic.alias("t"), in_others.alias("c"))
-    telling = (F.col("t") >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * toxic)) & (F.col("t") * (others + 1) >= MIN_RATIO * (F.col("c") + 0.5) * (toxic + 1))
+    telling = (F.col("t") >= MIN_TOXIC_DOCUMENTS) & (F.col("t") * (others + 1) >= MIN_RATIO * (F.col("c") + 0.5) * (toxic + 1))
     # Each is in many of the sample's toxic documents, so there are no more than these have room for.
     terms = choose_terms([tuple(r) for r in counts.where(telling).collect()], toxic, others)
     table = TermTable(terms)
