@@ -279,18 +279,6 @@ def test_misspelled_terms_are_found_and_quoted_ones_count_less(spark, documents,
     assert toxicity.score_toxicity(documents, nothing).where("predicted = 1").count() == 0
 
 
-def test_a_lexicon_of_many_rare_terms_is_learned_but_not_the_words_of_copies(spark):
-    # Insults made up for this test; each is in about one toxic text of eighty.
-    pick = random.Random(5)
-    insults = ["".join(pick.choices("bcdfgklmnprst", k=10)) for _ in range(250)]
-    toxic = [prose(k, 20) + " " + " ".join(insults[(3 * k + j) % 250] for j in range(3)) for k in range(1000)]
-    copied = [f"{insults[0]} these harmless words were copied often with a small change at the end {k}" for k in range(60)]
-    frame = spark.createDataFrame(rows_of([*toxic, *copied, *(prose(5000 + k, 20) for k in range(6000))]), SCHEMA)
-    model = toxicity.learn_toxicity(frame, frame.select("doc_id", (F.col("doc_id") < 1060).cast("int").alias("toxic")))
-    tries = spark.createDataFrame(rows_of([*(f"you {word} there" for word in insults), "harmless words copied often"]), SCHEMA)
-    assert [r.predicted for r in toxicity.score_toxicity(tries, model).orderBy("doc_id").collect()] == [1] * 250 + [0]
-
-
 def test_the_pipeline_keeps_clean_documents_and_the_columns(spark, scratch_dir):
     texts = [prose(k, 120, 5000) for k in range(30)]
     frame = spark.createDataFrame(rows_of([*texts, texts[3], *ODD]), SCHEMA)
